@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from countflow.operators.datasets import combine_weather, daily_dataset, hourly_dataset
-from countflow.plans.preprocess import counter_data_frame, holidays_frame, row_counts, weather_frames
+from countflow.plans.preprocess import (
+    COUNTER_DATA_SQL,
+    HOLIDAYS_SQL,
+    WEATHER_RAIN_SQL,
+    WEATHER_TEMP_SQL,
+    WEATHER_WIND_SQL,
+    counter_data_frame,
+    holidays_frame,
+    row_counts,
+    weather_frames,
+)
 from countflow.sources import tables
 
 DATASET_HOURLY = "dataset_hourly_counts"
@@ -56,3 +66,53 @@ def build_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     hourly = tables.publish(hourly_frame(spark, source_dir), DATASET_HOURLY, partition_by=["year"])
     daily = tables.publish(daily_dataset(hourly), DATASET_DAILY)
     return row_counts(spark, {DATASET_HOURLY: hourly, DATASET_DAILY: daily})
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views.
+
+COMBINED_WEATHER_SQL = f"""
+WITH wind AS ({WEATHER_WIND_SQL}), rain AS ({WEATHER_RAIN_SQL}), temp AS ({WEATHER_TEMP_SQL})
+SELECT w.record_time, w.dir_deg AS wind_direction, w.speed_ms AS wind_speed, w.speed_std AS wind_speed_std,
+       r.amount AS rainfall, t.temp_max_c AS max_temperature, t.temp_min_c AS min_temperature,
+       t.temp_avg_c AS average_temperature
+FROM wind w
+LEFT JOIN rain r ON w.record_time = r.record_time
+LEFT JOIN temp t ON w.record_time = t.record_time
+"""
+
+
+def _hourly_sql(time_expr: str) -> str:
+    return f"""
+WITH counter_data AS ({COUNTER_DATA_SQL}), weather AS ({COMBINED_WEATHER_SQL}), holidays AS ({HOLIDAYS_SQL})
+SELECT c.site_name, c.record_time, c.year, c.month, c.day, c.hour, c.weekday,
+       CAST(CASE WHEN h.holiday_name IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS is_holiday,
+       h.holiday_name,
+       {time_expr} AS time_in_years,
+       c.count_incoming, c.count_outgoing, w.wind_speed, w.wind_speed_std, w.wind_direction, w.rainfall,
+       w.average_temperature, w.max_temperature, w.min_temperature
+FROM counter_data c
+LEFT JOIN weather w ON c.record_time = w.record_time
+LEFT JOIN holidays h ON CAST(c.record_time AS DATE) = h.date
+"""
+
+
+HOURLY_COUNTS_SQL = _hourly_sql("date_diff('day', DATE '2018-01-01', CAST(c.record_time AS DATE)) / 365.25")
+
+HOURLY_COUNTS_FIRST_ROW_SQL = _hourly_sql(
+    "(SELECT date_diff('day', DATE '2018-01-01', CAST(record_time AS DATE)) / 365.25 FROM counter_data "
+    "ORDER BY site_name NULLS FIRST, record_time NULLS FIRST LIMIT 1)"
+)
+
+DAILY_COUNTS_SQL = f"""
+WITH hourly AS ({HOURLY_COUNTS_SQL})
+SELECT site_name, min(CAST(record_time AS DATE)) AS date, year, month, day,
+       min(weekday) AS weekday, min(is_holiday) AS is_holiday, min(holiday_name) AS holiday_name,
+       date_diff('day', DATE '2018-01-01', min(CAST(record_time AS DATE))) / 365.25 AS time_in_years,
+       CAST(coalesce(sum(count_incoming), 0) AS BIGINT) AS count_incoming,
+       CAST(coalesce(sum(count_outgoing), 0) AS BIGINT) AS count_outgoing,
+       median(wind_speed) AS median_wind_speed,
+       coalesce(sum(rainfall), 0.0) AS total_rainfall,
+       avg(average_temperature) AS average_temperature
+FROM hourly
+GROUP BY site_name, year, month, day
+"""
