@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import os
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -54,8 +55,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return checkpoint_root(spark)
 
 
-def env_flag(name: str, default: bool = False) -> bool:
-    value = os.environ.get(name)
-    if value is None:
-        return default
-    return value.strip().lower() in {"1", "true", "yes", "on"}
+def ship_code() -> None:
+    """Let Python workers run this package's functions without installing it.
+
+    Functions and modules of the package are pickled by value into the tasks
+    that use them (grouped-map and map-in-pandas steps). Deployments that ship
+    the package with ``--py-files`` or install it on the executors do not
+    need this, and it does no harm there.
+    """
+    package = sys.modules[__name__.split(".")[0]]
+    cloudpickle.register_pickle_by_value(package)
