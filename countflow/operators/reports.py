@@ -91,60 +91,90 @@ def header_ok(names: Column, section: Column) -> Column:
 def sectioned_lines(lines: DataFrame) -> DataFrame:
     """Label the lines of the three sections.
 
-    Returns ``(source_file, section, line_no, line, role, names, blocks)``:
-    role is ``title``, ``header`` or ``data``; ``names`` is the section's header
-    split into column names; ``blocks`` the number of section blocks the file
-    has (at most three). One trailing carriage return is dropped from each line.
+    Returns ``(source_file, section, block, line_no, line, role, names,
+    blocks)``: role is ``title``, ``header`` or ``data``; ``names`` is the
+    section's header split into column names (NULL on title lines); ``blocks``
+    the number of section blocks the file has (at most three). One trailing
+    carriage return is dropped from each line.
+
+    Every window is partitioned by ``source_file`` and either runs in line order
+    or spans the whole file, so Spark sorts the lines once and evaluates all of
+    them over that one order.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
     blank = (F.trim(text) == "").cast("int")
     running = Window.partitionBy("source_file").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
+    whole_file = Window.partitionBy("source_file")
+    # Split every line once, before the windows, so later steps read the
+    # fields from a column instead of re-splitting the line per field.
     labelled = (
-        lines.select("source_file", "line_no", text.alias("line"), blank.alias("blank"))
+        lines.select(
+            "source_file", "line_no", text.alias("line"), blank.alias("blank"),
+            F.split(text, ",", -1).alias("values"),
+        )
         .withColumn("block", F.sum("blank").over(running))
         .withColumn("start", F.max(F.when(F.col("blank") == 1, F.col("line_no"))).over(running))
-        .withColumn("blocks", F.least(F.max("block").over(Window.partitionBy("source_file")), F.lit(len(SECTIONS))))
-        .filter((F.col("blank") == 0) & F.col("block").between(1, len(SECTIONS)))
+        .withColumn("blocks", F.least(F.max("block").over(whole_file), F.lit(len(SECTIONS))))
     )
     offset = F.col("line_no") - F.col("start")
     role = F.when(offset == 1, F.lit("title")).when(offset == 2, F.lit("header")).otherwise(F.lit("data"))
-    block_window = Window.partitionBy("source_file", "block")
-    return (
-        labelled.withColumn("role", role)
-        .withColumn(
-            "names",
-            F.max(F.when(F.col("role") == "header", F.split(F.col("line"), ",", -1))).over(block_window),
-        )
-        .withColumn("section", _section_name(F.col("block")))
-        .select("source_file", "section", "block", "line_no", "line", "role", "names", "blocks")
+    header = F.when((F.col("role") == "header") & F.col("block").between(1, len(SECTIONS)), F.col("values"))
+    # A section's header precedes its data lines, so the last header seen so
+    # far in line order is the header of the current section.
+    named = (
+        labelled.withColumn("role", F.when(F.col("start").isNotNull(), role))
+        .withColumn("names", F.last(header, ignorenulls=True).over(running))
+        .withColumn("names", F.when(F.col("role") != "title", F.col("names")))
+    )
+    return named.filter((F.col("blank") == 0) & F.col("block").between(1, len(SECTIONS))).select(
+        "source_file", _section_name(F.col("block")).alias("section"), "block", "line_no", "line", "role", "names",
+        "values", "blocks",
     )
 
 
 def _field(names: Column, values: Column, header: str) -> Column:
-    pos = F.array_position(names, F.lit(header))
-    raw = F.when(pos > 0, F.get(values, (pos - 1).cast("int")))
-    return F.when(raw != MISSING_VALUE, raw)
+    """The value under ``header``; NULL when the header lacks it or the value is ``-``."""
+    raw = F.get(values, (F.array_position(names, F.lit(header)) - 1).cast("int"))
+    return F.nullif(raw, F.lit(MISSING_VALUE))
 
 
 def report_rows(lines: DataFrame) -> DataFrame:
-    """Every data line of the three sections, split by its section's header.
+    """Every data line of the three sections, read by its section's header.
 
-    Returns ``(source_file, section, line_no, stamp, names, values, blocks,
-    is_first)``: ``stamp`` is the parsed end-of-period time and ``is_first``
-    marks the one row per file and section with the earliest stamp (the
-    previous year's last hour), the lowest line on ties.
+    Returns ``(source_file, section, block, line_no, stamp, blocks, is_first,
+    header_ok)`` and every typed output column of the three series (NULL
+    outside its own section): ``stamp`` is the parsed end-of-period time and
+    ``is_first`` marks the one row per file and section with the earliest
+    stamp (the previous year's last hour), the lowest line on ties.
     """
     data = sectioned_lines(lines).filter(F.col("role") == "data")
-    values = F.split(F.col("line"), ",", -1)
-    with_stamp = data.withColumn("values", values).withColumn(
-        "stamp", parse_report_time(_field(F.col("names"), values, STAMP_COLUMN))
+    with_stamp = data.withColumn("stamp", parse_report_time(_field(F.col("names"), F.col("values"), STAMP_COLUMN)))
+    whole_file = Window.partitionBy("source_file")
+    point = F.struct("stamp", "line_no")
+    firsts = {
+        i: F.min(F.when((F.col("block") == i) & F.col("stamp").isNotNull(), point)).over(whole_file)
+        for i in range(1, len(SECTIONS) + 1)
+    }
+    is_first = F.lit(False)
+    for i, first in firsts.items():
+        is_first = F.when(F.col("block") == i, F.coalesce(point == first, F.lit(False))).otherwise(is_first)
+    typed = {
+        f.name: F.when(
+            F.col("block") == i,
+            F.trim(_field(F.col("names"), F.col("values"), f.header)).try_cast(f.dtype),
+        )
+        for i, section in enumerate(SECTIONS, start=1)
+        for f in SERIES_FIELDS[section]
+    }
+    header_checks = F.lit(False)
+    for i, section in enumerate(SECTIONS, start=1):
+        header_checks = F.when(F.col("block") == i, header_ok(F.col("names"), F.lit(section))).otherwise(header_checks)
+    return with_stamp.withColumn("is_first", is_first).select(
+        "source_file", "section", "block", "line_no", "stamp", "blocks", "is_first",
+        header_checks.alias("header_ok"), *[c.alias(n) for n, c in typed.items()],
     )
-    earliest = Window.partitionBy("source_file", "block").orderBy(F.col("stamp").asc_nulls_last(), "line_no")
-    return with_stamp.withColumn(
-        "is_first", F.col("stamp").isNotNull() & (F.row_number().over(earliest) == 1)
-    ).select("source_file", "section", "line_no", "stamp", "names", "values", "blocks", "is_first")
 
 
 def _checked(rows: DataFrame, section: str) -> DataFrame:
@@ -152,13 +182,13 @@ def _checked(rows: DataFrame, section: str) -> DataFrame:
     required column. The check runs inside the parse, not as a separate job."""
     problem = (
         F.when(F.col("blocks") < len(SECTIONS), F.lit("a section is missing"))
-        .when(~header_ok(F.col("names"), F.lit(section)), F.lit(f"the {section} header lacks a required column"))
+        .when(~F.col("header_ok"), F.lit(f"the {section} header lacks a required column"))
     )
     guard = F.when(
         problem.isNotNull(),
         F.raise_error(F.concat(F.lit("weather report "), F.col("source_file"), F.lit(": "), problem)),
     ).otherwise(F.lit(True))
-    return rows.filter(F.col("section") == section).filter(guard.cast("boolean"))
+    return rows.filter(F.col("block") == SECTIONS.index(section) + 1).filter(guard.cast("boolean"))
 
 
 def weather_series(rows: DataFrame, section: str, check: bool = True) -> DataFrame:
@@ -167,11 +197,8 @@ def weather_series(rows: DataFrame, section: str, check: bool = True) -> DataFra
     The row with the earliest stamp of each file is dropped - exactly one row
     even when that stamp repeats; repeated stamps otherwise stay.
     """
-    sec = _checked(rows, section) if check else rows.filter(F.col("section") == section)
-    fields = [
-        F.trim(_field(F.col("names"), F.col("values"), f.header)).try_cast(f.dtype).alias(f.name)
-        for f in SERIES_FIELDS[section]
-    ]
+    sec = _checked(rows, section) if check else rows.filter(F.col("block") == SECTIONS.index(section) + 1)
+    fields = [f.name for f in SERIES_FIELDS[section]]
     return sec.filter(~F.col("is_first")).select(period_start(F.col("stamp")).alias("record_time"), *fields)
 
 
@@ -180,7 +207,7 @@ def structure_report(lines: DataFrame) -> DataFrame:
     hours and whether the header carries every column the series needs."""
     sectioned = sectioned_lines(lines)
     stamp = period_start(
-        parse_report_time(_field(F.col("names"), F.split(F.col("line"), ",", -1), STAMP_COLUMN))
+        parse_report_time(_field(F.col("names"), F.col("values"), STAMP_COLUMN))
     )
     per_stamp = (
         sectioned.withColumn("stamp", F.when(F.col("role") == "data", stamp))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from countflow.operators.datasets import FIRST_YEAR, LAST_YEAR, holidays_for_years
 from countflow.operators.reconcile import reconcile_directions
 from countflow.operators.reports import report_rows, validate_sections, weather_series
+from countflow.session import ensure_checkpoint_dir
 from countflow.sources import tables
 
 COUNTER_DATA = "counter_data"
@@ -37,8 +38,13 @@ def weather_frame(spark: SparkSession, source_dir: str, section: str) -> DataFra
 
 
 def weather_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """All three series from one shared parse of the reports."""
-    rows = report_rows(tables.weather_report_lines(spark, source_dir))
+    """All three series from one shared parse of the reports.
+
+    The parsed reports are checkpointed once (they do not grow with the
+    counts), so the three series and any join built on them read stored rows.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = report_rows(tables.weather_report_lines(spark, source_dir)).checkpoint()
     return {section: weather_series(rows, section) for section in ("wind", "rain", "temp")}
 
 
