@@ -31,6 +31,33 @@ def filter_day_types(df: DataFrame, weekdays: bool = True, weekends: bool = True
     return out
 
 
+def filter_slice(
+    df: DataFrame, site: str | None = None, year: int | None = None, month: int | None = None,
+    max_day: int | None = None, hour: int | None = None,
+) -> DataFrame:
+    """Equality slice on site and calendar parts; optionally the first days of a month."""
+    out = df
+    for col, value in [("site_name", site), ("year", year), ("month", month), ("hour", hour)]:
+        if value is not None:
+            out = out.filter(F.col(col) == value)
+    if max_day is not None:
+        out = out.filter(F.col("day") <= max_day)
+    return out
+
+
+def filter_positive(df: DataFrame, col: str = "count_outgoing") -> DataFrame:
+    """Drop zero, negative and NULL counts."""
+    return df.filter(F.col(col) > 0)
+
+
+def filter_complete(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Keep rows where every given column is present."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.filter(cond)
+
+
 def zscores(df: DataFrame, by: str, columns: dict[str, str]) -> DataFrame:
     """Add ``(x - mean) / sd`` per group for each ``{output: input}`` column.
 
@@ -60,9 +87,9 @@ def daily_model_frame(daily: DataFrame, first_year: int = 2020, last_year: int =
     z-scores of wind and temperature, computed before dropping zero counts."""
     cohort = filter_day_types(filter_cohort(daily, first_year, last_year))
     scored = zscores(cohort, "site_name", {"wind_speed_z": "median_wind_speed", "temperature_z": "average_temperature"})
-    return scored.withColumn("log_total_rainfall", log_rainfall("total_rainfall")).filter(
-        F.col("count_outgoing") > 0
-    ).select(*daily.columns, "log_total_rainfall", "wind_speed_z", "temperature_z")
+    return filter_positive(scored.withColumn("log_total_rainfall", log_rainfall("total_rainfall"))).select(
+        *daily.columns, "log_total_rainfall", "wind_speed_z", "temperature_z"
+    )
 
 
 def hourly_model_frame(hourly: DataFrame, hour: int = 9, first_year: int = 2020, last_year: int = 2023) -> DataFrame:
@@ -73,22 +100,15 @@ def hourly_model_frame(hourly: DataFrame, hour: int = 9, first_year: int = 2020,
     """
     cohort = filter_day_types(filter_cohort(hourly, first_year, last_year))
     scored = zscores(cohort, "site_name", {"wind_speed_z": "wind_speed", "temperature_z": "average_temperature"})
-    return (
-        scored.withColumn("log_rainfall", log_rainfall("rainfall"))
-        .filter(
-            (F.col("hour") == hour)
-            & (F.col("count_outgoing") > 0)
-            & F.col("rainfall").isNotNull()
-            & F.col("wind_speed").isNotNull()
-            & F.col("average_temperature").isNotNull()
-        )
-        .select(*hourly.columns, "log_rainfall", "wind_speed_z", "temperature_z")
+    sliced = filter_positive(filter_slice(scored.withColumn("log_rainfall", log_rainfall("rainfall")), hour=hour))
+    return filter_complete(sliced, ["rainfall", "wind_speed", "average_temperature"]).select(
+        *hourly.columns, "log_rainfall", "wind_speed_z", "temperature_z"
     )
 
 
 def multi_site_model_frame(daily: DataFrame, first_year: int = 2020, last_year: int = 2023) -> DataFrame:
     """All-sites daily model input: positive counts, no holidays, raw weather."""
-    cohort = filter_day_types(filter_cohort(daily, first_year, last_year)).filter(F.col("count_outgoing") > 0)
+    cohort = filter_positive(filter_day_types(filter_cohort(daily, first_year, last_year)))
     return cohort.withColumn("log_rainfall", log_rainfall("total_rainfall"))
 
 

@@ -47,7 +47,9 @@ def weather_combined_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hourly_counts_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish ``dataset_hourly_counts``."""
-    return tables.publish(hourly_frame(spark, source_dir), DATASET_HOURLY, partition_by=["year"])
+    return tables.publish(
+        hourly_frame(spark, source_dir), DATASET_HOURLY, partition_by=["year"], sort_by=["site_name", "record_time"]
+    )
 
 
 def hourly_counts_dataset_first_row_time(spark: SparkSession, source_dir: str) -> DataFrame:

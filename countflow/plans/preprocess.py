@@ -56,7 +56,9 @@ def holidays_frame(
 
 def clean_counter_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish ``counter_data``, partitioned by year for pruning by cohort."""
-    return tables.publish(counter_data_frame(spark, source_dir), COUNTER_DATA, partition_by=["year"])
+    return tables.publish(
+        counter_data_frame(spark, source_dir), COUNTER_DATA, partition_by=["year"], sort_by=["site_name", "record_time"]
+    )
 
 
 def clean_weather_wind(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -42,13 +42,19 @@ def holiday_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_declared(spark, table_path(source_dir, HOLIDAY_CALENDAR), schemas.HOLIDAY_CALENDAR)
 
 
-def publish(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def publish(
+    df: DataFrame, name: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None
+) -> DataFrame:
     """Replace the catalog table ``name`` with ``df`` and return the stored table.
 
     The write goes through the session catalog (``saveAsTable``) so the table
-    lands in the configured warehouse. Reading the stored table back cuts the
-    lineage: later steps scan the written files instead of recomputing.
+    lands in the configured warehouse. ``sort_by`` orders rows within each
+    written file, which keeps Parquet min/max statistics tight for later
+    filters. Reading the stored table back cuts the lineage: later steps scan
+    the written files instead of recomputing.
     """
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
