@@ -172,18 +172,22 @@ def _simulate(inp: DataFrame, fits: DataFrame, spec, group_cols: list[str], n_dr
                 eta = np.clip(spec.design(g) @ thetas.T, -50.0, 50.0)
                 mu = np.exp(eta)
                 ys = g["y"].to_numpy(dtype=float)
-                for i, (_, row) in enumerate(g.iterrows()):
-                    rec = {c: row[c] for c in ["model", "site_name", "year", "unit", "key", "y"]}
-                    if mode == "draws":
-                        rng = np.random.default_rng(stable_seed(seed, gid, row["unit"], row["key"]))
-                        lam = rng.gamma(alphas, mu[i] / alphas)
-                        rec["draws"] = rng.poisson(lam).astype(np.int64).tolist()
-                    else:
-                        ll = M.nb_loglik(np.full(n_draws, ys[i]), mu[i], alphas)
-                        rec["elpd_loo"], rec["lppd"], rec["pareto_k"] = psis_loo(ll)
-                    out.append(rec)
+                part = g[["model", "site_name", "year", "unit", "key", "y"]].copy()
+                if mode == "draws":
+                    draws = []
+                    for i, (unit, key) in enumerate(zip(part["unit"].tolist(), part["key"].tolist())):
+                        # Each row's noise depends only on its own key.
+                        rng = np.random.default_rng(stable_seed(seed, gid, unit, key))
+                        draws.append(rng.poisson(rng.gamma(alphas, mu[i] / alphas)).astype(np.int64).tolist())
+                    part["draws"] = draws
+                else:
+                    scores = [psis_loo(M.nb_loglik(np.full(n_draws, ys[i]), mu[i], alphas)) for i in range(len(ys))]
+                    part["elpd_loo"] = [v[0] for v in scores]
+                    part["lppd"] = [v[1] for v in scores]
+                    part["pareto_k"] = [v[2] for v in scores]
+                out.append(part)
             if out:
-                frame = pd.DataFrame(out, columns=names)
+                frame = pd.concat(out, ignore_index=True)[names]
                 frame["year"] = frame["year"].astype("Int32")
                 yield frame
 

@@ -225,10 +225,7 @@ def structure_report(lines: DataFrame) -> DataFrame:
         F.count_distinct(F.date_trunc("hour", F.col("stamp"))).alias("distinct_hours"),
         F.max("names").alias("names"),
     )
-    span_hours = F.floor(
-        (F.unix_micros(F.col("last_time").cast("timestamp")) - F.unix_micros(F.col("first_time").cast("timestamp")))
-        / F.lit(3_600_000_000)
-    )
+    span_hours = F.timestamp_diff("HOUR", F.col("first_time"), F.col("last_time"))
     return stats.select(
         "source_file",
         "section",

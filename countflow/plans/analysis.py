@@ -47,7 +47,7 @@ def holiday_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.holiday_effect(daily_frame(spark, source_dir))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views.
+# Expected-result SQL (DuckDB dialect) over the raw tables registered as views.
 
 _DAILY = f"WITH daily AS ({DAILY_COUNTS_SQL})"
 _TIMED = f"WITH counter_data AS ({COUNTER_DATA_SQL}), timed AS (SELECT * FROM counter_data WHERE record_time IS NOT NULL)"

@@ -70,7 +70,7 @@ def build_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     return row_counts(spark, {DATASET_HOURLY: hourly, DATASET_DAILY: daily})
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views.
+# Expected-result SQL (DuckDB dialect) over the raw tables registered as views.
 
 COMBINED_WEATHER_SQL = f"""
 WITH wind AS ({WEATHER_WIND_SQL}), rain AS ({WEATHER_RAIN_SQL}), temp AS ({WEATHER_TEMP_SQL})

@@ -32,7 +32,7 @@ def daily_stride_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     return sample.select("site_name", "date", "position", "count_outgoing")
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views.
+# Expected-result SQL (DuckDB dialect) over the raw tables registered as views.
 
 DAILY_MODEL_FRAME_SQL = f"""
 WITH daily AS ({DAILY_COUNTS_SQL}), cohort AS (

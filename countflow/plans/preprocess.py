@@ -104,7 +104,7 @@ def row_counts(spark: SparkSession, written: dict[str, DataFrame]) -> DataFrame:
     return result
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views under
+# Expected-result SQL (DuckDB dialect) over the raw tables registered as views under
 # their names. Tests compare each published table with its statement.
 
 COUNTER_DATA_SQL = r"""

@@ -40,7 +40,7 @@ def peak_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.peak_hours(profiles.hourly_profile(counter_data_frame(spark, source_dir)))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views.
+# Expected-result SQL (DuckDB dialect) over the raw tables registered as views.
 
 _TIMED = f"WITH counter_data AS ({COUNTER_DATA_SQL}), timed AS (SELECT * FROM counter_data WHERE record_time IS NOT NULL)"
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countflow.operators import warehouse as W
+from countflow.session import ensure_checkpoint_dir
 from countflow.plans.preprocess import (
     COUNTER_DATA_SQL,
     WEATHER_RAIN_SQL,
@@ -50,10 +51,15 @@ def _load(spark: SparkSession, frames: dict[str, DataFrame], database: str) -> N
         frames[table].write.insertInto(qualified)
 
 
-def load_warehouse(spark: SparkSession, source_dir: str, database: str = DATABASE) -> DataFrame:
-    """Validate all five tables, load them only if every constraint holds, and
-    report ``(table_name, rows_offered, violations, loaded)`` per table."""
-    frames = offered_tables(spark, source_dir)
+def _validated_load(spark: SparkSession, source_dir: str, database: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Build, check and (when clean) load the five tables.
+
+    Each offered table is computed once and checkpointed to the shared folder;
+    the checks, the row counts, the load and the returned rows all read the
+    stored rows.
+    """
+    ensure_checkpoint_dir(spark)
+    frames = {name: df.checkpoint() for name, df in offered_tables(spark, source_dir).items()}
     found = W.violations(frames).filter(F.col("check_name").isin(BLOCKING_CHECKS))
     per_table = {r.table_name: r.v for r in found.groupBy("table_name").agg(F.sum("violations").alias("v")).collect()}
     loaded = sum(per_table.values()) == 0
@@ -61,7 +67,14 @@ def load_warehouse(spark: SparkSession, source_dir: str, database: str = DATABAS
         _load(spark, frames, database)
     offered = {table: frames[table].count() for table in TABLE_ORDER}
     rows = [(t, offered[t], int(per_table.get(t, 0)), loaded) for t in TABLE_ORDER]
-    return spark.createDataFrame(rows, "table_name string, rows_offered bigint, violations bigint, loaded boolean")
+    report = spark.createDataFrame(rows, "table_name string, rows_offered bigint, violations bigint, loaded boolean")
+    return report, frames
+
+
+def load_warehouse(spark: SparkSession, source_dir: str, database: str = DATABASE) -> DataFrame:
+    """Validate all five tables, load them only if every constraint holds, and
+    report ``(table_name, rows_offered, violations, loaded)`` per table."""
+    return _validated_load(spark, source_dir, database)[0]
 
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,8 +82,7 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _offered_after_load(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    load_warehouse(spark, source_dir)
-    return offered_tables(spark, source_dir)[table]
+    return _validated_load(spark, source_dir, DATABASE)[1][table]
 
 
 def warehouse_site(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,7 +110,7 @@ def warehouse_constraint_violations(spark: SparkSession, source_dir: str) -> Dat
     return W.violations(offered_tables(spark, source_dir))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views. Ties
+# Expected-result SQL (DuckDB dialect) over the raw tables registered as views. Ties
 # in the id order are broken by all columns, ascending with NULLs first.
 
 

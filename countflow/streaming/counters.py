@@ -91,6 +91,18 @@ def upsert_latest_exports(
     return spark.read.parquet(table_dir).select(*LATEST_COLUMNS)
 
 
+def _as_utc_instant(wall_clock):
+    seconds = (
+        F.unix_date(F.to_date(wall_clock)).cast("bigint") * 86400
+        + F.hour(wall_clock) * 3600 + F.minute(wall_clock) * 60 + F.second(wall_clock)
+    )
+    return F.timestamp_seconds(seconds)
+
+
+def _utc_date(instant):
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+
+
 def daily_totals_windowed(
     spark: SparkSession, landing_dir: str, checkpoint_dir: str, query_name: str,
     lateness: str = "7 days", max_files_per_trigger: int = 1,
@@ -105,9 +117,10 @@ def daily_totals_windowed(
     table named ``query_name``.
     """
     stream = file_stream(spark, landing_dir, schemas.COUNTER_READINGS, max_files_per_trigger)
-    # Watermarks need a session-zone timestamp; with the UTC session the cast
-    # keeps the zone-less wall-clock time unchanged.
-    timed = stream.withColumn("event_time", parse_counter_time(F.col("record_time")).cast("timestamp")).filter(
+    # Watermarks need an instant (TIMESTAMP). The zone-less wall-clock time is
+    # read as if it were UTC, whatever the session zone, so one-day windows
+    # start at local midnight.
+    timed = stream.withColumn("event_time", _as_utc_instant(parse_counter_time(F.col("record_time")))).filter(
         F.col("event_time").isNotNull()
     ).withWatermark("event_time", lateness)
     inc, out = F.col("count_incoming"), F.col("count_outgoing")
@@ -121,7 +134,7 @@ def daily_totals_windowed(
         F.count(F.lit(1)).alias("hours"),
     )
     writer = (
-        daily.select("site_name", F.to_date(F.col("day.start")).alias("date"), "count_incoming", "count_outgoing", "hours")
+        daily.select("site_name", _utc_date(F.col("day.start")).alias("date"), "count_incoming", "count_outgoing", "hours")
         .writeStream.outputMode("append").format("memory").queryName(query_name)
         .option("checkpointLocation", checkpoint_dir)
     )

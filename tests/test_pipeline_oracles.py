@@ -1,4 +1,4 @@
-"""Published tables and datasets against reference SQL run by DuckDB."""
+"""Published tables and datasets against expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 
@@ -22,10 +22,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,build,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_small, name, build, sql):
+def test_matches_expected_sql(spark, sf_small, name, build, sql):
     assert_same_rows(build(spark, sf_small), sql, sf_small)
 
 
 @pytest.mark.parametrize("name,build,sql", [CASES[0], CASES[8]], ids=["counter_data", "daily"])
-def test_matches_reference_sql_on_odd_rows(spark, sf_odd, name, build, sql):
+def test_matches_expected_sql_on_odd_rows(spark, sf_odd, name, build, sql):
     assert_same_rows(build(spark, sf_odd), sql, sf_odd)

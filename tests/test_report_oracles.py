@@ -1,4 +1,4 @@
-"""Quality reports, profiles, analyses and model frames against reference SQL."""
+"""Quality reports, profiles, analyses and model frames against expected-result SQL."""
 
 from __future__ import annotations
 
@@ -21,6 +21,7 @@ CASES = [
     ("direction_loss_report", Q.direction_loss_report, Q.DIRECTION_LOSS_SQL),
     ("weather_report_structure_check", Q.weather_report_structure_check, Q.STRUCTURE_CHECK_SQL),
     ("counter_hour_coverage", Q.counter_hour_coverage, Q.HOUR_COVERAGE_SQL),
+    ("counter_outage_periods", Q.counter_outage_periods, Q.OUTAGE_PERIODS_SQL),
     ("hourly_profile", PR.hourly_profile, PR.HOURLY_PROFILE_SQL),
     ("hour_of_week_profile", PR.hour_of_week_profile, PR.HOUR_OF_WEEK_SQL),
     ("hourly_count_histogram", PR.hourly_count_histogram, PR.HISTOGRAM_SQL),
@@ -44,7 +45,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,build,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_small, name, build, sql):
+def test_matches_expected_sql(spark, sf_small, name, build, sql):
     assert_same_rows(build(spark, sf_small), sql, sf_small)
 
 

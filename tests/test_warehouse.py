@@ -20,15 +20,15 @@ from tests.conftest import assert_same_rows
         ("temperature", WH.WAREHOUSE_TEMPERATURE_SQL),
     ],
 )
-def test_offered_tables_match_reference_sql(spark, sf_small, table, sql):
+def test_offered_tables_match_expected_sql(spark, sf_small, table, sql):
     assert_same_rows(WH.offered_tables(spark, sf_small)[table], sql, sf_small)
 
 
-def test_violations_match_reference_sql(spark, sf_small):
+def test_violations_match_expected_sql(spark, sf_small):
     assert_same_rows(WH.warehouse_constraint_violations(spark, sf_small), WH.WAREHOUSE_VIOLATIONS_SQL, sf_small)
 
 
-def test_build_report_matches_reference_sql(spark, sf_small):
+def test_build_report_matches_expected_sql(spark, sf_small):
     assert_same_rows(WH.build_warehouse(spark, sf_small), WH.BUILD_WAREHOUSE_SQL, sf_small)
 
 
