@@ -109,14 +109,13 @@ def sectioned_lines(lines: DataFrame) -> DataFrame:
     whole_file = Window.partitionBy("source_file")
     # Split every line once, before the windows, so later steps read the
     # fields from a column instead of re-splitting the line per field.
-    labelled = (
-        lines.select(
-            "source_file", "line_no", text.alias("line"), blank.alias("blank"),
-            F.split(text, ",", -1).alias("values"),
-        )
-        .withColumn("block", F.sum("blank").over(running))
-        .withColumn("start", F.max(F.when(F.col("blank") == 1, F.col("line_no"))).over(running))
-        .withColumn("blocks", F.least(F.max("block").over(whole_file), F.lit(len(SECTIONS))))
+    split_lines = lines.select(
+        "source_file", "line_no", text.alias("line"), blank.alias("blank"), F.split(text, ",", -1).alias("values"),
+    )
+    labelled = split_lines.select(
+        "*",
+        F.sum("blank").over(running).alias("block"),
+        F.max(F.when(F.col("blank") == 1, F.col("line_no"))).over(running).alias("start"),
     )
     offset = F.col("line_no") - F.col("start")
     role = F.when(offset == 1, F.lit("title")).when(offset == 2, F.lit("header")).otherwise(F.lit("data"))
@@ -128,9 +127,10 @@ def sectioned_lines(lines: DataFrame) -> DataFrame:
         .withColumn("names", F.last(header, ignorenulls=True).over(running))
         .withColumn("names", F.when(F.col("role") != "title", F.col("names")))
     )
-    return named.filter((F.col("blank") == 0) & F.col("block").between(1, len(SECTIONS))).select(
+    kept = named.filter((F.col("blank") == 0) & F.col("block").between(1, len(SECTIONS)))
+    return kept.select(
         "source_file", _section_name(F.col("block")).alias("section"), "block", "line_no", "line", "role", "names",
-        "values", "blocks",
+        "values", F.max("block").over(whole_file).alias("blocks"),
     )
 
 
@@ -141,13 +141,14 @@ def _field(names: Column, values: Column, header: str) -> Column:
 
 
 def report_rows(lines: DataFrame) -> DataFrame:
-    """Every data line of the three sections, read by its section's header.
+    """Every data line of the three sections with its section's header.
 
     Returns ``(source_file, section, block, line_no, stamp, blocks, is_first,
-    header_ok)`` and every typed output column of the three series (NULL
-    outside its own section): ``stamp`` is the parsed end-of-period time and
-    ``is_first`` marks the one row per file and section with the earliest
-    stamp (the previous year's last hour), the lowest line on ties.
+    names, values)``: ``stamp`` is the parsed end-of-period time, ``names``
+    the header's column names and ``values`` the line's fields; ``is_first``
+    marks the one row per file and section with the earliest stamp (the
+    previous year's last hour), the lowest line on ties. Typed columns are
+    read per series, after the rows are narrowed to that series' section.
     """
     data = sectioned_lines(lines).filter(F.col("role") == "data")
     with_stamp = data.withColumn("stamp", parse_report_time(_field(F.col("names"), F.col("values"), STAMP_COLUMN)))
@@ -160,20 +161,8 @@ def report_rows(lines: DataFrame) -> DataFrame:
     is_first = F.lit(False)
     for i, first in firsts.items():
         is_first = F.when(F.col("block") == i, F.coalesce(point == first, F.lit(False))).otherwise(is_first)
-    typed = {
-        f.name: F.when(
-            F.col("block") == i,
-            F.trim(_field(F.col("names"), F.col("values"), f.header)).try_cast(f.dtype),
-        )
-        for i, section in enumerate(SECTIONS, start=1)
-        for f in SERIES_FIELDS[section]
-    }
-    header_checks = F.lit(False)
-    for i, section in enumerate(SECTIONS, start=1):
-        header_checks = F.when(F.col("block") == i, header_ok(F.col("names"), F.lit(section))).otherwise(header_checks)
     return with_stamp.withColumn("is_first", is_first).select(
-        "source_file", "section", "block", "line_no", "stamp", "blocks", "is_first",
-        header_checks.alias("header_ok"), *[c.alias(n) for n, c in typed.items()],
+        "source_file", "section", "block", "line_no", "stamp", "blocks", "is_first", "names", "values",
     )
 
 
@@ -182,7 +171,7 @@ def _checked(rows: DataFrame, section: str) -> DataFrame:
     required column. The check runs inside the parse, not as a separate job."""
     problem = (
         F.when(F.col("blocks") < len(SECTIONS), F.lit("a section is missing"))
-        .when(~F.col("header_ok"), F.lit(f"the {section} header lacks a required column"))
+        .when(~header_ok(F.col("names"), F.lit(section)), F.lit(f"the {section} header lacks a required column"))
     )
     guard = F.when(
         problem.isNotNull(),
@@ -198,7 +187,10 @@ def weather_series(rows: DataFrame, section: str, check: bool = True) -> DataFra
     even when that stamp repeats; repeated stamps otherwise stay.
     """
     sec = _checked(rows, section) if check else rows.filter(F.col("block") == SECTIONS.index(section) + 1)
-    fields = [f.name for f in SERIES_FIELDS[section]]
+    fields = [
+        F.trim(_field(F.col("names"), F.col("values"), f.header)).try_cast(f.dtype).alias(f.name)
+        for f in SERIES_FIELDS[section]
+    ]
     return sec.filter(~F.col("is_first")).select(period_start(F.col("stamp")).alias("record_time"), *fields)
 
 
