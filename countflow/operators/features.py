@@ -1,8 +1,10 @@
 """Model inputs: cohort filters, z-scores and positional samples.
 
 Z-scores use statistics of each site's rows: they are computed by one
-aggregation per site and joined back, instead of a window over all of a site's
-rows, so a site holding a large share of the rows does not land in one task.
+aggregation per site and broadcast back, instead of a window over all of a
+site's rows, so a site holding a large share of the rows does not land in one
+task. The cohort is checkpointed first, since both the statistics and the rows
+read it.
 """
 
 from __future__ import annotations
@@ -10,6 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from countflow.operators.joins import broadcast_if_small
+from countflow.session import ensure_checkpoint_dir
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Checkpoint a frame that is read twice (for statistics and for rows) into
+    the shared checkpoint folder, so its upstream joins run once."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
 
 def filter_cohort(df: DataFrame, first_year: int, last_year: int, sites: list[str] | None = None) -> DataFrame:
     """Inclusive year range and an optional list of site names."""
@@ -68,7 +80,9 @@ def zscores(df: DataFrame, by: str, columns: dict[str, str]) -> DataFrame:
     stats_cols = []
     for out, src in columns.items():
         stats_cols += [F.avg(src).alias(f"_{out}_mean"), F.stddev_samp(src).alias(f"_{out}_sd")]
-    stats = df.groupBy(F.col(by).alias("_by")).agg(*stats_cols)
+    # One row per group: broadcast behind a size check, so the rows are not
+    # shuffled by group and a group holding most rows does not land in one task.
+    stats = broadcast_if_small(df.groupBy(F.col(by).alias("_by")).agg(*stats_cols))
     joined = df.join(stats, df[by].eqNullSafe(stats["_by"]), "left")
     for out, src in columns.items():
         sd = F.col(f"_{out}_sd")
@@ -85,7 +99,7 @@ def log_rainfall(col: str) -> Column:
 def daily_model_frame(daily: DataFrame, first_year: int = 2020, last_year: int = 2023) -> DataFrame:
     """Daily model input: cohort without holidays, log rainfall, per-site
     z-scores of wind and temperature, computed before dropping zero counts."""
-    cohort = filter_day_types(filter_cohort(daily, first_year, last_year))
+    cohort = stored(filter_day_types(filter_cohort(daily, first_year, last_year)))
     scored = zscores(cohort, "site_name", {"wind_speed_z": "median_wind_speed", "temperature_z": "average_temperature"})
     return filter_positive(scored.withColumn("log_total_rainfall", log_rainfall("total_rainfall"))).select(
         *daily.columns, "log_total_rainfall", "wind_speed_z", "temperature_z"
@@ -98,7 +112,7 @@ def hourly_model_frame(hourly: DataFrame, hour: int = 9, first_year: int = 2020,
     Z-scores use all hours of the cohort; the hour, positive-count and
     complete-weather filters come after them.
     """
-    cohort = filter_day_types(filter_cohort(hourly, first_year, last_year))
+    cohort = stored(filter_day_types(filter_cohort(hourly, first_year, last_year)))
     scored = zscores(cohort, "site_name", {"wind_speed_z": "wind_speed", "temperature_z": "average_temperature"})
     sliced = filter_positive(filter_slice(scored.withColumn("log_rainfall", log_rainfall("rainfall")), hour=hour))
     return filter_complete(sliced, ["rainfall", "wind_speed", "average_temperature"]).select(
