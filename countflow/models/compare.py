@@ -66,9 +66,14 @@ def stacking_weights_per_group(pointwise: DataFrame, iterations: int = 5000, tol
     keyed = pointwise.withColumn("_g", _group_key()).select("_g", "unit", "key", "model", "elpd_loo")
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        wide = pdf.pivot_table(index=["unit", "key"], columns="model", values="elpd_loo", aggfunc="first").dropna()
-        models = list(wide.columns)
+        # pivot_table drops NULL index values: give rows without a site a placeholder.
+        keyed_rows = pdf.assign(unit=pdf["unit"].astype(object).where(pdf["unit"].notna(), "\u0000"))
+        wide = keyed_rows.pivot_table(index=["unit", "key"], columns="model", values="elpd_loo", aggfunc="first").dropna()
+        models = sorted(pdf["model"].unique())
+        wide = wide.reindex(columns=models)
         e = wide.to_numpy(dtype=float)
+        if e.shape[0] == 0:
+            return pd.DataFrame({"_g": pdf["_g"].iloc[0], "model": models, "weight": 1.0 / len(models)})
         p = np.exp(e - e.max(axis=1, keepdims=True))
         w = np.full(len(models), 1.0 / len(models))
         for _ in range(iterations):

@@ -18,6 +18,11 @@ from countflow.functions.time import DEFAULT_ORIGIN, holiday_flag, time_in_years
 from countflow.operators.joins import broadcast_if_small
 from countflow.sources.schemas import COMBINED_WEATHER_COLUMNS, DAILY_DATASET_COLUMNS, HOURLY_DATASET_COLUMNS
 
+# Daily rainfall totals and mean temperatures are summed exactly in decimal and
+# rounded to double once, so a day totalling exactly 5.0 mm is 5.0 and not
+# 5.000000000000001, whatever order the hours are added in.
+EXACT = "decimal(38,9)"
+
 # The study years of the published holiday calendar.
 FIRST_YEAR = 2018
 LAST_YEAR = 2023
@@ -99,7 +104,8 @@ def daily_dataset(hourly: DataFrame, origin: dt.date = DEFAULT_ORIGIN) -> DataFr
     temperature and the day's calendar attributes.
 
     Sums ignore NULLs and are 0 when every value is NULL; the median is exact
-    (the two middle values averaged). Site ids sharing a name merge, and rows
+    (the two middle values averaged); rainfall and temperature are summed in
+    decimal, so band thresholds downstream see exact values. Site ids sharing a name merge, and rows
     repeated by the weather pairing or by a site-hour in two export files count
     each time.
     """
@@ -111,7 +117,7 @@ def daily_dataset(hourly: DataFrame, origin: dt.date = DEFAULT_ORIGIN) -> DataFr
         F.coalesce(F.sum("count_incoming"), F.lit(0).cast("bigint")).alias("count_incoming"),
         F.coalesce(F.sum("count_outgoing"), F.lit(0).cast("bigint")).alias("count_outgoing"),
         F.median("wind_speed").alias("median_wind_speed"),
-        F.coalesce(F.sum("rainfall"), F.lit(0.0)).alias("total_rainfall"),
-        F.avg("average_temperature").alias("average_temperature"),
+        F.coalesce(F.sum(F.col("rainfall").cast(EXACT)).cast("double"), F.lit(0.0)).alias("total_rainfall"),
+        F.avg(F.col("average_temperature").cast(EXACT)).cast("double").alias("average_temperature"),
     )
     return daily.withColumn("time_in_years", time_in_years(F.col("date"), origin)).select(*DAILY_DATASET_COLUMNS)

@@ -113,8 +113,8 @@ SELECT site_name, min(CAST(record_time AS DATE)) AS date, year, month, day,
        CAST(coalesce(sum(count_incoming), 0) AS BIGINT) AS count_incoming,
        CAST(coalesce(sum(count_outgoing), 0) AS BIGINT) AS count_outgoing,
        median(wind_speed) AS median_wind_speed,
-       coalesce(sum(rainfall), 0.0) AS total_rainfall,
-       avg(average_temperature) AS average_temperature
+       coalesce(CAST(sum(CAST(rainfall AS DECIMAL(38, 9))) AS DOUBLE), 0.0) AS total_rainfall,
+       CAST(avg(CAST(average_temperature AS DECIMAL(38, 9))) AS DOUBLE) AS average_temperature
 FROM hourly
 GROUP BY site_name, year, month, day
 """

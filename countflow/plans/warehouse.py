@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from countflow.operators import warehouse as W
 from countflow.session import ensure_checkpoint_dir
+from countflow.sources import tables
 from countflow.plans.preprocess import (
     COUNTER_DATA_SQL,
     WEATHER_RAIN_SQL,
@@ -43,12 +44,14 @@ def offered_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
 
 
 def _load(spark: SparkSession, frames: dict[str, DataFrame], database: str) -> None:
+    """Drop, recreate and load the five tables at fixed locations in the warehouse."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for table in TABLE_ORDER:
         qualified = f"{database}.`{table}`"
+        location = tables.table_location(spark, table, database)
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.sql(f"CREATE TABLE {qualified} ({W.DDL[table]}) USING parquet")
-        frames[table].write.insertInto(qualified)
+        spark.sql(f"CREATE TABLE {qualified} ({W.DDL[table]}) USING parquet LOCATION '{location}'")
+        frames[table].write.insertInto(qualified, overwrite=True)
 
 
 def _validated_load(spark: SparkSession, source_dir: str, database: str) -> tuple[DataFrame, dict[str, DataFrame]]:

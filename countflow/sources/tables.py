@@ -42,6 +42,18 @@ def holiday_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_declared(spark, table_path(source_dir, HOLIDAY_CALENDAR), schemas.HOLIDAY_CALENDAR)
 
 
+def table_location(spark: SparkSession, name: str, database: str | None = None) -> str:
+    """The folder of a published table inside the SQL warehouse.
+
+    Tables are registered with this explicit location, so a rerun replaces
+    the files even when the catalog of a new session does not know the table
+    (an in-memory catalog forgets it, but its folder stays).
+    """
+    db = database or spark.catalog.currentDatabase()
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{root}/{name}" if db == "default" else f"{root}/{db}.db/{name}"
+
+
 def publish(
     df: DataFrame, name: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None
 ) -> DataFrame:
@@ -55,7 +67,7 @@ def publish(
     """
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = df.write.mode("overwrite").format("parquet").option("path", table_location(df.sparkSession, name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
