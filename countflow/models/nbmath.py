@@ -216,12 +216,15 @@ def fit_pooled(
     alpha_rate: float,
     outer: int = 50,
     scale_tol: float = 1e-4,
+    inner_iter: int = 100,
 ) -> Fit:
     """Posterior mode with partially pooled effect blocks.
 
     Each block ``(name, indices, h)`` has effects ~ Normal(0, sigma) with
     sigma ~ HalfNormal(h); the scales are updated by EM between fits, since a
-    joint maximum would drive them to zero.
+    joint maximum would drive them to zero. ``inner_iter`` caps the Newton
+    steps between scale updates (a generalised EM), which saves evaluations
+    when each one is a distributed pass.
     """
     base_prec = np.diag(1.0 / np.asarray(prior_sd, dtype=float) ** 2)
     scales = {name: h for name, _, h in blocks}
@@ -231,7 +234,8 @@ def fit_pooled(
         prec = base_prec.copy()
         for name, idx, _h in blocks:
             prec[idx, idx] = 1.0 / scales[name] ** 2
-        fit = map_fit(terms, gaussian_prior(np.asarray(prior_mean, dtype=float), prec), theta, alpha, alpha_rate)
+        fit = map_fit(terms, gaussian_prior(np.asarray(prior_mean, dtype=float), prec), theta, alpha, alpha_rate,
+                      max_iter=inner_iter)
         theta, alpha = fit.theta, fit.alpha
         changed = 0.0
         for name, idx, h in blocks:

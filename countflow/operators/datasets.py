@@ -41,8 +41,8 @@ def holidays_for_years(calendar: DataFrame, first_year: int = FIRST_YEAR, last_y
 def combine_weather(wind: DataFrame, rain: DataFrame, temp: DataFrame) -> DataFrame:
     """Rain and temperature joined onto the wind hours.
 
-    Hours without a wind row are lost, and repeated stamps multiply rows, as in
-    the original hourly feature build.
+    Hours without a wind row are lost, and repeated stamps multiply rows: the
+    combined table is keyed on the wind series.
     """
     rain_cols = rain.select("record_time", F.col("amount").alias("rainfall"))
     temp_cols = temp.select(
@@ -71,9 +71,8 @@ def hourly_dataset(
     """Each reconciled count row with that hour's weather, holiday and elapsed years.
 
     ``time_mode="per_row"`` computes ``time_in_years`` from each row's date.
-    ``time_mode="first_row"`` reproduces the original build, where the column
-    holds one constant: the value of the first row in ``(site_name,
-    record_time)`` order, nulls first. The constant is a scalar subquery that
+    ``time_mode="first_row"`` gives the column one constant instead: the value
+    of the first row in ``(site_name, record_time)`` order, nulls first. The constant is a scalar subquery that
     Spark evaluates once.
     """
     weather_side = broadcast_if_small(weather)

@@ -53,7 +53,7 @@ def hourly_counts_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hourly_counts_dataset_first_row_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The original hourly dataset, whose elapsed-years column is one constant."""
+    """The hourly dataset with elapsed years as one constant, from the first row."""
     return hourly_frame(spark, source_dir, time_mode="first_row")
 
 
