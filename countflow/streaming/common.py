@@ -17,21 +17,25 @@ def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, max
     )
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch as its own partition; a replay overwrites it."""
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch as its own partitions; a replay overwrites them.
+
+    ``partition_by`` adds leading partition columns (such as year and month)
+    so readers can prune to the partitions they need.
+    """
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*(partition_by or []), "batch_id")
         .parquet(path)
     )
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows written by ``write_batch``, without the batch column."""
+    """All rows written by ``write_batch``, in the declared column order."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(full).parquet(path).drop("batch_id")
+    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
 
 
 def run_available(query_builder) -> None:

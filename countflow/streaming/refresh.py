@@ -96,7 +96,8 @@ def refresh_on_arrival(spark: SparkSession, layout: RefreshLayout, holidays: Dat
 
     def counter_batch(batch: DataFrame, batch_id: int) -> None:
         reconciled = reconcile_directions(batch).checkpoint()
-        write_batch(reconciled, layout.path("counter_data"), batch_id)
+        # Stored by month, so a refresh reads only the months it recomputes.
+        write_batch(reconciled, layout.path("counter_data"), batch_id, partition_by=["year", "month"])
         _refresh_months(spark, layout, holidays, _month_keys(reconciled))
 
     def weather_batch(batch: DataFrame, batch_id: int) -> None:
