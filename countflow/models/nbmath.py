@@ -256,13 +256,3 @@ def start_values(y: np.ndarray, w: np.ndarray) -> tuple[float, float]:
     var = float((w * (y - mean) ** 2).sum()) / max(total - 1.0, 1.0)
     alpha = mean * mean / (var - mean) if var > mean * 1.01 else 10.0
     return math.log(mean), float(min(max(alpha, 0.05), 1e4))
-
-
-def hdi_sorted(values: np.ndarray, prob: float) -> tuple[float, float]:
-    n = values.size
-    k = int(math.floor(prob * n))
-    if n == 0:
-        return float("nan"), float("nan")
-    widths = values[k:] - values[: n - k]
-    i = int(np.argmin(widths))
-    return float(values[i]), float(values[i + k])

@@ -15,11 +15,11 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from countflow.functions.stats import hdi_of_sorted, nb_loglik
+from countflow.functions.stats import hdi_of_sorted
 from countflow.models import nbmath as M
 from countflow.session import ship_code
 
@@ -218,7 +218,3 @@ def predictive_summary(draws: DataFrame, prob: float = 0.9) -> DataFrame:
         hdi.getField("low").alias("hdi_low"),
         hdi.getField("high").alias("hdi_high"),
     )
-
-
-def trend_loglik(y: Column, mu: Column, alpha: Column) -> Column:
-    return nb_loglik(y, mu, alpha)

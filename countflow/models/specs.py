@@ -9,8 +9,6 @@ Every model reads a standard model input with columns ``site_name``, ``key``
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from typing import Callable
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -190,6 +188,3 @@ class MultiSiteSpec:
             site_term = F.when(F.col("site_index") > 0, F.get(theta, F.lit(5 + MONTHS - 1) + F.col("site_index")))
             eta = eta + F.coalesce(site_term, F.lit(0.0))
         return eta
-
-
-Design = Callable[[pd.DataFrame], np.ndarray]

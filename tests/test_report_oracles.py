@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from countflow.plans import analysis as A
 from countflow.plans import features as FE
