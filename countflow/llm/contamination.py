@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countflow.llm.tables import numbered, read_table, stored
+from countflow.llm.tables import copied_if_small, numbered, read_table, stored
 
 #: Words in a template window: as many as the shortest item allows, within these bounds.
 LEAST_WINDOW, MOST_WINDOW = 5, 8
@@ -19,8 +19,6 @@ LEAST_WINDOW, MOST_WINDOW = 5, 8
 MOST_MARKS = 3
 #: Share of an item's words that a document must follow.
 FOLLOWED = 0.7
-#: Rows up to which one side of a join is copied to every task.
-COPIED_ROWS = 200_000
 
 #: Marks that replace, or precede, a number, a name and a unit. They are private-use characters, which texts lose first.
 NUMBER, NAME, UNIT = "\uE001", "\uE002", "\uE003"
@@ -54,11 +52,6 @@ def as_template(words: Column) -> Column:
     return F.regexp_replace(words, f"([{MARKS}])[^ ]*", "$1")
 
 
-def copied_if_small(df: DataFrame) -> DataFrame:
-    """Have a stored table copied to every task if its row count allows it."""
-    return F.broadcast(df) if df.count() <= COPIED_ROWS else df
-
-
 def find_leaks(texts: DataFrame, items: DataFrame) -> DataFrame:
     """Find the documents that contain benchmark items.
 

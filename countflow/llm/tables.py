@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from countflow.session import checkpoint_root
 
+#: Rows up to which one side of a join is copied to every task.
+COPIED_ROWS = 200_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` of a corpus folder."""
@@ -39,3 +42,8 @@ def numbered(docs: DataFrame, name: str) -> DataFrame:
     """
     whole = F.struct(*[docs[f"`{c}`"] for c in docs.columns])
     return stored(docs.select(F.monotonically_increasing_id().alias("row"), whole.alias("doc")), name)
+
+
+def copied_if_small(df: DataFrame) -> DataFrame:
+    """Have one side of a join copied to every task if its row count allows it."""
+    return F.broadcast(df) if df.count() <= COPIED_ROWS else df
