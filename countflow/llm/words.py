@@ -108,11 +108,21 @@ def word_spans(part: TextSlice, separator: np.ndarray = SPACE) -> tuple[np.ndarr
     return starts, ends, np.searchsorted(starts, part.offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word's bytes, from prefix sums of one polynomial over the slice."""
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Prefix sums of a polynomial over the bytes, from which ``span_hashes`` takes any span."""
     sums = np.zeros(len(data) + 1, _U)
     np.cumsum(_BYTE_VALUE[data] * _power("up", len(data))[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power("down", len(data))[starts])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span, the same wherever the bytes stand."""
+    return mix((sums[ends] - sums[starts]) * _power("down", len(sums))[starts])
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word's bytes."""
+    return span_hashes(byte_sums(data), starts, ends)
 
 
 def numbers(values: np.ndarray) -> pa.Array:
