@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countflow.llm.suffix_array import permuted_prefixes, suffix_array
+from countflow.llm.suffix_array import repeats_before, suffix_array
 from countflow.llm.tables import read_table, stored
-from countflow.llm.words import TextSlice, byte_sums, mix, numbers, span_hashes, text_slices
+from countflow.llm.words import TextSlice, byte_sums, mix, numbers, rolling_hashes, span_hashes, text_slices
 from countflow.session import ship_code
 
 #: Bytes of an anchor.
@@ -41,7 +41,7 @@ def window_anchors(part: TextSlice, length: int) -> tuple[np.ndarray, np.ndarray
     if places < span:
         return none, none, none, none.view(_U)
     at = np.arange(places)
-    hashes = span_hashes(byte_sums(part.data), at, at + ANCHOR)
+    hashes = rolling_hashes(part.data, ANCHOR)
     # Smallest hash first, leftmost on a tie: the place goes into the lower half.
     keys = (hashes & _U(0xFFFFFFFF00000000)) | at.astype(_U)
     padded = np.concatenate([keys, np.full(-places % span, np.iinfo(_U).max, _U)]).reshape(-1, span)
@@ -56,27 +56,28 @@ def window_anchors(part: TextSlice, length: int) -> tuple[np.ndarray, np.ndarray
     anchor, row = anchor[inside], row[inside]
     begins = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])]))
     ends = np.append(begins[1:], len(inside)) - 1
-    return row[begins], inside[begins], inside[ends], hashes[anchor[begins]]
+    return row[begins], inside[begins], inside[ends], mix(hashes[anchor[begins]])
 
 
-def repeated_windows(contents: list[bytes], copies: np.ndarray, length: int) -> list[list[dict]]:
+def repeated_windows(contents: list[bytes], copies: np.ndarray, alone: np.ndarray, length: int) -> list[list[dict]]:
     """For each content, the ranges of windows that also start elsewhere in ``contents``.
 
     ``copies`` says how often each content occurs; all windows of one that occurs
-    twice are repeated.
+    twice are repeated. ``alone`` marks those whose anchor has no other content:
+    equal windows share their anchor, so there is nothing to compare.
     """
-    data = np.frombuffer(PARTING.join(contents), np.uint8)
-    order = suffix_array(data)
-    common = permuted_prefixes(data, order, length)
-    repeated = common >= length
-    repeated[order[:-1]] |= common[order[1:]] >= length
+    compared = [content for content, single in zip(contents, alone.tolist()) if not single]
+    data = np.frombuffer(PARTING.join(compared), np.uint8)
+    before = repeats_before(data, suffix_array(data), length)
+    repeated = before >= 0
+    repeated[before[repeated]] = True
     found, start = [], 0
-    for content, n in zip(contents, copies.tolist()):
+    for content, n, single in zip(contents, copies.tolist(), alone.tolist()):
         windows = len(content) - length + 1
-        marks = np.ones(windows, bool) if n > 1 else repeated[start : start + windows]
+        marks = np.full(windows, n > 1) if n > 1 or single else repeated[start : start + windows]
         edges = np.flatnonzero(np.diff(np.concatenate([[False], marks, [False]])))
         found.append([{"first": a, "last": b - 1} for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())])
-        start += len(content) + 1
+        start += 0 if single else len(content) + 1
     return found
 
 
@@ -136,7 +137,9 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
         kind = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
 
         def search(rows: pa.Table) -> pa.RecordBatch:
-            ranges = repeated_windows(rows["content"].to_pylist(), rows["copies"].to_numpy(), length)
+            anchor = rows["anchor"].to_numpy()
+            edge = np.concatenate([[True], anchor[1:] != anchor[:-1], [True]])
+            ranges = repeated_windows(rows["content"].to_pylist(), rows["copies"].to_numpy(), edge[1:] & edge[:-1], length)
             keys = [rows[name].combine_chunks() for name in ("anchor", "print")]
             return pa.RecordBatch.from_arrays([*keys, pa.array(ranges, kind)], names=["anchor", "print", "ranges"])
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from countflow.llm.words import byte_sums, span_hashes
+from countflow.llm.words import byte_sums, rolling_hashes, span_hashes
 
 
 def suffix_types(text: np.ndarray) -> np.ndarray:
@@ -23,7 +23,7 @@ class Buckets:
 
     def take(self, sign: int) -> np.ndarray:
         parts = self.parts[sign]
-        return parts[0] if len(parts) == 1 else np.concatenate(parts) if parts else np.zeros(0, np.int64)
+        return parts[0] if len(parts) == 1 else np.concatenate(parts) if parts else np.zeros(0, np.int32)
 
     def spread(self, suffixes: np.ndarray, signs: np.ndarray) -> None:
         """Append each suffix to the bucket of its sign, keeping their order."""
@@ -68,7 +68,7 @@ def induce(text: np.ndarray, small: np.ndarray, seeds: np.ndarray) -> np.ndarray
     large = sweep(range(signs), [by_sign.take(s) for s in range(signs)], False)
     least = sweep(range(signs - 1, -1, -1), [part[::-1] for part in large], True)
     # The closing sign precedes nothing, so only the seeds know it.
-    least[0] = np.array([len(text) - 1])
+    least[0] = np.array([len(text) - 1], np.int32)
     return np.concatenate([part for s in range(signs) for part in (large[s], least[s][::-1])])
 
 
@@ -85,7 +85,7 @@ def rank_names(names: np.ndarray) -> np.ndarray:
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes of ``data`` (bytes), in order.
+    """Start positions of all suffixes of ``data`` (bytes, under 2 GB), in order.
 
     The leftmost S-type (LMS) substrings are sorted by one round of inducing and
     named by rank. The string of their names, a third as long at most as the
@@ -94,7 +94,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     text = np.zeros(len(data) + 1, np.int16)
     text[:-1] = data.astype(np.int16) + 1
     small = suffix_types(text)
-    leftmost = np.flatnonzero(small[1:] & ~small[:-1]) + 1
+    leftmost = (np.flatnonzero(small[1:] & ~small[:-1]) + 1).astype(np.int32)
     if len(leftmost) > 1:
         ordered = induce(text, small, leftmost)
         is_leftmost = np.zeros(len(text), bool)
@@ -106,27 +106,28 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         stop = np.minimum(ends[ordered] + 1, len(data))
         length, print_ = ends[ordered] - ordered, span_hashes(byte_sums(data), np.minimum(ordered, len(data)), stop)
         changed = (length[1:] != length[:-1]) | (print_[1:] != print_[:-1])
-        names = np.empty(len(text), np.int64)
+        names = np.empty(len(text), np.int32)
         names[ordered] = np.concatenate([[0], np.cumsum(changed)])
         names = names[leftmost]
         leftmost = leftmost[rank_names(names)]
     return induce(text, small, leftmost)[1:]
 
 
-def permuted_prefixes(data: np.ndarray, suffixes: np.ndarray, most: int) -> np.ndarray:
-    """Common prefix of each suffix with the one before it in order, by text position.
+def repeats_before(data: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndarray:
+    """The suffix before each one in order where both begin with the same ``length`` bytes, else -1.
 
-    Lengths stop at ``most``. They are built from steps of halving width, each
-    checked for all suffixes at once.
+    Like a permuted array of common prefixes, the result is in text order. Only
+    whether a common prefix reaches ``length`` matters, so all are compared at
+    that length at once.
     """
-    before = np.empty(len(data), np.int64)
+    before = np.full(len(data), -1, suffixes.dtype)
     before[suffixes[1:]] = suffixes[:-1]
-    before[suffixes[0]] = len(data)
-    sums, here, length = byte_sums(data), np.arange(len(data)), np.zeros(len(data), np.int64)
-    step = 1 << most.bit_length()
-    while step := step >> 1:
-        a, b = here + length, before + length
-        fits = np.flatnonzero((np.maximum(a, b) + step <= len(data)) & (length + step <= most))
-        same = span_hashes(sums, a[fits], a[fits] + step) == span_hashes(sums, b[fits], b[fits] + step)
-        length[fits[same]] += step
-    return length
+    full = len(data) - length + 1
+    if full < 1:
+        return np.full(len(data), -1, suffixes.dtype)
+    prints = rolling_hashes(data, length)
+    fits = (before[:full] >= 0) & (before[:full] < full)
+    same = fits & (prints == prints[np.where(fits, before[:full], 0)])
+    before[:full][~same] = -1
+    before[full:] = -1
+    return before

@@ -120,6 +120,12 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _power("down", len(sums))[starts])
 
 
+def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes from every place on; its upper bits are the good ones."""
+    sums = byte_sums(data)
+    return (sums[width:] - sums[:-width]) * _power("down", len(data))[: len(data) - width + 1] * _U(0xD6E8FEB86659FD93)
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word's bytes."""
     return span_hashes(byte_sums(data), starts, ends)
