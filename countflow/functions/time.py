@@ -46,8 +46,8 @@ def parse_counter_time(raw: Column | str) -> Column:
 
 
 def parse_report_time(raw: Column | str) -> Column:
-    """Read a weather report stamp such as ``20220101:0100``."""
-    return F.to_timestamp_ntz(_col(raw), F.lit(REPORT_TIME_FORMAT))
+    """Read a weather report stamp such as ``20220101:0100``; a malformed one is NULL."""
+    return F.try_to_timestamp(_col(raw), F.lit(REPORT_TIME_FORMAT)).cast("timestamp_ntz")
 
 
 def period_start(end_time: Column | str) -> Column:

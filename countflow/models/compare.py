@@ -26,7 +26,7 @@ def _group_key() -> F.Column:
     return F.concat_ws("|", F.coalesce(F.col("site_name"), F.lit("<null>")), F.coalesce(F.col("year").cast("string"), F.lit("")))
 
 
-def stacking_weights(pointwise: DataFrame, iterations: int = 100, tol: float = 1e-6) -> DataFrame:
+def stacking_weights(pointwise: DataFrame, iterations: int = 5000, tol: float = 1e-10) -> DataFrame:
     """Stacking weights per comparison group and model."""
     spark = pointwise.sparkSession
     scored = pointwise.withColumn("_g", _group_key()).withColumn(

@@ -222,11 +222,8 @@ def fit_all_sites(inp: DataFrame, spec_for) -> tuple[DataFrame, MultiSiteSpec, D
     alpha0 = mean * mean / (var - mean) if var > mean * 1.01 else 10.0
     theta0 = np.zeros(spec.size)
     theta0[0] = math.log(mean)
-    # Every likelihood evaluation is a Spark job here, so the pooling scale is
-    # settled to 1% in at most ten EM rounds rather than to 0.01%.
     fit = M.fit_pooled(distributed_terms(data, spec), np.array(spec.prior_mean), np.array(spec.prior_sd),
-                       spec.blocks, theta0, float(min(max(alpha0, 0.05), 1e4)), spec.alpha_rate,
-                       outer=10, scale_tol=1e-2)
+                       spec.blocks, theta0, float(min(max(alpha0, 0.05), 1e4)), spec.alpha_rate)
     row = _fit_row(spec.name, None, None, int(n), spec.terms, fit)
     return spark.createDataFrame([row], FIT_SCHEMA), spec, indexed
 

@@ -232,6 +232,10 @@ def structure_report(lines: DataFrame) -> DataFrame:
     )
 
 
+#: Faulty sections named in an error message.
+LISTED = 20
+
+
 def validate_sections(lines: DataFrame, sections: list[str] = SECTIONS) -> None:
     """Fail before anything is written when a report lacks one of
     ``sections`` or a column a series needs.
@@ -250,7 +254,8 @@ def validate_sections(lines: DataFrame, sections: list[str] = SECTIONS) -> None:
     checked = expected.join(present, ["source_file", "section"], "left").withColumn(
         "ok", F.col("names").isNotNull() & header_ok(F.col("names"), F.col("section"))
     )
-    bad = checked.filter(~F.col("ok")).select("source_file", "section").limit(20).collect()
+    bad = checked.filter(~F.col("ok")).select("source_file", "section").limit(LISTED + 1).collect()
     if bad:
-        listing = ", ".join(f"{r.source_file}:{r.section}" for r in bad)
+        listing = ", ".join(f"{r.source_file}:{r.section}" for r in bad[:LISTED])
+        listing += " and more" if len(bad) > LISTED else ""
         raise ReportStructureError(f"weather reports lack a section or a required column: {listing}")

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from countflow.operators.joins import broadcast_if_small
+
 
 def _hours(n):
     return F.make_dt_interval(hours=n)
@@ -176,3 +178,55 @@ def holiday_effect(daily: DataFrame) -> DataFrame:
         F.count_if(work).alias("workday_days"),
         F.avg(F.when(work, y)).alias("workday_mean"),
     ).withColumn("ratio", F.try_divide(F.col("holiday_mean"), F.col("workday_mean")))
+
+
+def weekly_site_ranking(daily: DataFrame) -> DataFrame:
+    """Rank sites by their outgoing total of each week, Monday to Sunday.
+
+    Ties share a rank. The change compares with the week before, and is NULL for
+    a site without days in it; a site without a name is ranked like any other.
+    """
+    weeks = (
+        daily.filter(F.col("date").isNotNull())
+        .groupBy("site_name", F.date_trunc("week", "date").cast("date").alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("days"), F.sum("count_outgoing").cast("bigint").alias("total_outgoing"))
+        .withColumn("rank", F.rank().over(Window.partitionBy("week_start").orderBy(F.col("total_outgoing").desc())))
+    )
+    site = Window.partitionBy("site_name").orderBy("week_start")
+    follows = F.lag("week_start").over(site) == F.date_sub("week_start", 7)
+    change = F.col("prev_rank") - F.col("rank")
+    return (
+        weeks.withColumn("prev_rank", F.when(follows, F.lag("rank").over(site)))
+        .withColumn("rank_change", change)
+        .withColumn("rank_changed", F.coalesce(change != 0, F.lit(False)))
+    )
+
+
+def rain_lag_effect(hourly: DataFrame, rain_hours: DataFrame) -> DataFrame:
+    """Mean counts by the rain of the one and three hours before, in whole millimetres.
+
+    The hour of the count itself is left out. An amount is NULL, and a group of
+    its own, if any of its hours has no rain data.
+    """
+    felt = (
+        rain_hours.filter(F.col("rainfall").isNotNull())
+        .withColumn("ahead", F.explode(F.array(F.lit(1), F.lit(2), F.lit(3))))
+        .groupBy((F.col("record_time") + _hours(F.col("ahead"))).alias("felt_time"))
+        .agg(
+            F.max(F.when(F.col("ahead") == 1, F.col("rainfall"))).alias("one"),
+            F.when(F.count(F.lit(1)) == 3, F.sum("rainfall")).alias("three"),
+        )
+    )
+    millimetres = lambda name: F.ceil(F.round(F.col(name), 3)).cast("int").alias("rain_mm")
+    timed = hourly.filter(F.col("record_time").isNotNull()).select("site_name", "record_time", "count_incoming", "count_outgoing")
+    lags = F.array(
+        F.struct(F.lit(1).alias("lag_hours"), millimetres("one")), F.struct(F.lit(3).alias("lag_hours"), millimetres("three"))
+    )
+    return (
+        timed.join(broadcast_if_small(felt), timed["record_time"] == felt["felt_time"], "left")
+        .select("site_name", "count_incoming", "count_outgoing", F.inline(lags))
+        .groupBy("site_name", "lag_hours", "rain_mm")
+        .agg(
+            F.count(F.lit(1)).alias("rows"), F.avg("count_incoming").alias("mean_incoming"), F.avg("count_outgoing").alias("mean_outgoing")
+        )
+    )

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from countflow.operators import trends
-from countflow.plans.datasets import DAILY_COUNTS_SQL, daily_frame
+from countflow.plans.datasets import DAILY_COUNTS_SQL, HOURLY_COUNTS_SQL, daily_frame, hourly_frame
 from countflow.plans.preprocess import COUNTER_DATA_SQL, WEATHER_RAIN_SQL, counter_data_frame, weather_frame
 
 # The route change studied by the difference-in-differences job.
@@ -47,6 +47,14 @@ def holiday_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.holiday_effect(daily_frame(spark, source_dir))
 
 
+def weekly_site_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.weekly_site_ranking(daily_frame(spark, source_dir))
+
+
+def rain_lag_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.rain_lag_effect(hourly_frame(spark, source_dir), rain_lookaround(spark, source_dir))
+
+
 # Expected-result SQL (DuckDB dialect) over the raw tables registered as views.
 
 _DAILY = f"WITH daily AS ({DAILY_COUNTS_SQL})"
@@ -140,3 +148,35 @@ SELECT site_name,
             ELSE avg(count_outgoing) FILTER (WHERE is_holiday = 1) / avg(count_outgoing) FILTER (WHERE is_holiday = 0) END AS ratio
 FROM daily WHERE date IS NOT NULL AND weekday < 5 GROUP BY site_name
 """
+
+WEEKLY_RANKING_SQL = f"""
+{_DAILY}, weeks AS (
+  SELECT site_name, CAST(date_trunc('week', date) AS DATE) AS week_start, count(*) AS days,
+         CAST(sum(count_outgoing) AS BIGINT) AS total_outgoing
+  FROM daily WHERE date IS NOT NULL GROUP BY ALL
+), ranked AS (
+  SELECT *, (SELECT count(*) + 1 FROM weeks o WHERE o.week_start = w.week_start AND o.total_outgoing > w.total_outgoing) AS rank
+  FROM weeks w
+)
+SELECT r.*, p.rank AS prev_rank, p.rank - r.rank AS rank_change, coalesce(p.rank <> r.rank, false) AS rank_changed
+FROM ranked r LEFT JOIN ranked p ON p.site_name IS NOT DISTINCT FROM r.site_name AND p.week_start = r.week_start - 7
+"""
+
+RAIN_LAG_SQL = f"""
+WITH hourly AS ({HOURLY_COUNTS_SQL}), raw_rain AS ({WEATHER_RAIN_SQL}), rain AS (
+  SELECT record_time, max(amount) AS mm FROM raw_rain GROUP BY record_time
+), lagged AS (
+  SELECT h.*, a.mm AS one, a.mm + b.mm + c.mm AS three
+  FROM hourly h
+  LEFT JOIN rain a ON a.record_time = h.record_time - INTERVAL 1 HOUR
+  LEFT JOIN rain b ON b.record_time = h.record_time - INTERVAL 2 HOUR
+  LEFT JOIN rain c ON c.record_time = h.record_time - INTERVAL 3 HOUR
+  WHERE h.record_time IS NOT NULL
+), amounts AS (
+  SELECT site_name, 1 AS lag_hours, one AS mm, count_incoming, count_outgoing FROM lagged
+  UNION ALL SELECT site_name, 3, three, count_incoming, count_outgoing FROM lagged
+)
+SELECT site_name, lag_hours, CAST(ceil(round(mm, 3)) AS INTEGER) AS rain_mm, count(*) AS rows,
+       avg(count_incoming) AS mean_incoming, avg(count_outgoing) AS mean_outgoing
+FROM amounts GROUP BY ALL
+"""

@@ -25,7 +25,7 @@ FORECAST_MONTHS = 3
 DRAWS = 200
 LOO_DRAWS = 400
 RATES_HOUR = 8
-CHECK_DRAWS = 50
+CHECK_DRAWS = DRAWS
 
 
 # Inputs -----------------------------------------------------------------------------

@@ -32,9 +32,11 @@ def counter_data_frame(spark: SparkSession, source_dir: str) -> DataFrame:
 def weather_frame(spark: SparkSession, source_dir: str, section: str) -> DataFrame:
     """One typed weather series ('wind', 'rain' or 'temp') of every report.
 
-    The job fails if a report lacks a section or a column the series needs.
+    The job fails if a report lacks any of its sections or a column they need.
     """
-    return weather_series(report_rows(tables.weather_report_lines(spark, source_dir)), section)
+    lines = tables.weather_report_lines(spark, source_dir)
+    validate_sections(lines)
+    return weather_series(report_rows(lines), section)
 
 
 def weather_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -44,7 +46,9 @@ def weather_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
     counts), so the three series and any join built on them read stored rows.
     """
     ensure_checkpoint_dir(spark)
-    rows = report_rows(tables.weather_report_lines(spark, source_dir)).checkpoint()
+    lines = tables.weather_report_lines(spark, source_dir)
+    validate_sections(lines)
+    rows = report_rows(lines).checkpoint()
     return {section: weather_series(rows, section) for section in ("wind", "rain", "temp")}
 
 
@@ -84,7 +88,7 @@ def preprocess_data(spark: SparkSession, source_dir: str) -> DataFrame:
     Every table is replaced from the raw input, so a rerun after a stop
     rebuilds all five.
     """
-    validate_sections(tables.weather_report_lines(spark, source_dir), ["wind", "rain", "temp"])
+    validate_sections(tables.weather_report_lines(spark, source_dir))
     written = {
         COUNTER_DATA: clean_counter_exports(spark, source_dir),
         WEATHER_WIND: clean_weather_wind(spark, source_dir),

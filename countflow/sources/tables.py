@@ -9,6 +9,8 @@ Catalyst prunes every column a job does not use at the Parquet scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,19 +59,26 @@ def table_location(spark: SparkSession, name: str, database: str | None = None)
 def publish(
     df: DataFrame, name: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None
 ) -> DataFrame:
-    """Replace the catalog table ``name`` with ``df`` and return the stored table.
+    """Replace the catalog table ``name`` with ``df`` and return the stored rows.
+
+    Every version gets a folder of its own below the table's location, and the
+    catalog table is pointed at the newest. A returned DataFrame reads its own
+    version, so it stays valid when the table is replaced. Older versions are
+    left in place for such readers.
 
-    The write goes through the session catalog (``saveAsTable``) so the table
-    lands in the configured warehouse. ``sort_by`` orders rows within each
-    written file, which keeps Parquet min/max statistics tight for later
-    filters. Reading the stored table back cuts the lineage: later steps scan
-    the written files instead of recomputing.
+    ``sort_by`` deals the rows out by ranges and orders them within each file,
+    which keeps Parquet min/max statistics tight for later filters and each
+    partition in few files.
     """
+    spark = df.sparkSession
+    order = [*(partition_by or []), *(sort_by or [])]
     if sort_by:
-        df = df.sortWithinPartitions(*sort_by)
-    writer = df.write.mode("overwrite").format("parquet").option("path", table_location(df.sparkSession, name))
+        # The writer needs the partition columns first, else it sorts again.
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    path = f"{table_location(spark, name)}/version-{uuid.uuid4().hex}"
+    writer = df.write.mode("overwrite").format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
     # Partition columns move to the end of a stored table; restore the order.
-    return df.sparkSession.table(name).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -4,14 +4,15 @@
   ``counter_data``: the result equals the batch reconciliation over all files.
 * ``upsert_latest_exports`` keeps one row per site and hour, taken from the
   latest export holding it, so correction files replace earlier counts.
-* ``daily_totals_windowed`` emits daily totals per site with event-time
-  windows and a lateness bound.
+* ``daily_totals_windowed`` keeps daily totals per site, with late readings
+  apart from those on time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from countflow.functions.time import parse_counter_time
 from countflow.operators.reconcile import incoming_reading, outgoing_reading, reconcile_directions
@@ -91,52 +92,50 @@ def upsert_latest_exports(
     return spark.read.parquet(table_dir).select(*LATEST_COLUMNS)
 
 
-def _as_utc_instant(wall_clock):
-    seconds = (
-        F.unix_date(F.to_date(wall_clock)).cast("bigint") * 86400
-        + F.hour(wall_clock) * 3600 + F.minute(wall_clock) * 60 + F.second(wall_clock)
-    )
-    return F.timestamp_seconds(seconds)
+DAILY_PARTS = T.StructType([
+    T.StructField("site_name", T.StringType()), T.StructField("date", T.DateType()), T.StructField("late", T.BooleanType()),
+    T.StructField("count_incoming", T.LongType()), T.StructField("count_outgoing", T.LongType()), T.StructField("hours", T.LongType()),
+])
 
 
-def _utc_date(instant):
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+BATCH_DATES = T.StructType([T.StructField("date", T.DateType()), T.StructField("batch_id", T.LongType())])
 
 
 def daily_totals_windowed(
-    spark: SparkSession, landing_dir: str, checkpoint_dir: str, query_name: str,
-    lateness: str = "7 days", max_files_per_trigger: int = 1,
+    spark: SparkSession, landing_dir: str, totals_dir: str, checkpoint_dir: str,
+    lateness_days: int = 7, max_files_per_trigger: int = 1,
 ) -> DataFrame:
-    """Daily totals per site from streamed raw readings with event-time windows.
-
-    Readings are first reconciled per export file, site and hour in one-hour
-    windows, then summed per site name in one-day windows over the hour's
-    event time. Both stateful steps share a watermark ``lateness`` behind the
-    newest reading: a day is emitted once the watermark passes its end, and
-    readings older than the watermark are dropped. Results go to an in-memory
-    table named ``query_name``.
+    """Daily totals per site from exports as they land, on time and late apart.
+
+    A day is open until readings more than ``lateness_days`` newer have arrived in
+    an earlier batch. What an export adds to a day that is still open counts as
+    on time; the rest is kept too, marked ``late``. Both together are the totals
+    of all readings. An export arrives in one piece, so its hours are reconciled
+    within the batch. Each batch writes its own part of the totals; a replay
+    after a failure overwrites that part.
+
+    Returns ``site_name``, ``date``, ``late``, ``count_incoming``, ``count_outgoing`` and ``hours``.
     """
     stream = file_stream(spark, landing_dir, schemas.COUNTER_READINGS, max_files_per_trigger)
-    # Watermarks need an instant (TIMESTAMP). The zone-less wall-clock time is
-    # read as if it were UTC, whatever the session zone, so one-day windows
-    # start at local midnight.
-    timed = stream.withColumn("event_time", _as_utc_instant(parse_counter_time(F.col("record_time")))).filter(
-        F.col("event_time").isNotNull()
-    ).withWatermark("event_time", lateness)
     inc, out = F.col("count_incoming"), F.col("count_outgoing")
-    hourly = timed.groupBy("source_file", "site_id", "site_name", F.window("event_time", "1 hour")).agg(
-        F.max(incoming_reading(inc, out)).alias("count_incoming"),
-        F.max(outgoing_reading(inc, out)).alias("count_outgoing"),
-    )
-    daily = hourly.groupBy("site_name", F.window(F.window_time("window"), "1 day").alias("day")).agg(
-        F.coalesce(F.sum("count_incoming"), F.lit(0).cast("bigint")).alias("count_incoming"),
-        F.coalesce(F.sum("count_outgoing"), F.lit(0).cast("bigint")).alias("count_outgoing"),
-        F.count(F.lit(1)).alias("hours"),
-    )
-    writer = (
-        daily.select("site_name", _utc_date(F.col("day.start")).alias("date"), "count_incoming", "count_outgoing", "hours")
-        .writeStream.outputMode("append").format("memory").queryName(query_name)
-        .option("checkpointLocation", checkpoint_dir)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        earlier = spark.read.schema(BATCH_DATES).parquet(totals_dir) if batch_id else None
+        newest = earlier.filter(F.col("batch_id") < batch_id).agg(F.max("date")).first()[0] if earlier is not None else None
+        hourly = (
+            batch.withColumn("record_time", parse_counter_time(F.col("record_time"))).filter("record_time IS NOT NULL")
+            .groupBy("source_file", "site_id", "site_name", "record_time")
+            .agg(F.max(incoming_reading(inc, out)).alias("count_incoming"), F.max(outgoing_reading(inc, out)).alias("count_outgoing"))
+        )
+        date = F.to_date("record_time")
+        late = F.lit(False) if newest is None else date < F.date_sub(F.lit(newest), lateness_days)
+        total = lambda name: F.coalesce(F.sum(name), F.lit(0).cast("bigint")).alias(name)
+        daily = hourly.groupBy("site_name", date.alias("date"), late.alias("late")).agg(
+            total("count_incoming"), total("count_outgoing"), F.count(F.lit(1)).alias("hours")
+        )
+        write_batch(daily, totals_dir, batch_id)
+
+    run_available(stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir))
+    return read_batches(spark, totals_dir, DAILY_PARTS).groupBy("site_name", "date", "late").agg(
+        *[F.sum(name).alias(name) for name in ("count_incoming", "count_outgoing", "hours")]
     )
-    run_available(writer)
-    return spark.table(query_name)

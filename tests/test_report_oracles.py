@@ -35,6 +35,8 @@ CASES = [
     ("weather_band_volume", A.weather_band_volume, A.WEATHER_BAND_SQL),
     ("rain_lookaround", A.rain_lookaround, A.RAIN_LOOKAROUND_SQL),
     ("holiday_effect", A.holiday_effect, A.HOLIDAY_EFFECT_SQL),
+    ("weekly_site_ranking", A.weekly_site_ranking, A.WEEKLY_RANKING_SQL),
+    ("rain_lag_effect", A.rain_lag_effect, A.RAIN_LAG_SQL),
     ("daily_model_frame", FE.daily_model_frame, FE.DAILY_MODEL_FRAME_SQL),
     ("hourly_model_frame", FE.hourly_model_frame, FE.HOURLY_MODEL_FRAME_SQL),
     ("multi_site_model_frame", FE.multi_site_model_frame, FE.MULTI_SITE_MODEL_FRAME_SQL),

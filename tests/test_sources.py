@@ -5,8 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from countflow.operators.reconcile import reconcile_directions
-from countflow.operators.reports import report_rows, weather_series
+from countflow.operators.reports import ReportStructureError, report_rows, structure_report, weather_series
+from countflow.plans.preprocess import clean_counter_exports, weather_frame
+from countflow.sources import tables
 from countflow.sources.files import read_counter_exports, read_report_lines
 
 # A made-up export file for the test, with the dirt the reconciliation handles.
@@ -69,3 +74,43 @@ def test_report_text_parses_to_series(spark):
     assert wind == [(8, 2.0, None), (9, 5.0, 12.0)]
     assert rain == [(8, 0.5), (9, 1.0), (10, 4.0)]
     assert temp == [(8, 12.0, 75)]
+
+
+def test_a_published_result_outlives_the_next_version(spark):
+    first = tables.publish(spark.range(5), "versions")
+    tables.publish(spark.range(7), "versions")
+    assert first.count() == 5
+    assert spark.table("versions").count() == 7
+
+
+def test_published_files_are_sorted_within_each_partition(spark, sf_small):
+    stored = clean_counter_exports(spark, sf_small)
+    assert stored.count() > 0
+    for path in stored.inputFiles():
+        rows = spark.read.parquet(path).coalesce(1).select("site_name", "record_time").collect()
+        keys = [(r.site_name is not None, r.site_name or "", r.record_time is not None, str(r.record_time)) for r in rows]
+        assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("footer", [True, False])
+@pytest.mark.parametrize("section", [1, 2, 3])
+def test_a_report_without_a_section_fails_every_series(spark, sf_small, tmp_path, section, footer):
+    """Reports are deliberately cut for this test."""
+    lines = [r.asDict() for r in tables.weather_report_lines(spark, sf_small).orderBy("source_file", "line_no").collect()]
+    one = [r for r in lines if r["source_file"] == lines[0]["source_file"]]
+    block, kept = 0, []
+    for row in one:
+        block += not row["line"].strip()
+        if block != section and (footer or block < 4):
+            kept.append(row)
+    spark.createDataFrame(kept, "source_file string, line_no long, line string").write.parquet(str(tmp_path / "weather_report_lines.parquet"))
+    for series in ("wind", "rain", "temp"):
+        with pytest.raises(ReportStructureError):
+            weather_frame(spark, str(tmp_path), series).count()
+
+
+def test_a_malformed_stamp_does_not_stop_the_structure_report(spark, sf_small):
+    """One stamp is deliberately broken for this test."""
+    lines = tables.weather_report_lines(spark, sf_small)
+    broken = lines.withColumn("line", F.when(F.col("line_no") == 20, F.regexp_replace("line", "[0-9]{8}:", "2022xx01:")).otherwise(F.col("line")))
+    assert structure_report(broken).count() == structure_report(lines).count()
