@@ -141,6 +141,8 @@ def rules() -> list[Rule]:
     for label, keyword, name in NAMES:
         for form, priority, confidence in FORMS:
             made.append((label, keyword, form.format(name=f"(?:{name})"), priority, confidence))
+        if "licen" in name:  # such a name says by itself what it is
+            made.append((label, keyword, name, 45, 0.8))
     # A full sentence is sure; the short ones at the end of a family only hint at it.
     made += [(label, keyword, text, 80 if len(text) > 60 else 30, 0.95 if len(text) > 60 else 0.6) for label, keyword, text in SENTENCES]
     compiled = [
