@@ -6,7 +6,9 @@ shingles. DivideSkip keeps this cheap: short lists are merged, and long lists
 are only probed for the documents that the merge turned up.
 
 The search runs inside groups of documents that may be linked at all. Those
-groups come from a pigeonhole argument, so no link is lost.
+groups come from a pigeonhole argument, so no link is lost. Large ones are split
+further by the rarest shingles of each document, one of which linked documents
+must share; passages that much of a corpus quotes do not count there.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from countflow.session import ship_code
 
 #: Documents searched together in one task; larger groups are split into pairs of blocks.
 BLOCK_DOCS = 4000
+#: Bits of a shingle's hash that name the bucket it is counted in, to tell rare shingles from common ones.
+COUNT_BITS = 20
 
 _U = np.uint64
 
@@ -183,13 +187,34 @@ def search_links(offsets: np.ndarray, shingles: np.ndarray, percent: int, block:
     return links
 
 
-def candidate_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs of set fingerprints that share a segment, enough to connect all that do.
+def tied_segments(key: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
+    """Segments and the sets that hold them, with repeats inside the batch resolved.
 
-    Within a batch of rows, sets that share a segment are tied to one of them, and
-    only that one is sent on. A segment found in much of the corpus thus reaches
-    the task that owns it once per batch, not once per document.
+    Sets of a batch that share a segment are tied to one of them, and only that one
+    is sent on. A segment found in much of the corpus thus reaches the task that
+    owns it once per batch, not once per document.
     """
+    order = np.argsort(key, kind="stable")
+    key, node = key[order], node[order]
+    heads = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[: len(key)])
+    head = np.repeat(node[heads], np.diff(np.append(heads, len(key))))
+    tied = np.unique(np.stack([node[node != head], head[node != head]]), axis=1)
+    # A tie travels as a segment that only its two sets share.
+    knot = mix(tied[0] * _U(3) + tied[1])
+    return pa.RecordBatch.from_arrays(
+        [numbers(np.concatenate([key[heads], knot, knot])), numbers(np.concatenate([node[heads], tied[0], tied[1]]))],
+        names=["segment", "node"],
+    )
+
+
+def segment_links(segments: DataFrame) -> DataFrame:
+    """Tie all nodes that share a segment to the first of them: ``a`` and ``b``."""
+    first = F.first("node").over(Window.partitionBy("segment").orderBy("node").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return segments.select("node", first.alias("first")).filter("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b"))
+
+
+def candidate_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs of set fingerprints that share a segment, enough to connect all that do."""
     classes = SizeClasses(percent)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,53 +225,98 @@ def candidate_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 rows, signatures = classes.signatures(hashes, offsets)
                 keys.append(signatures)
                 prints.append(set_prints(hashes, offsets)[rows])
-            key, node = np.concatenate(keys), np.concatenate(prints)
-            order = np.argsort(key, kind="stable")
-            key, node = key[order], node[order]
-            heads = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[: len(key)])
-            head = np.repeat(node[heads], np.diff(np.append(heads, len(key))))
-            tied = np.unique(np.stack([node[node != head], head[node != head]]), axis=1)
-            # A tie travels as a segment that only its two sets share.
-            knot = mix(tied[0] * _U(3) + tied[1])
-            yield pa.RecordBatch.from_arrays(
-                [numbers(np.concatenate([key[heads], knot, knot])), numbers(np.concatenate([node[heads], tied[0], tied[1]]))],
-                names=["segment", "node"],
-            )
+            yield tied_segments(np.concatenate(keys), np.concatenate(prints))
 
-    segments = texts.select("text").mapInArrow(cut, "segment long, node long")
-    first = F.first("node").over(Window.partitionBy("segment").orderBy("node").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return segments.select("node", first.alias("first")).filter("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    return segment_links(texts.select("text").mapInArrow(cut, "segment long, node long"))
 
 
-def similar_sets(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between different shingle sets of at least the given similarity: ``a`` and ``b``.
+def rarest_shingles(hashes: np.ndarray, offsets: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of the shingles of each set of which a linked set must hold one.
 
-    ``sets`` has the ``row`` and ``node`` (set fingerprint) of each text.
+    In any fixed order of all shingles, two linked sets have one in common among
+    the first of each: as many as a set may lack, and one more. The order here is
+    by ``counts``, so that these are shingles which few documents have.
+    """
+    sizes = np.diff(offsets)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((hashes, counts[hashes >> _U(64 - COUNT_BITS)], row))
+    first = np.arange(len(hashes)) - np.repeat(offsets[:-1], sizes) <= np.repeat(sizes - -(-percent * sizes // 100), sizes)
+    return row[first], hashes[order][first]
+
+
+def listed_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle hashes of a batch end to end, and where each row begins."""
+    lists = batch.column(batch.schema.get_field_index("shingles"))
+    offsets = lists.offsets.to_numpy().astype(np.int64)
+    return lists.values.to_numpy()[offsets[0] : offsets[-1]].view(_U), offsets - offsets[0]
+
+
+def rare_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes of one component that share one of their rarest shingles, enough to connect all that do.
+
+    ``sets`` has ``node``, ``component`` and ``shingles``. All shingles are counted, in a
+    table of fixed size. Shingles that share a bucket only make the order less sharp.
     """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            total += np.bincount((listed_sets(batch)[0] >> _U(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
+        bucket = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int32)), pa.array(total[bucket])], names=["bucket", "n"])
+
+    table = sets.select("shingles").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[table["bucket"].to_numpy()] = table["n"].to_numpy()
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, rare = rarest_shingles(*listed_sets(batch), counts, percent)
+            node, component = (batch.column(k).to_numpy().view(_U)[rows] for k in (0, 1))
+            yield tied_segments(mix(rare + mix(component)), node)
+
+    return segment_links(sets.select("node", "component", "shingles").mapInArrow(cut, "segment long, node long"))
+
+
+def grouped_sets(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Groups of sets that may be linked (``node``, ``component``), and the ``shingles`` of each ``node``."""
     groups = stored(connected_components(candidate_links(texts, words, percent)), "shingle-groups")
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("blocks"))
-    members = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    one_text = sets.join(copied_if_small(members), "node").groupBy("node", "component", "blocks", "block").agg(F.min("row").alias("row"))
+    one_text = sets.join(copied_if_small(groups), "node").groupBy("node", "component").agg(F.min("row").alias("row"))
     chosen = stored(one_text, "shingle-members")
 
     def read_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column(4)):
+            for part in text_slices(batch.column(2)):
                 hashes, offsets = shingle_sets(part, words)
-                rest = [batch.column(k).slice(part.first_row, part.rows) for k in range(4)]
+                rest = [batch.column(k).slice(part.first_row, part.rows) for k in (0, 1)]
                 yield pa.RecordBatch.from_arrays(
-                    [*rest, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), numbers(hashes))],
-                    names=["node", "component", "blocks", "block", "shingles"],
+                    [*rest, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), numbers(hashes))], names=["node", "component", "shingles"]
                 )
 
-    whole = texts.join(copied_if_small(chosen), "row").select("node", "component", "blocks", "block", "text").mapInArrow(
-        read_sets, "node long, component long, blocks int, block int, shingles array<long>"
-    )
+    whole = texts.join(copied_if_small(chosen), "row").select("node", "component", "text")
+    whole = stored(whole.mapInArrow(read_sets, "node long, component long, shingles array<long>"), "shingle-lists")
+    large = groups.groupBy("component").count().filter(F.col("count") > BLOCK_DOCS).select("component")
+    if large.isEmpty():
+        return groups, whole.select("node", "shingles")
+    large = copied_if_small(large)
+    split = connected_components(rare_links(whole.join(large, "component", "left_semi"), percent))
+    return groups.join(large, "component", "left_anti").select("node", "component").unionByName(split), whole.select("node", "shingles")
+
+
+def similar_sets(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between different shingle sets of at least the given similarity: ``a`` and ``b``.
+
+    ``sets`` has the ``row`` and ``node`` (set fingerprint) of each text.
+    """
+    groups, whole = grouped_sets(texts, sets, words, percent)
+    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("blocks"))
+    members = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     # Every pair of blocks meets once; a group of one block is a task's piece by itself.
     others = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.least("block", o) * F.col("blocks") + F.greatest("block", o)
     )
-    dealt = whole.withColumn("pair", F.explode(others)).select("component", "pair", "node", "blocks", "block", "shingles")
+    dealt = whole.join(copied_if_small(stored(members, "shingle-blocks")), "node").withColumn("pair", F.explode(others))
+    dealt = dealt.select("component", "pair", "node", "block", "shingles")
     dealt = dealt.repartition("component", "pair").sortWithinPartitions("component", "pair")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

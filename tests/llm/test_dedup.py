@@ -70,6 +70,27 @@ def test_edited_copies_are_linked_like_brute_force(spark, tmp_path, words, perce
     assert found == {i: min(g) for i, g in enumerate(similar_groups([shingles(t, words) for t in texts], percent))}
 
 
+def test_large_groups_are_split_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_DOCS", 10)
+    pick = random.Random(5)
+    passage = [str(pick.randint(0, 10**6)) for _ in range(200)]
+    texts = []
+    for _ in range(25):
+        own = [str(pick.randint(0, 10**6)) for _ in range(100)]
+        texts += [" ".join(passage + own), " ".join(passage + own[:90] + ["changed"] + own[90:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "row long, text string").withColumn("id", F.col("row"))
+    found = {r.id: r.group_id for r in shingle_join.shingle_groups(docs, 5, 80).collect()}
+    assert found == {i: i - i % 2 for i in range(50)}
+
+
+def test_rarest_shingles_leave_common_ones_out():
+    hashes, offsets = np.arange(1, 21, dtype=np.uint64) << np.uint64(44), np.array([0, 10, 20])
+    counts = np.zeros(1 << shingle_join.COUNT_BITS, np.int64)
+    counts[1:21] = [9] * 7 + [1] * 3 + [1] * 3 + [9] * 7
+    rows, rare = shingle_join.rarest_shingles(hashes, offsets, counts, 80)
+    assert rows.tolist() == [0, 0, 0, 1, 1, 1] and (rare >> np.uint64(44)).tolist() == [8, 9, 10, 11, 12, 13]
+
+
 def test_search_links_across_blocks():
     sets = [np.arange(k, k + 50, dtype=np.int64) for k in range(0, 12)]
     offsets, block = np.arange(13) * 50, np.arange(12) % 2
