@@ -244,63 +244,56 @@ def rarest_shingles(hashes: np.ndarray, offsets: np.ndarray, counts: np.ndarray,
     return row[first], hashes[order][first]
 
 
-def listed_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The shingle hashes of a batch end to end, and where each row begins."""
-    lists = batch.column(batch.schema.get_field_index("shingles"))
-    offsets = lists.offsets.to_numpy().astype(np.int64)
-    return lists.values.to_numpy()[offsets[0] : offsets[-1]].view(_U), offsets - offsets[0]
-
-
-def rare_links(sets: DataFrame, percent: int) -> DataFrame:
+def column_sets(texts: pa.Array | pa.ChunkedArray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle sets of a whole column, as ``shingle_sets`` returns them."""
+    hashes, sizes = [np.zeros(0, _U)], [np.zeros(1, np.int64)]
+    for chunk in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
+        for part in text_slices(chunk):
+            found, offsets = shingle_sets(part, words)
+            hashes.append(found)
+            sizes.append(np.diff(offsets))
+    return np.concatenate(hashes), np.cumsum(np.concatenate(sizes))
+
+
+def rare_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs of nodes of one component that share one of their rarest shingles, enough to connect all that do.
 
-    ``sets`` has ``node``, ``component`` and ``shingles``. All shingles are counted, in a
+    ``texts`` has ``node``, ``component`` and ``text``. All shingles are counted, in a
     table of fixed size. Shingles that share a bucket only make the order less sharp.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
-            total += np.bincount((listed_sets(batch)[0] >> _U(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
+            total += np.bincount((column_sets(batch.column(0), words)[0] >> _U(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
         bucket = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int32)), pa.array(total[bucket])], names=["bucket", "n"])
 
-    table = sets.select("shingles").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    table = texts.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << COUNT_BITS, np.int64)
     counts[table["bucket"].to_numpy()] = table["n"].to_numpy()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, rare = rarest_shingles(*listed_sets(batch), counts, percent)
+            rows, rare = rarest_shingles(*column_sets(batch.column(2), words), counts, percent)
             node, component = (batch.column(k).to_numpy().view(_U)[rows] for k in (0, 1))
             yield tied_segments(mix(rare + mix(component)), node)
 
-    return segment_links(sets.select("node", "component", "shingles").mapInArrow(cut, "segment long, node long"))
+    return segment_links(texts.select("node", "component", "text").mapInArrow(cut, "segment long, node long"))
 
 
-def grouped_sets(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Groups of sets that may be linked (``node``, ``component``), and the ``shingles`` of each ``node``."""
+def grouped_texts(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Groups of sets that may be linked (``node``, ``component``), and one ``text`` of each ``node``."""
     groups = stored(connected_components(candidate_links(texts, words, percent)), "shingle-groups")
     one_text = sets.join(copied_if_small(groups), "node").groupBy("node", "component").agg(F.min("row").alias("row"))
     chosen = stored(one_text, "shingle-members")
-
-    def read_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch.column(2)):
-                hashes, offsets = shingle_sets(part, words)
-                rest = [batch.column(k).slice(part.first_row, part.rows) for k in (0, 1)]
-                yield pa.RecordBatch.from_arrays(
-                    [*rest, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), numbers(hashes))], names=["node", "component", "shingles"]
-                )
-
-    whole = texts.join(copied_if_small(chosen), "row").select("node", "component", "text")
-    whole = stored(whole.mapInArrow(read_sets, "node long, component long, shingles array<long>"), "shingle-lists")
+    whole = stored(texts.join(copied_if_small(chosen), "row").select("node", "component", "text"), "shingle-candidates")
     large = groups.groupBy("component").count().filter(F.col("count") > BLOCK_DOCS).select("component")
     if large.isEmpty():
-        return groups, whole.select("node", "shingles")
+        return groups, whole.select("node", "text")
     large = copied_if_small(large)
-    split = connected_components(rare_links(whole.join(large, "component", "left_semi"), percent))
-    return groups.join(large, "component", "left_anti").select("node", "component").unionByName(split), whole.select("node", "shingles")
+    split = connected_components(rare_links(whole.join(large, "component", "left_semi"), words, percent))
+    return groups.join(large, "component", "left_anti").select("node", "component").unionByName(split), whole.select("node", "text")
 
 
 def similar_sets(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
@@ -308,7 +301,7 @@ def similar_sets(texts: DataFrame, sets: DataFrame, words: int, percent: int) ->
 
     ``sets`` has the ``row`` and ``node`` (set fingerprint) of each text.
     """
-    groups, whole = grouped_sets(texts, sets, words, percent)
+    groups, whole = grouped_texts(texts, sets, words, percent)
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("blocks"))
     members = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     # Every pair of blocks meets once; a group of one block is a task's piece by itself.
@@ -316,18 +309,14 @@ def similar_sets(texts: DataFrame, sets: DataFrame, words: int, percent: int) ->
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.least("block", o) * F.col("blocks") + F.greatest("block", o)
     )
     dealt = whole.join(copied_if_small(stored(members, "shingle-blocks")), "node").withColumn("pair", F.explode(others))
-    dealt = dealt.select("component", "pair", "node", "block", "shingles")
+    dealt = dealt.select("component", "pair", "node", "block", "text")
     dealt = dealt.repartition("component", "pair").sortWithinPartitions("component", "pair")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(rows: pa.Table) -> pa.RecordBatch:
-            rows = rows.combine_chunks()
             nodes, block = rows["node"].to_numpy(), rows["block"].to_numpy()
-            lists = rows["shingles"].combine_chunks()
-            offsets = lists.offsets.to_numpy().astype(np.int64)
-            found = search_links(
-                offsets - offsets[0], lists.values.to_numpy()[offsets[0] : offsets[-1]], percent, block if block.min() != block.max() else None
-            )
+            hashes, offsets = column_sets(rows["text"], words)
+            found = search_links(offsets, hashes, percent, block if block.min() != block.max() else None)
             pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
             return pa.RecordBatch.from_arrays([pa.array(nodes[pairs[:, 0]]), pa.array(nodes[pairs[:, 1]])], names=["a", "b"])
 
