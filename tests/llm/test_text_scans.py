@@ -66,6 +66,22 @@ def test_quality_keeps_good_text(spark):
     assert quality.resample(texts, labels.limit(0)).filter("selected").count() == 92
 
 
+def test_well_written_toxic_text_is_dropped(spark):
+    """The insults and the texts around them are made up for the test."""
+    texts = [prose(k, 40 + k % 50) for k in range(200)]
+    texts = [f"{t[:90]} you {('Idiot', 'scum,')[k % 2]} {t[90:]}" if k % 5 == 0 else t for k, t in enumerate(texts)]
+    texts += [" ".join(w.upper() + "!!" for w in prose(k, 40).split()) for k in range(200, 240)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k < 200), int(k < 200 and k % 5 == 0)) for k in range(240) if k % 3], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in quality.keep_good(docs, quality.good_labels(labels)).collect()}
+    assert kept == {k for k in range(200) if k % 5}
+
+
+def test_cut_never_parts_equal_weights():
+    weights, good = np.array([0.0, 0.0, 0.0, 1.0]), np.array([False, True, False, True])
+    assert quality.best_cut(weights, good) == 0.5
+
+
 def test_kth_largest_narrows_down(spark, monkeypatch):
     monkeypatch.setattr(quality, "SORTED_ROWS", 20)
     keys = spark.range(5000).select(F.col("id").alias("row"), ((F.col("id") * 7919) % 997).cast("double").alias("key"))
