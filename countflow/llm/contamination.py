@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from countflow.llm.tables import copied_if_small, numbered, read_table, stored
 
-#: Words in a template window: as many as the shortest item allows, within these bounds.
-LEAST_WINDOW, MOST_WINDOW = 5, 8
+#: Words in a window.
+WINDOW = 5
 #: Placeholders that a window may hold at most, so that lists of numbers or names match nothing.
 MOST_MARKS = 3
 #: Share of an item's words that a document must follow.
@@ -52,6 +52,11 @@ def as_template(words: Column) -> Column:
     return F.regexp_replace(words, f"([{MARKS}])[^ ]*", "$1")
 
 
+def windows_of(words: Column, width: int) -> Column:
+    """The window of ``width`` words from every word on, as far as the text goes."""
+    return F.regexp_extract_all(words, F.lit(rf"(?<![^ ])(?=((?:[^ ]+ ){{{width - 1}}}[^ ]+))"), F.lit(1))
+
+
 def find_leaks(texts: DataFrame, items: DataFrame) -> DataFrame:
     """Find the documents that contain benchmark items.
 
@@ -59,33 +64,25 @@ def find_leaks(texts: DataFrame, items: DataFrame) -> DataFrame:
     ``row``, ``item_id``, ``followed`` (share of the item's words found in place) and
     ``changed`` (numbers, names or units that differ), one row per pair.
 
-    Every window of an item is indexed, but a document is cut into windows end
-    to end. An item of twice the window's length covers a whole window wherever
-    it stands, even without its first word, which reads as a name only in the
-    middle of a sentence. The shortest item sets the length. Items of fewer than
-    ``2 * LEAST_WINDOW`` words are phrases, not questions. They are left out, as are
+    Every window of an item is looked up from every word of a document, so five
+    words in a row lead to an item wherever they stand. Items of fewer than
+    ``2 * WINDOW`` words are phrases, not questions. They are left out, as are
     null texts. Repeated rows are reported one by one.
     """
     indexed = stored(
         items.filter("item IS NOT NULL").select("item_id", marked_words(F.col("item")).alias("words"))
-        .withColumn("n", F.size(F.split("words", " "))).filter(F.col("n") >= 2 * LEAST_WINDOW).distinct(),
+        .withColumn("n", F.size(F.split("words", " "))).filter(F.col("n") >= 2 * WINDOW).distinct(),
         "leak-items",
     )
-    shortest = indexed.agg(F.min("n")).first()[0] or 0
-    width = max(LEAST_WINDOW, min(MOST_WINDOW, shortest // 2))
-
-    template = F.split(as_template(F.col("words")), " ")
-    slides = F.transform(F.sequence(F.lit(0), F.col("n") - width), lambda at: F.array_join(F.slice(template, at + 1, width), " "))
     windows = stored(
-        indexed.select("item_id", F.posexplode(slides).alias("item_at", "window"))
+        indexed.select("item_id", F.posexplode(windows_of(as_template(F.col("words")), WINDOW)).alias("item_at", "window"))
         .filter(F.regexp_count("window", F.lit(f"[{MARKS}]")) <= MOST_MARKS),
         "leak-windows",
     )
-    cuts = F.regexp_extract_all(as_template(marked_words(F.col("text"))), F.lit(rf"(?:[^ ]+ ){{{width - 1}}}[^ ]+"), F.lit(0))
-    looked_up = texts.select("row", F.posexplode(cuts).alias("cut", "window"))
+    looked_up = texts.select("row", F.posexplode(windows_of(as_template(marked_words(F.col("text"))), WINDOW)).alias("at", "window"))
     places = stored(
         looked_up.join(copied_if_small(windows), "window")
-        .select("row", "item_id", (F.col("cut") * width - F.col("item_at")).alias("start")).distinct(),
+        .select("row", "item_id", (F.col("at") - F.col("item_at")).alias("start")).distinct(),
         "leak-places",
     )
 

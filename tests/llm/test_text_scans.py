@@ -56,6 +56,14 @@ def test_reparameterised_questions_are_found(spark):
     assert found == {0: (1, 0), 1: (1, 3)}
 
 
+def test_short_items_with_a_changed_word_are_found(spark):
+    item = "which of these rivers flows north through the old desert towns"
+    texts = [f"{prose(k, 20 + k)} {item.replace('north', 'south')} {prose(k + 50, 9)}" for k in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    items = spark.createDataFrame([(1, item), (2, prose(99, 60))], "item_id long, item string")
+    assert {r.row for r in contamination.find_leaks(docs, items).collect()} == set(range(12))
+
+
 def test_quality_keeps_good_text(spark):
     good = [prose(k, 40).capitalize() + "." for k in range(60)]
     junk = [" ".join(w.upper() + "!!" for w in prose(k, 40).split()) for k in range(100, 130)]
