@@ -2,8 +2,9 @@
 
 Texts are reduced to templates: every number, name and unit becomes a
 placeholder of its type. Windows of template words find the places where a
-document follows a benchmark item. Each place is then compared in full, and the
-values in the placeholders must have been exchanged consistently.
+document follows a benchmark item. Each place is then compared in full, across
+words put in or left out, and the values in the placeholders must have been
+exchanged consistently.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ WINDOW = 5
 MOST_MARKS = 3
 #: Share of an item's words that a document must follow.
 FOLLOWED = 0.7
+#: Share of an item's length by which words put in or left out may shift the rest of it.
+SHIFTED = 0.5
+#: Shifts tried on either side of a place in any case, for pieces of an item that are shorter than a window.
+BESIDE = 2
 
 #: Marks that replace, or precede, a number, a name and a unit. They are private-use characters, which texts lose first.
 NUMBER, NAME, UNIT = "\uE001", "\uE002", "\uE003"
@@ -57,6 +62,19 @@ def windows_of(words: Column, width: int) -> Column:
     return F.regexp_extract_all(words, F.lit(rf"(?<![^ ])(?=((?:[^ ]+ ){{{width - 1}}}[^ ]+))"), F.lit(1))
 
 
+#: The words of an item that a text follows, in order. ``track`` holds the shifts between the two that may be taken, the
+#: first one to begin with. A shift is kept while it fits. Another one, the nearest, needs two words in a row.
+FOLLOW = """
+aggregate(sequence(0, n - 1), CAST(array() AS array<struct<jump:int,shift:int,at:int>>), (found, i) -> concat(found, slice(array_sort(
+    transform(
+        filter(track, o -> i + o > coalesce(try_element_at(found, -1).at + try_element_at(found, -1).shift, -1)
+            AND get(item_shape, i) = get(text_shape, i + o)
+            AND (o = coalesce(try_element_at(found, -1).shift, track[0]) OR get(item_shape, i + 1) = get(text_shape, i + o + 1))),
+        o -> struct(abs(o - coalesce(try_element_at(found, -1).shift, track[0])) AS jump, o AS shift, i AS at))
+), 1, 1)))
+"""
+
+
 def find_leaks(texts: DataFrame, items: DataFrame) -> DataFrame:
     """Find the documents that contain benchmark items.
 
@@ -82,18 +100,26 @@ def find_leaks(texts: DataFrame, items: DataFrame) -> DataFrame:
     looked_up = texts.select("row", F.posexplode(windows_of(as_template(marked_words(F.col("text"))), WINDOW)).alias("at", "window"))
     places = stored(
         looked_up.join(copied_if_small(windows), "window")
-        .select("row", "item_id", (F.col("at") - F.col("item_at")).alias("start")).distinct(),
+        .groupBy("row", "item_id").agg(F.collect_set(F.col("at") - F.col("item_at")).alias("starts")),
         "leak-places",
     )
 
-    # Compare each place word by word. Only documents with a place are split again.
+    # Compare each place word by word, by itself and joined with those nearby. Only documents with a place are split again.
     with_place = texts.join(copied_if_small(places), "row").select(
-        "row", "item_id", "start", F.split(marked_words(F.col("text")), " ").alias("text_words")
+        "row", "item_id", "starts", marked_words(F.col("text")).alias("text_marked")
     )
-    compared = with_place.join(copied_if_small(indexed), "item_id")
-    here = F.slice("text_words", F.greatest(F.col("start"), F.lit(0)) + 1, F.col("n") + F.least(F.col("start"), F.lit(0)))
-    there = F.slice(F.split("words", " "), 1 - F.least(F.col("start"), F.lit(0)), F.col("n"))
-    pairs = F.filter(F.arrays_zip(there.alias("item"), here.alias("text")), lambda p: as_template(p["item"]) == as_template(p["text"]))
+    near = F.transform("starts", lambda s: F.concat(
+        F.array(s), F.filter("starts", lambda o: F.abs(o - s) <= F.col("n") * SHIFTED),
+        F.transform(F.sequence(F.lit(-BESIDE), F.lit(BESIDE)), lambda d: s + d)))
+    near = F.transform(near, F.array_distinct)
+    alone = F.transform("starts", lambda s: F.array(s))
+    compared = with_place.join(copied_if_small(indexed), "item_id").select(
+        "row", "item_id", "n", F.split("words", " ").alias("item_words"), F.split("text_marked", " ").alias("text_words"),
+        F.split(as_template(F.col("words")), " ").alias("item_shape"), F.split(as_template(F.col("text_marked")), " ").alias("text_shape"),
+        F.explode(F.array_distinct(F.concat(alone, near))).alias("track"),
+    ).withColumn("found", F.expr(FOLLOW))
+    pairs = F.transform("found", lambda p: F.struct(
+        F.get("item_words", p["at"]).alias("item"), F.get("text_words", p["at"] + p["shift"]).alias("text")))
     slots = F.array_distinct(F.filter("pairs", lambda p: p["item"].rlike(f"[{MARKS}]")))
     return (
         compared.select("row", "item_id", "n", pairs.alias("pairs")).withColumn("slots", slots)

@@ -64,6 +64,17 @@ def test_short_items_with_a_changed_word_are_found(spark):
     assert {r.row for r in contamination.find_leaks(docs, items).collect()} == set(range(12))
 
 
+def test_items_with_words_put_in_or_left_out_are_found(spark):
+    item = prose(70, 40).split()
+    texts = [" ".join([*prose(k, 25).split(), *item[:k], "extra", *item[k:]]) for k in range(1, 40, 3)]
+    texts += [" ".join([*prose(k, 25).split(), *item[:k], *item[k + 1:]]) for k in range(1, 40, 3)]
+    texts.append(" ".join([*item[:13], "two", "more", *item[13:26], *item[27:]]))
+    docs = spark.createDataFrame([*enumerate(texts), (99, " ".join(item[20:] + item[:20]))], "row long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, item string")
+    found = {r.row: r.followed for r in contamination.find_leaks(docs, items).collect()}
+    assert found.keys() == set(range(len(texts))) and min(found.values()) > 0.9
+
+
 def test_quality_keeps_good_text(spark):
     good = [prose(k, 40).capitalize() + "." for k in range(60)]
     junk = [" ".join(w.upper() + "!!" for w in prose(k, 40).split()) for k in range(100, 130)]
