@@ -9,6 +9,8 @@ exchanged consistently.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from countflow.llm.tables import copied_if_small, numbered, read_table, stored
 
 #: Words in a window.
 WINDOW = 5
-#: Placeholders that a window may hold at most, so that lists of numbers or names match nothing.
+#: Placeholders that a window may hold at most. One with more is told by its values, or any list of numbers would match.
 MOST_MARKS = 3
 #: Share of an item's words that a document must follow.
 FOLLOWED = 0.7
@@ -57,6 +59,11 @@ def as_template(words: Column) -> Column:
     return F.regexp_replace(words, f"([{MARKS}])[^ ]*", "$1")
 
 
+def as_written(words: Column) -> Column:
+    """The words without their marks."""
+    return F.regexp_replace(words, f"[{MARKS}]", "")
+
+
 def windows_of(words: Column, width: int) -> Column:
     """The window of ``width`` words from every word on, as far as the text goes."""
     return F.regexp_extract_all(words, F.lit(rf"(?<![^ ])(?=((?:[^ ]+ ){{{width - 1}}}[^ ]+))"), F.lit(1))
@@ -92,17 +99,22 @@ def find_leaks(texts: DataFrame, items: DataFrame) -> DataFrame:
         .withColumn("n", F.size(F.split("words", " "))).filter(F.col("n") >= 2 * WINDOW).distinct(),
         "leak-items",
     )
+    shapes, written = windows_of(as_template(F.col("words")), WINDOW), windows_of(as_written(F.col("words")), WINDOW)
     windows = stored(
-        indexed.select("item_id", F.posexplode(windows_of(as_template(F.col("words")), WINDOW)).alias("item_at", "window"))
-        .filter(F.regexp_count("window", F.lit(f"[{MARKS}]")) <= MOST_MARKS),
+        indexed.select("item_id", F.posexplode(F.arrays_zip(shapes.alias("shape"), written.alias("written"))).alias("item_at", "both"))
+        .select("item_id", "item_at", "both.*", (F.regexp_count("both.shape", F.lit(f"[{MARKS}]")) > MOST_MARKS).alias("rich")),
         "leak-windows",
     )
-    looked_up = texts.select("row", F.posexplode(windows_of(as_template(marked_words(F.col("text"))), WINDOW)).alias("at", "window"))
-    places = stored(
-        looked_up.join(copied_if_small(windows), "window")
-        .groupBy("row", "item_id").agg(F.collect_set(F.col("at") - F.col("item_at")).alias("starts")),
-        "leak-places",
-    )
+
+    def look_up(form: Callable[[Column], Column], wanted: DataFrame) -> DataFrame:
+        seen = texts.select("row", F.posexplode(windows_of(form(marked_words(F.col("text"))), WINDOW)).alias("at", "window"))
+        return seen.join(copied_if_small(wanted), "window").select("row", "item_id", (F.col("at") - F.col("item_at")).alias("start"))
+
+    starts = look_up(as_template, windows.filter("NOT rich").select("item_id", "item_at", F.col("shape").alias("window")))
+    rich = windows.filter("rich").select("item_id", "item_at", F.col("written").alias("window"))
+    if not rich.isEmpty():
+        starts = starts.unionByName(look_up(as_written, rich))
+    places = stored(starts.groupBy("row", "item_id").agg(F.collect_set("start").alias("starts")), "leak-places")
 
     # Compare each place word by word, by itself and joined with those nearby. Only documents with a place are split again.
     with_place = texts.join(copied_if_small(places), "row").select(

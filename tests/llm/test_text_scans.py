@@ -75,6 +75,16 @@ def test_items_with_words_put_in_or_left_out_are_found(spark):
     assert found.keys() == set(range(len(texts))) and min(found.values()) > 0.9
 
 
+def test_items_full_of_numbers_and_names_are_found(spark):
+    sums = "Compute 12 + 7 - 3 + 45 - 6 + 8 - 19 + 10 - 77 + 31"
+    names = "visit Rome Oslo Bern Kyiv Riga Lima Cairo Quito Accra Dakar Hanoi"
+    texts = [f"{prose(k, 20 + k)} {item}" for k in range(7) for item in (sums, names)]
+    others = [(90, "compute 1 2 3 4 5 6 7 8 9 10 11 12 13"), (91, prose(3, 50))]
+    docs = spark.createDataFrame([*enumerate(texts), *others], "row long, text string")
+    items = spark.createDataFrame([(0, sums), (1, names)], "item_id long, item string")
+    assert {(r.row, r.item_id) for r in contamination.find_leaks(docs, items).collect()} == {(k, k % 2) for k in range(14)}
+
+
 def test_quality_keeps_good_text(spark):
     good = [prose(k, 40).capitalize() + "." for k in range(60)]
     junk = [" ".join(w.upper() + "!!" for w in prose(k, 40).split()) for k in range(100, 130)]
