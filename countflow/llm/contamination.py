@@ -91,14 +91,15 @@ def find_leaks(texts: DataFrame, items: DataFrame) -> DataFrame:
 
     Every window of an item is looked up from every word of a document, so five
     words in a row lead to an item wherever they stand. Items of fewer than
-    ``2 * WINDOW`` words are phrases, not questions. They are left out, as are
-    null texts. Repeated rows are reported one by one.
+    ``2 * WINDOW`` words must occur in full, with their own values. Null texts and
+    items without words match nothing. Repeated rows are reported one by one.
     """
-    indexed = stored(
-        items.filter("item IS NOT NULL").select("item_id", marked_words(F.col("item")).alias("words"))
-        .withColumn("n", F.size(F.split("words", " "))).filter(F.col("n") >= 2 * WINDOW).distinct(),
+    known = stored(
+        items.filter("item IS NOT NULL").select("item_id", marked_words(F.col("item")).alias("words")).filter("words != ''")
+        .withColumn("n", F.size(F.split("words", " "))).distinct(),
         "leak-items",
     )
+    indexed, short = known.filter(F.col("n") >= 2 * WINDOW), known.filter(F.col("n") < 2 * WINDOW)
     shapes, written = windows_of(as_template(F.col("words")), WINDOW), windows_of(as_written(F.col("words")), WINDOW)
     windows = stored(
         indexed.select("item_id", F.posexplode(F.arrays_zip(shapes.alias("shape"), written.alias("written"))).alias("item_at", "both"))
@@ -106,8 +107,8 @@ def find_leaks(texts: DataFrame, items: DataFrame) -> DataFrame:
         "leak-windows",
     )
 
-    def look_up(form: Callable[[Column], Column], wanted: DataFrame) -> DataFrame:
-        seen = texts.select("row", F.posexplode(windows_of(form(marked_words(F.col("text"))), WINDOW)).alias("at", "window"))
+    def look_up(form: Callable[[Column], Column], wanted: DataFrame, width: int = WINDOW) -> DataFrame:
+        seen = texts.select("row", F.posexplode(windows_of(form(marked_words(F.col("text"))), width)).alias("at", "window"))
         return seen.join(copied_if_small(wanted), "window").select("row", "item_id", (F.col("at") - F.col("item_at")).alias("start"))
 
     starts = look_up(as_template, windows.filter("NOT rich").select("item_id", "item_at", F.col("shape").alias("window")))
@@ -133,7 +134,7 @@ def find_leaks(texts: DataFrame, items: DataFrame) -> DataFrame:
     pairs = F.transform("found", lambda p: F.struct(
         F.get("item_words", p["at"]).alias("item"), F.get("text_words", p["at"] + p["shift"]).alias("text")))
     slots = F.array_distinct(F.filter("pairs", lambda p: p["item"].rlike(f"[{MARKS}]")))
-    return (
+    leaks = (
         compared.select("row", "item_id", "n", pairs.alias("pairs")).withColumn("slots", slots)
         .withColumn("followed", F.size("pairs") / F.col("n"))
         .filter(F.col("followed") >= FOLLOWED)
@@ -143,6 +144,11 @@ def find_leaks(texts: DataFrame, items: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("followed", (-F.size(F.filter("slots", lambda p: p["item"] != p["text"]))).alias("same"))).alias("best"))
         .select("row", "item_id", F.col("best.followed").alias("followed"), (-F.col("best.same")).alias("changed"))
     )
+    for (width,) in short.select("n").distinct().collect():
+        whole = short.filter(F.col("n") == width).select("item_id", F.lit(0).alias("item_at"), as_written(F.col("words")).alias("window"))
+        quoted = look_up(as_written, whole, width).select("row", "item_id").distinct()
+        leaks = leaks.unionByName(quoted.select("row", "item_id", F.lit(1.0).alias("followed"), F.lit(0).alias("changed")))
+    return leaks
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, text_column: str = "text") -> DataFrame:

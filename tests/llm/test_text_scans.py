@@ -85,6 +85,17 @@ def test_items_full_of_numbers_and_names_are_found(spark):
     assert {(r.row, r.item_id) for r in contamination.find_leaks(docs, items).collect()} == {(k, k % 2) for k in range(14)}
 
 
+def test_short_items_are_found_in_full_only(spark):
+    texts = [
+        f"{prose(1, 20)} What is the capital city of Australia? {prose(2, 9)}", "what is the capital city of Austria", "so 7 times 8 it is",
+        "7 times 9", None, "", "What is the capital city of Australia",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    items = spark.createDataFrame([(1, "What is the capital city of Australia?"), (2, "7 times 8"), (3, "?!"), (4, "")], "item_id long, item string")
+    found = {(r.row, r.item_id, r.followed, r.changed) for r in contamination.find_leaks(docs, items).collect()}
+    assert found == {(0, 1, 1.0, 0), (6, 1, 1.0, 0), (2, 2, 1.0, 0)}
+
+
 def test_quality_keeps_good_text(spark):
     good = [prose(k, 40).capitalize() + "." for k in range(60)]
     junk = [" ".join(w.upper() + "!!" for w in prose(k, 40).split()) for k in range(100, 130)]
