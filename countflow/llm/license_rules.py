@@ -68,8 +68,8 @@ NAMES = [
     ("cc-by-4.0", "creative commons", r"creative commons attribution(?: license)?(?: version| v)? ?4 0"),
     ("cc-by-sa-3.0", "share", r"(?:creative commons )?attribution share ?alike(?: license)?(?: version| v)? ?3 0"),
     ("cc-by-sa-4.0", "share", r"(?:creative commons )?attribution share ?alike(?: license)?(?: version| v)? ?4 0"),
-    ("cc-by-nc-3.0", "noncommercial", r"(?:creative commons )?attribution non ?commercial(?: license)?(?: version| v)? ?3 0"),
-    ("cc-by-nc-4.0", "noncommercial", r"(?:creative commons )?attribution non ?commercial(?: license)?(?: version| v)? ?4 0"),
+    ("cc-by-nc-3.0", "commercial", r"(?:creative commons )?attribution non ?commercial(?: license)?(?: version| v)? ?3 0"),
+    ("cc-by-nc-4.0", "commercial", r"(?:creative commons )?attribution non ?commercial(?: license)?(?: version| v)? ?4 0"),
     ("cc-by-nd-4.0", "derivatives", r"(?:creative commons )?attribution no ?derivatives(?: license)?(?: version| v)? ?4 0"),
     ("cc-by-4.0", "cc by", r"cc by ?4(?: 0)?"),
     ("cc-by-sa-4.0", "cc by sa", r"cc by sa ?4(?: 0)?"),

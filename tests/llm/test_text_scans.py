@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from countflow.llm import contamination, license_scan, mixing, ngram_model, quality, secrets, warc
+from countflow.llm import contamination, license_rules, license_scan, mixing, ngram_model, quality, secrets, warc
 from countflow.llm.elias_fano import MonotoneSequence
 from tests.llm.conftest import prose
 
@@ -28,6 +28,20 @@ def test_license_notices(spark):
     assert [p.first_word for p in rows[1].phrases] == [0, 2] and rows[3].n_words == 0
 
 
+def alternatives(pattern: str) -> set[str]:
+    """Every way to write what a pattern allows, with its optional parts and without."""
+    part = re.search(r"\(\?:([^()]*)\)(\??)", pattern) or re.search(r"([^()|])(\?)", pattern)
+    if not part:
+        return {pattern}
+    options = [*part[1].split("|"), *[""] * bool(part[2])]
+    return set().union(*(alternatives(pattern[: part.start()] + option + pattern[part.end() :]) for option in options))
+
+
+def test_every_licence_name_contains_its_keyword():
+    missed = [(label, text) for label, keyword, name in license_rules.NAMES for text in alternatives(name) if keyword not in text]
+    assert not missed
+
+
 def test_contained_detections_are_suppressed():
     assert license_scan.suppress_contained([(0, 9, 50, 1), (2, 8, 90, 2), (3, 5, 50, 3), (8, 12, 50, 4)]) == [
         (0, 9, 50, 1), (2, 8, 90, 2), (8, 12, 50, 4)]
