@@ -126,11 +126,13 @@ def find_leaks(texts: DataFrame, items: DataFrame) -> DataFrame:
         F.transform(F.sequence(F.lit(-BESIDE), F.lit(BESIDE)), lambda d: s + d)))
     near = F.transform(near, F.array_distinct)
     alone = F.transform("starts", lambda s: F.array(s))
-    compared = with_place.join(copied_if_small(indexed), "item_id").select(
-        "row", "item_id", "n", F.split("words", " ").alias("item_words"), F.split("text_marked", " ").alias("text_words"),
+    # Rows of a generator: filters on them cannot move to where each lambda call would split the text again.
+    split = with_place.join(copied_if_small(indexed), "item_id").select("row", "item_id", "n", F.inline(F.array(F.struct(
+        F.split("words", " ").alias("item_words"), F.split("text_marked", " ").alias("text_words"),
         F.split(as_template(F.col("words")), " ").alias("item_shape"), F.split(as_template(F.col("text_marked")), " ").alias("text_shape"),
-        F.explode(F.array_distinct(F.concat(alone, near))).alias("track"),
-    ).withColumn("found", F.expr(FOLLOW))
+        F.array_distinct(F.concat(alone, near)).alias("tracks"),
+    ))))
+    compared = split.withColumn("track", F.explode("tracks")).withColumn("found", F.expr(FOLLOW))
     pairs = F.transform("found", lambda p: F.struct(
         F.get("item_words", p["at"]).alias("item"), F.get("text_words", p["at"] + p["shift"]).alias("text")))
     slots = F.array_distinct(F.filter("pairs", lambda p: p["item"].rlike(f"[{MARKS}]")))
