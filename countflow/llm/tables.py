@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from countflow.session import checkpoint_root
 
-#: Rows up to which one side of a join is copied to every task.
-COPIED_ROWS = 200_000
+#: Bytes up to which one side of a join is copied to every task.
+COPIED_BYTES = 32 << 20
+#: A group with more than this part of all rows is joined by itself.
+LARGE_SHARE = 1 / 1000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,5 +47,20 @@ def numbered(docs: DataFrame, name: str) -> DataFrame:
 
 
 def copied_if_small(df: DataFrame) -> DataFrame:
-    """Have one side of a join copied to every task if its row count allows it."""
-    return F.broadcast(df) if df.count() <= COPIED_ROWS else df
+    """Have one side of a join copied to every task if its values, written out, are few enough."""
+    written = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    return F.broadcast(df) if (df.agg(F.sum(written)).first()[0] or 0) <= COPIED_BYTES else df
+
+
+def join_to_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """Join rows to their groups, however unequal the groups are.
+
+    ``groups`` is a stored table with one row per key; ``size`` names its count of rows.
+    Groups with more than ``LARGE_SHARE`` of all rows are few by definition. They are
+    copied to every task, and their rows stay where they are. Only the rest is shuffled by key.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    is_large = F.col(size) > total * LARGE_SHARE
+    large = F.broadcast(groups.filter(is_large))
+    others = rows.join(F.broadcast(groups.filter(is_large).select(*keys)), keys, "left_anti")
+    return rows.join(large, keys).unionByName(others.join(groups.filter(~is_large), keys))
