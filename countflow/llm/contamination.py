@@ -27,9 +27,14 @@ SHIFTED = 0.5
 #: Shifts tried on either side of a place in any case, for pieces of an item that are shorter than a window.
 BESIDE = 2
 
+#: Words of a short item per word of it that a document may change.
+WORDS_PER_CHANGE = 8
+
 #: Marks that replace, or precede, a number, a name and a unit. They are private-use characters, which texts lose first.
 NUMBER, NAME, UNIT = "\uE001", "\uE002", "\uE003"
 MARKS = f"{NUMBER}{NAME}{UNIT}"
+#: Precedes an arithmetic sign between two numbers, which is a word of its own.
+SIGN = "\uE004"
 #: Units, recognised after a number.
 UNITS = (
     "percent|dollars?|euros?|pounds?|cents?|mm|cm|km|m|meters?|metres?|miles?|feet|foot|inch(?:es)?|yards?|mg|kg|g|grams?|tons?|"
@@ -41,17 +46,18 @@ def marked_words(text: Column) -> Column:
     """The words of a text, with a mark before each number, name and unit.
 
     A name is a capitalised word that follows another word or a comma. Other
-    words are in lower case, and punctuation is gone.
+    words are in lower case. Punctuation is gone, but for signs between numbers.
     """
     steps = [
-        (f"[{MARKS}]", " "),
-        (r"[0-9]+(?:[.,:/][0-9]+)*", f" {NUMBER}$0 "),
+        (f"[{MARKS}{SIGN}]", " "),
+        (r"[0-9]+(?:[.,:/][0-9]+)*+", f" {NUMBER}$0 "),
+        (rf"(?<=[0-9] ) ?([-+*/=×÷]) ?(?= {NUMBER})", f"{SIGN}$1"),
         (rf"(?i)({NUMBER}[^ ]+ +)({UNITS})(?![\p{{L}}])", f"$1{UNIT}$2"),
         (r"(?<=[\p{Ll}0-9,] )(?=\p{Lu})", NAME),
     ]
     for pattern, replacement in steps:
         text = F.regexp_replace(text, pattern, replacement)
-    return F.trim(F.regexp_replace(F.lower(text), rf"(?:(?![.,:/][0-9])[^\p{{L}}\p{{M}}\p{{N}}{MARKS}])+", " "))
+    return F.trim(F.regexp_replace(F.lower(text), rf"(?:(?![.,:/][0-9])(?<!{SIGN})[^\p{{L}}\p{{M}}\p{{N}}{MARKS}{SIGN}])++", " "))
 
 
 def as_template(words: Column) -> Column:
@@ -91,8 +97,9 @@ def find_leaks(texts: DataFrame, items: DataFrame) -> DataFrame:
 
     Every window of an item is looked up from every word of a document, so five
     words in a row lead to an item wherever they stand. Items of fewer than
-    ``2 * WINDOW`` words must occur in full, with their own values. Null texts and
-    items without words match nothing. Repeated rows are reported one by one.
+    ``2 * WINDOW`` words must occur with their own values, and with one other word at
+    most for every ``WORDS_PER_CHANGE``. Null texts and items without words match
+    nothing. Repeated rows are reported one by one.
     """
     known = stored(
         items.filter("item IS NOT NULL").select("item_id", marked_words(F.col("item")).alias("words")).filter("words != ''")
@@ -147,12 +154,37 @@ def find_leaks(texts: DataFrame, items: DataFrame) -> DataFrame:
         .select("row", "item_id", F.col("best.followed").alias("followed"), (-F.col("best.same")).alias("changed"))
     )
     for (width,) in short.select("n").distinct().collect():
-        whole = short.filter(F.col("n") == width).select("item_id", F.lit(0).alias("item_at"), as_written(F.col("words")).alias("window"))
-        quoted = look_up(as_written, whole, width).select("row", "item_id").distinct()
-        leaks = leaks.unionByName(quoted.select("row", "item_id", F.lit(1.0).alias("followed"), F.lit(0).alias("changed")))
+        leaks = leaks.unionByName(find_short(texts, short.filter(F.col("n") == width), width, look_up))
     return leaks
 
 
+def find_short(texts: DataFrame, items: DataFrame, width: int, look_up: Callable) -> DataFrame:
+    """Find items of ``width`` words, compared by their own words. The result is like that of ``find_leaks``.
+
+    An item is looked up by as many pieces as there may be changed words, and one
+    more: one piece is then unchanged wherever the changes are.
+    """
+    changes = width // WORDS_PER_CHANGE
+    edges = [width * k // (changes + 1) for k in range(changes + 2)]
+    words = as_written(F.col("words"))
+    starts = None
+    for first, last in zip(edges, edges[1:]):
+        piece = F.array_join(F.slice(F.split(words, " "), first + 1, last - first), " ")
+        found = look_up(as_written, items.select("item_id", F.lit(first).alias("item_at"), piece.alias("window")), last - first)
+        starts = found if starts is None else starts.unionByName(found)
+    if changes:
+        split = texts.join(stored(starts.distinct(), "leak-starts"), "row").join(copied_if_small(items), "item_id").select(
+            "row", "item_id",
+            F.slice(F.split(as_written(marked_words(F.col("text"))), " "), F.greatest("start", F.lit(0)) + 1, width).alias("there"),
+            F.split(words, " ").alias("here"), "start",
+        )
+        equal = F.size(F.filter(F.zip_with("there", "here", lambda a, b: a.eqNullSafe(b)), lambda same: same))
+        starts = split.withColumn("equal", equal).filter((F.col("start") >= 0) & (F.col("equal") >= width - changes))
+    else:
+        starts = starts.withColumn("equal", F.lit(width))
+    return starts.groupBy("row", "item_id").agg((F.max("equal") / width).alias("followed")).withColumn("changed", F.lit(0))
+
+
 def drop_leaks(docs: DataFrame, items: DataFrame, text_column: str = "text") -> DataFrame:
     """Keep the documents that contain no benchmark item, with all columns of ``docs``."""
     rows = numbered(docs, "decontamination")

@@ -48,9 +48,17 @@ def suppress_contained(found: list[tuple[int, int, int, int]]) -> list[tuple[int
     priority the first rule stays. What remains is ordered by start.
     """
     kept: list[tuple[int, int, int, int]] = []
+    # The kept spans that lie in no other one: both their starts and their ends ascend.
+    starts: list[int] = []
+    ends: list[int] = []
     for one in sorted(found, key=lambda f: (-f[2], f[0] - f[1], f[0], f[3])):
-        if not any(k[0] <= one[0] and one[1] <= k[1] for k in kept):
-            kept.append(one)
+        after = bisect_right(starts, one[0])
+        if after and ends[after - 1] >= one[1]:
+            continue
+        kept.append(one)
+        first = after - 1 if after and starts[after - 1] == one[0] else after
+        covered = bisect_right(ends, one[1], first)
+        starts[first:covered], ends[first:covered] = [one[0]], [one[1]]
     return sorted(kept)
 
 

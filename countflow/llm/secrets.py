@@ -19,7 +19,7 @@ KINDS = [
     ("hex", "secret", True, r"[0-9a-f]{32,}", 32),
     ("account", "identifier", False, r"""(?i:user|username|login|account|client_id|access_key_id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@+_.-]+""", 1),
     ("key", "secret", False, r"(?<![A-Za-z0-9/+=_-])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=_-])", 40),
-    ("endpoint", "endpoint", False, r"(?:[a-z][a-z0-9+]*://[^\s\"'<>]+|\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}:[0-9]{2,5}\b)", 1),
+    ("endpoint", "endpoint", False, r"(?:[a-z][a-z0-9+]{0,30}+://[^\s\"'<>]+|\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}:[0-9]{2,5}\b)", 1),
 ]
 #: The role that completes each role.
 COMPLETED_BY = {"identifier": "secret", "secret": "identifier", "endpoint": "secret"}
@@ -91,12 +91,12 @@ def scan_secrets(texts: DataFrame, scope: int = SCOPE) -> DataFrame:
     strong one is the same secret and is left out. Null and empty texts have no spans.
     """
     parts = stored(find_parts(texts), "secret-parts")
-    spans = link_parts(parts, scope).groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("spans"))
-    strong = [number for number, kind in enumerate(KINDS) if kind[2]]
-    is_strong = lambda span: span["kind"].isin(strong)
-    certain = F.filter("spans", is_strong)
-    inside = lambda span: F.exists(certain, lambda other: (other["start"] <= span["start"]) & (span["end"] <= other["end"]))
-    return spans.select("row", F.filter("spans", lambda span: is_strong(span) | ~inside(span)).alias("spans"))
+    is_strong = F.col("kind").isin([number for number, kind in enumerate(KINDS) if kind[2]])
+    # A part lies inside a strong one if any that starts no later ends no earlier.
+    so_far = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    reach = F.coalesce(F.max(F.when(is_strong, F.col("end"))).over(so_far), F.lit(0))
+    apart = link_parts(parts, scope).withColumn("reach", reach).filter(is_strong | (F.col("end") > F.col("reach")))
+    return apart.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("spans"))
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -203,3 +205,54 @@ def test_stages_keep_columns_and_accept_no_rows(spark, odd_docs, no_docs, stage)
     kept = stage(odd_docs, spark)
     assert kept.columns == odd_docs.columns and kept.count() > 0
     assert stage(no_docs, spark).count() == 0
+
+
+def test_a_changed_word_does_not_hide_a_short_item(spark):
+    item = "name the longest river that crosses two old deserts"
+    words = item.split()
+    texts = [" ".join([prose(k, 11 + k), *words[:k], "another", *words[k + 1:], prose(k + 20, 5)]) for k in range(9)]
+    texts.append(" ".join(["another", *words[1:8], "another"]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, item string")
+    found = {r.row: r.followed for r in contamination.find_leaks(docs, items).collect()}
+    assert found == {k: pytest.approx(8 / 9) for k in range(9)}
+
+
+def test_sums_with_other_numbers_are_found(spark):
+    item = "12 + 7 - 3 + 45 - 6 * 8 - 19 = 10"
+    texts = ["so 31+8-4+20-5*7-22=1 it is", "12 7 3 45 6 8 19 10", "1 + 2 + 3 + 4 + 5 + 6 + 7 + 8", prose(1, 40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, item string")
+    assert {r.row for r in contamination.find_leaks(docs, items).collect()} == {0}
+
+
+#: Long texts made up for the test; none holds a real secret.
+LONG = {
+    "numbers": "1," * 500_000, "hex digits": "0123456789abcdef" * 62_500, "one sign": "a" * 1_000_000, "spaces": " " * 1_000_000,
+    "notices": "licensed under the mit license. " * 30_000, "secrets": "password=made_up_1 user=someone " * 30_000,
+}
+
+
+@pytest.mark.parametrize("scan", [
+    lambda docs, folder: license_scan.license_report(docs.sparkSession, folder),
+    lambda docs, folder: contamination.find_leaks(docs, docs.sparkSession.createDataFrame(
+        [(1, prose(1, 30)), (2, "1 + 2 + 3 = 6 and 7 * 8 = 56 in all")], "item_id long, item string")),
+    lambda docs, folder: secrets.secret_report(docs.sparkSession, folder),
+], ids=["licences", "leaks", "secrets"])
+def test_a_megabyte_of_anything_is_read_in_seconds(spark, tmp_path, scan):
+    docs = spark.createDataFrame(list(enumerate(LONG.values())), "row long, text string")
+    docs.select(F.col("row").alias("doc_id"), "text").write.parquet(str(tmp_path / "documents.parquet"))
+    began = time.monotonic()
+    scan(docs, str(tmp_path)).collect()
+    assert time.monotonic() - began < 60
+
+
+def test_suppression_agrees_with_all_pairs():
+    pick = random.Random(2)
+    for _ in range(300):
+        found = [(a := pick.randint(0, 30), a + pick.randint(1, 12), pick.randint(1, 3), k) for k in range(pick.randint(0, 25))]
+        kept = []
+        for one in sorted(found, key=lambda f: (-f[2], f[0] - f[1], f[0], f[3])):
+            if not any(k[0] <= one[0] and one[1] <= k[1] for k in kept):
+                kept.append(one)
+        assert license_scan.suppress_contained(found) == sorted(kept)
