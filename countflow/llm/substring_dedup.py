@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countflow.llm.suffix_array import repeats_before, suffix_array
-from countflow.llm.tables import read_table, stored
+from countflow.llm.tables import join_to_groups, read_table, stored
 from countflow.llm.words import TextSlice, byte_sums, mix, numbers, rolling_hashes, span_hashes, text_slices
 from countflow.session import ship_code
 
@@ -59,28 +59,73 @@ def window_anchors(part: TextSlice, length: int) -> tuple[np.ndarray, np.ndarray
     return row[begins], inside[begins], inside[ends], mix(hashes[anchor[begins]])
 
 
-def repeated_windows(contents: list[bytes], copies: np.ndarray, alone: np.ndarray, length: int) -> list[list[dict]]:
-    """For each content, the ranges of windows that also start elsewhere in ``contents``.
-
-    ``copies`` says how often each content occurs; all windows of one that occurs
-    twice are repeated. ``alone`` marks those whose anchor has no other content:
-    equal windows share their anchor, so there is nothing to compare.
-    """
-    compared = [content for content, single in zip(contents, alone.tolist()) if not single]
-    data = np.frombuffer(PARTING.join(compared), np.uint8)
+def repeated_windows(contents: list[bytes], length: int) -> list[list[dict]]:
+    """For each content, the ranges of windows that also start elsewhere in ``contents``."""
+    data = np.frombuffer(PARTING.join(contents), np.uint8)
     before = repeats_before(data, suffix_array(data), length)
     repeated = before >= 0
     repeated[before[repeated]] = True
     found, start = [], 0
-    for content, n, single in zip(contents, copies.tolist(), alone.tolist()):
-        windows = len(content) - length + 1
-        marks = np.full(windows, n > 1) if n > 1 or single else repeated[start : start + windows]
+    for content in contents:
+        marks = repeated[start : start + len(content) - length + 1]
         edges = np.flatnonzero(np.diff(np.concatenate([[False], marks, [False]])))
         found.append([{"first": a, "last": b - 1} for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())])
-        start += 0 if single else len(content) + 1
+        start += len(content) + 1
     return found
 
 
+RANGES = "array<struct<first:long,last:long>>"
+
+
+def search_arrays(contents: DataFrame, length: int) -> DataFrame:
+    """Find repeated windows among ``contents`` (``anchor``, ``print``, ``content``) by suffix arrays, whole anchors at a time."""
+    kind = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
+
+    def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def search(rows: pa.Table) -> pa.RecordBatch:
+            ranges = repeated_windows(rows["content"].to_pylist(), length)
+            keys = [rows[name].combine_chunks() for name in ("anchor", "print")]
+            return pa.RecordBatch.from_arrays([*keys, pa.array(ranges, kind)], names=["anchor", "print", "ranges"])
+
+        held: pa.Table | None = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            held = table if held is None else pa.concat_tables([held, table])
+            if held.nbytes < ARRAY_BYTES:
+                continue
+            # The last anchor may go on in the next batch.
+            anchor = held["anchor"].to_numpy()
+            whole = int(np.searchsorted(anchor, anchor[-1]))
+            if whole:
+                yield search(held.slice(0, whole))
+                held = held.slice(whole)
+        if held is not None and held.num_rows:
+            yield search(held)
+
+    dealt = contents.select("anchor", "print", "content").repartition("anchor").sortWithinPartitions("anchor")
+    return dealt.mapInArrow(sort, f"anchor long, print long, ranges {RANGES}")
+
+
+def count_windows(contents: DataFrame, length: int) -> DataFrame:
+    """Find the same as ``search_arrays`` by counting the hashes of all windows, for anchors that no single task could hold."""
+    def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for anchor, print_, content in zip(*[batch.column(k) for k in range(3)]):
+                windows = mix(rolling_hashes(np.frombuffer(content.as_py(), np.uint8), length))
+                at = np.arange(len(windows))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(at), key.as_py())) for key in (anchor, print_)] + [pa.array(at), numbers(windows)],
+                    names=["anchor", "print", "at", "hash"],
+                )
+
+    windows = stored(
+        contents.select("anchor", "print", "content").mapInArrow(hashes, "anchor long, print long, at long, hash long"), "repeat-windows"
+    )
+    twice = stored(windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "repeat-hashes")
+    one = F.struct(F.col("at").alias("first"), F.col("at").alias("last"))
+    return join_to_groups(windows, twice, ["hash"], "n").groupBy("anchor", "print").agg(F.collect_list(one).alias("ranges"))
+
+
 def find_repeats(texts: DataFrame, length: int) -> DataFrame:
     """Find the bytes covered by a string of ``length`` bytes that also starts elsewhere.
 
@@ -88,9 +133,9 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
     ``repeats``, an array of ``first`` and ``last`` window starts in bytes, for rows that
     have any. Null texts and those shorter than ``length`` have none.
 
-    Equal surroundings of an anchor are counted before the shuffle and travel
-    once. What one suffix array must hold is the different surroundings of one
-    anchor, however often each of them occurs.
+    Hashes tell which surroundings of an anchor are equal. These repeat as a whole,
+    and no byte of them has to be looked at. Where an anchor has different surroundings,
+    one of each kind is copied out of its text and compared with the others.
     """
     ship_code()
 
@@ -99,71 +144,60 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
             rows = batch.column(0).to_numpy()
             for part in text_slices(batch.column(1)):
                 row, first, last, anchor = window_anchors(part, length)
+                prints = mix(span_hashes(byte_sums(part.data), first, last + length) + (last - first).astype(_U))
                 begin = part.offsets[row]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows[part.first_row + row]), pa.array(first - begin), pa.array(last - begin), numbers(anchor)],
-                    names=["row", "first", "last", "anchor"],
+                    [
+                        pa.array(rows[part.first_row + row]), pa.array(first - begin), pa.array((last - first).astype(np.int32)),
+                        numbers(anchor), numbers(prints),
+                    ],
+                    names=["row", "first", "more", "anchor", "print"],
                 )
 
     found = stored(
-        texts.select("row", "text").mapInArrow(anchors, "row long, first long, last long, anchor long"), "repeat-anchors"
+        texts.select("row", "text").mapInArrow(anchors, "row long, first long, more int, anchor long, print long"), "repeat-anchors"
+    )
+    kinds = stored(
+        found.groupBy("anchor", "print")
+        .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "first", "more")).alias("place")),
+        "repeat-surroundings",
+    )
+    several = stored(
+        kinds.groupBy("anchor")
+        .agg(F.count(F.lit(1)).alias("kinds"), F.sum(F.col("place.more") + length).alias("bytes")).filter("kinds > 1"),
+        "repeat-several",
+    )
+    places = join_to_groups(kinds, several, ["anchor"], "kinds").groupBy("place.row").agg(
+        F.collect_list(F.struct("place.first", "place.more", "anchor", "print", (F.col("bytes") > ARRAY_BYTES).alias("large"))).alias("places")
     )
-    shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
-    places = found.join(shared, "anchor").groupBy("row").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("places"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, text, spots in zip(*[column for column in batch.columns]):
+            for text, spots in zip(batch.column(0), batch.column(1)):
                 content = text.as_py().encode()
-                spots = spots.values.flatten()
-                first, last, anchor = (spot.to_numpy() for spot in spots)
-                sums = byte_sums(np.frombuffer(content, np.uint8))
-                prints = mix(span_hashes(sums, first, last + length) + (last - first).astype(_U))
+                first, more, anchor, print_, large = spots.values.flatten()
+                pieces = [content[a : a + more + length] for a, more in zip(first.to_pylist(), more.to_pylist())]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(len(first), number.as_py())), pa.array(first), pa.array(anchor), numbers(prints),
-                        pa.array([content[a : b + length] for a, b in zip(first.tolist(), last.tolist())], pa.binary()),
-                    ],
-                    names=["row", "first", "anchor", "print", "content"],
+                    [anchor, print_, large, pa.array(pieces, pa.binary())], names=["anchor", "print", "large", "content"]
                 )
 
-    surroundings = stored(
-        texts.select("row", "text").join(places, "row").mapInArrow(cut, "row long, first long, anchor long, print long, content binary"),
-        "repeat-surroundings",
+    contents = stored(
+        texts.join(places, "row").select("text", "places").mapInArrow(cut, "anchor long, print long, large boolean, content binary"),
+        "repeat-contents",
     )
-    different = surroundings.groupBy("anchor", "print").agg(F.first("content").alias("content"), F.count(F.lit(1)).alias("copies"))
-
-    def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
-
-        def search(rows: pa.Table) -> pa.RecordBatch:
-            anchor = rows["anchor"].to_numpy()
-            edge = np.concatenate([[True], anchor[1:] != anchor[:-1], [True]])
-            ranges = repeated_windows(rows["content"].to_pylist(), rows["copies"].to_numpy(), edge[1:] & edge[:-1], length)
-            keys = [rows[name].combine_chunks() for name in ("anchor", "print")]
-            return pa.RecordBatch.from_arrays([*keys, pa.array(ranges, kind)], names=["anchor", "print", "ranges"])
-
-        held: pa.Table | None = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            held = table if held is None else pa.concat_tables([held, table])
-            if held.nbytes < ARRAY_BYTES:
-                continue
-            # The last anchor may go on in the next batch.
-            anchor = held["anchor"].to_numpy()
-            whole = int(np.searchsorted(anchor, anchor[-1]))
-            if whole:
-                yield search(held.slice(0, whole))
-                held = held.slice(whole)
-        if held is not None and held.num_rows:
-            yield search(held)
-
-    ranges = (
-        different.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "print", "content", "copies")
-        .mapInArrow(sort, "anchor long, print long, ranges array<struct<first:long,last:long>>").filter("size(ranges) > 0")
+    ranges = search_arrays(contents.filter("NOT large"), length)
+    if not contents.filter("large").isEmpty():
+        ranges = ranges.unionByName(count_windows(contents.filter("large"), length))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), F.col("place.more").cast("long").alias("last")))
+    repeated = stored(
+        kinds.filter("copies > 1").select("anchor", "print", "copies", whole.alias("ranges")).unionByName(
+            ranges.filter("size(ranges) > 0").join(kinds.filter("copies = 1").select("anchor", "print", "copies"), ["anchor", "print"])
+            .select("anchor", "print", "copies", "ranges")
+        ),
+        "repeat-ranges",
     )
     return (
-        surroundings.select("row", "first", "anchor", "print").join(ranges, ["anchor", "print"])
+        join_to_groups(found, repeated, ["anchor", "print"], "copies")
         .select("row", F.explode(F.transform("ranges", lambda r: F.struct(
             (F.col("first") + r["first"]).alias("first"), (F.col("first") + r["last"]).alias("last")))).alias("repeat"))
         .groupBy("row").agg(F.array_sort(F.collect_list("repeat")).alias("repeats"))

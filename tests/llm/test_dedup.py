@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from countflow.llm import exact_dedup, shingle_join, substring_dedup
 from countflow.llm.components import connected_components
 from countflow.llm.suffix_array import suffix_array
+from tests.llm.conftest import prose
 
 
 def smallest(ids: list) -> int | None:
@@ -111,19 +112,43 @@ def test_suffix_array(data, signs):
     assert suffix_array(values).tolist() == sorted(range(len(data)), key=lambda k: values.tobytes()[k:])
 
 
-def test_repeated_substrings(spark, folder, odd_rows):
-    texts, seen = [(row[1] or "").encode() for row in odd_rows], Counter()
+def without_repeats(rows: list[tuple]) -> Counter:
+    """What must be left of each row's text, by counting every string of 400 bytes."""
+    texts, seen = [(row[1] or "").encode() for row in rows], Counter()
     for text in texts:
         seen.update(hash(text[k : k + 400]) for k in range(len(text) - 399))
     expected = Counter()
-    for row, text in zip(odd_rows, texts):
+    for row, text in zip(rows, texts):
         gone = bytearray(len(text))
         for k in range(len(text) - 399):
             if seen[hash(text[k : k + 400])] > 1:
                 gone[k : k + 400] = b"\x01" * 400
         kept = bytes(b for b, g in zip(text, gone) if not g)
         expected[row[0], len(text), sum(gone), len(re.findall(b"\x01+", bytes(gone))), hashlib.sha256(kept).hexdigest()] += 1
-    assert Counter(map(tuple, substring_dedup.repeated_substrings(spark, folder).collect())) == expected
+    return expected
+
+
+def test_repeated_substrings(spark, folder, odd_rows):
+    assert Counter(map(tuple, substring_dedup.repeated_substrings(spark, folder).collect())) == without_repeats(odd_rows)
+
+
+@pytest.mark.parametrize("array_bytes", [2000, 4 << 20])
+def test_shared_notices_go_and_other_text_stays(spark, tmp_path, monkeypatch, array_bytes):
+    """One notice between texts of their own; with small arrays, its anchors are too large for a task."""
+    monkeypatch.setattr(substring_dedup, "ARRAY_BYTES", array_bytes)
+    notice, longer = prose(900, 120), prose(901, 300)
+    rows = [(k, f"{prose(k, 20 + k)} {notice} {prose(k + 200, 60)}") for k in range(40)]
+    rows += [(100 + k, f"{prose(k + 400, 150)} {longer[: 900 + 100 * k]} {prose(k + 600, 80)}") for k in range(6)]
+    rows += [(200, "x" * 50_000), (201, "ab" * 900), (202, prose(7, 400))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = substring_dedup.repeated_substrings(spark, str(tmp_path)).collect()
+    assert Counter(map(tuple, found)) == without_repeats(rows)
+    assert all(r.n_removed >= len(notice) for r in found if r.doc_id < 40) and {r.n_removed for r in found if r.doc_id == 202} == {0}
+
+
+def test_a_megabyte_of_one_sign_is_removed(spark):
+    texts = spark.createDataFrame([(1, 1, "a" * 1_000_000), (2, 2, None)], "row long, id long, text string")
+    assert {r.row: len(r.kept) for r in substring_dedup.cut_repeats(texts).collect()} == {1: 0, 2: 0}
 
 
 @pytest.mark.parametrize("drop", [exact_dedup.drop_copies, shingle_join.drop_near_copies])
