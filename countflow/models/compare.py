@@ -1,125 +1,183 @@
 """Model comparison by leave-one-out expected log predictive density, and
 parameter summaries across fitted models.
 
-Totals, effective parameters and standard errors are Spark aggregations over
-the pointwise scores; differences pair each row with the same row under the
-best model by an equi-join on the row key. Stacking weights (Yao, Vehtari,
-Simpson and Gelman, 2018) are found by EM: each iteration is one aggregation
-over the pointwise scores, with the current weights passed in as a literal
-map, so no group is ever gathered into one task.
+A comparison needs only sums over the scored rows: of each model's scores, of
+their products for every pair of models, and, for the stacking weights (Yao,
+Vehtari, Simpson and Gelman, 2018), a gradient and a Hessian as large as the number
+of models. Comparisons per site take these sums inside one task; a comparison
+over all sites adds them up on the executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from itertools import combinations
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countflow.models.predict import SCORES
 from countflow.session import ensure_checkpoint_dir, ship_code
 
 # Two-sided 94% interval of a normal: the 3rd and 97th percentiles.
 Z94 = 1.8807936081512509
 
-
-def _group_key() -> F.Column:
-    return F.concat_ws("|", F.coalesce(F.col("site_name"), F.lit("<null>")), F.coalesce(F.col("year").cast("string"), F.lit("")))
-
-
-def stacking_weights(pointwise: DataFrame, iterations: int = 5000, tol: float = 1e-10) -> DataFrame:
-    """Stacking weights per comparison group and model."""
-    spark = pointwise.sparkSession
-    scored = pointwise.withColumn("_g", _group_key()).withColumn(
-        "_p", F.exp(F.col("elpd_loo") - F.max("elpd_loo").over(Window.partitionBy("_g", "unit", "key")))
-    )
-    models = scored.select("_g", "model").distinct().collect()
-    weights = {}
-    per_group: dict = {}
-    for r in models:
-        per_group.setdefault(r["_g"], []).append(r["model"])
-    for g, ms in per_group.items():
-        for m in ms:
-            weights[(g, m)] = 1.0 / len(ms)
-    # The scores are reread every iteration: cut their lineage once.
-    ensure_checkpoint_dir(spark)
-    scored = scored.select("_g", "unit", "key", "model", "_p").checkpoint()
-    for _ in range(iterations):
-        wmap = F.create_map(*[v for (g, m), w in weights.items() for v in (F.lit(f"{g}\u0001{m}"), F.lit(w))])
-        step = scored.withColumn("_wp", F.col("_p") * F.element_at(wmap, F.concat(F.col("_g"), F.lit("\u0001"), F.col("model"))))
-        step = step.withColumn("_r", F.col("_wp") / F.sum("_wp").over(Window.partitionBy("_g", "unit", "key")))
-        new = {(r["_g"], r["model"]): float(r["w"]) for r in step.groupBy("_g", "model").agg(F.avg("_r").alias("w")).collect()}
-        change = max(abs(new[k] - weights[k]) for k in weights)
-        weights = new
-        if change < tol:
-            break
-    rows = [(g, m, w) for (g, m), w in weights.items()]
-    return spark.createDataFrame(rows, "_g string, model string, weight double")
-
-
-def stacking_weights_per_group(pointwise: DataFrame, iterations: int = 5000, tol: float = 1e-10) -> DataFrame:
-    """Stacking weights solved inside one task per group.
-
-    For comparisons per site, where a group holds one site's modelled days for
-    each model - bounded by the calendar, not by the data volume.
+COMPARISON = (
+    "site_name string, year int, model string, rank int, n bigint, elpd_loo double, p_loo double, elpd_diff double, "
+    "se double, dse double, weight double, settled boolean, max_pareto_k double, coverage_90 double"
+)
+
+
+def best_on_simplex(g: np.ndarray, H: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The weights (not negative, sum 1) with the largest value of a concave quadratic, by trying each set of positive ones."""
+    k = len(g)
+    curve = H - np.eye(k) * 1e-10 * max(1.0, float(np.trace(-H)))
+    slope, best, value = g - curve @ at, at, -np.inf
+    for size in range(1, k + 1):
+        for chosen in map(list, combinations(range(k), size)):
+            system = np.zeros((size + 1, size + 1))
+            system[:size, :size] = curve[np.ix_(chosen, chosen)]
+            system[size, :size] = system[:size, size] = 1.0
+            solved = np.linalg.solve(system, np.append(-slope[chosen], 1.0))[:size]
+            if (solved >= 0).all():
+                point = np.zeros(k)
+                point[chosen] = solved
+                reached = float(slope @ point + 0.5 * point @ curve @ point)
+                if reached > value:
+                    best, value = point, reached
+    return best
+
+
+def stacking_weights(evaluate: Callable, models: int, rounds: int = 60, tol: float = 1e-7) -> tuple[np.ndarray, bool]:
+    """The mixture of the models' leave-one-out predictions that gives the rows the highest density.
+
+    ``evaluate(weights)`` returns the log density, its gradient and its Hessian. The
+    second value says whether the optimum was reached: no model's gradient exceeds
+    the number of rows, which is what the weighted gradients always add up to.
     """
-    ship_code()
-    keyed = pointwise.withColumn("_g", _group_key()).select("_g", "unit", "key", "model", "elpd_loo")
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        # pivot_table drops NULL index values: give rows without a site a placeholder.
-        keyed_rows = pdf.assign(unit=pdf["unit"].astype(object).where(pdf["unit"].notna(), "\u0000"))
-        wide = keyed_rows.pivot_table(index=["unit", "key"], columns="model", values="elpd_loo", aggfunc="first").dropna()
-        models = sorted(pdf["model"].unique())
-        wide = wide.reindex(columns=models)
-        e = wide.to_numpy(dtype=float)
-        if e.shape[0] == 0:
-            return pd.DataFrame({"_g": pdf["_g"].iloc[0], "model": models, "weight": 1.0 / len(models)})
-        p = np.exp(e - e.max(axis=1, keepdims=True))
-        w = np.full(len(models), 1.0 / len(models))
-        for _ in range(iterations):
-            r = p * w
-            r /= r.sum(axis=1, keepdims=True)
-            new = r.mean(axis=0)
-            done = np.max(np.abs(new - w)) < tol
-            w = new
-            if done:
+    weights = np.full(models, 1.0 / models)
+    value, g, H = evaluate(weights)
+    for _ in range(rounds):
+        if g.max() <= (g @ weights) * (1 + tol):
+            return weights, True
+        aim, share = best_on_simplex(g, H, weights), 1.0
+        while share > 1e-9:
+            moved = weights + share * (aim - weights)
+            found = evaluate(moved)
+            if found[0] > value:
                 break
-        return pd.DataFrame({"_g": pdf["_g"].iloc[0], "model": models, "weight": w})
-
-    return keyed.groupBy("_g").applyInPandas(solve, "_g string, model string, weight double")
-
-
-def compare_models(pointwise: DataFrame, per_site: bool = True) -> DataFrame:
-    """Rank the models of each group (site, or site and year) by elpd_loo.
-
-    ``per_site=False`` marks a comparison whose group spans all sites: its
-    stacking weights are then found by distributed EM instead of in one task.
+            share /= 2
+        else:
+            return weights, bool(g.max() <= (g @ weights) * (1 + 1e-4))
+        weights, (value, g, H) = moved, found
+    return weights, False
+
+
+def log_density(elpd: np.ndarray, w: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Log density of weighted rows (rows x models) under a mixture, with derivatives by its weights."""
+    top = elpd.max(axis=1, keepdims=True)
+    p = np.exp(elpd - top)
+    mixed = p @ weights
+    with np.errstate(divide="ignore"):
+        share = p / mixed[:, None]
+        return float(w @ (np.log(mixed) + top[:, 0])), w @ share, -(share.T * w) @ share
+
+
+def row_sums(elpd: np.ndarray, lppd: np.ndarray, covered: np.ndarray, w: np.ndarray) -> np.ndarray:
+    return np.concatenate([[w.sum()], w @ elpd, w @ lppd, w @ covered, ((elpd.T * w) @ elpd).ravel()])
+
+
+def comparison(site: str | None, year: int | None, models: list[str], sums: np.ndarray, largest_k: np.ndarray, evaluate: Callable) -> list[dict]:
+    """The ranking of models that follows from the sums over all their rows."""
+    k = len(models)
+    n, elpd, lppd, covered, products = sums[0], sums[1 : 1 + k], sums[1 + k : 1 + 2 * k], sums[1 + 2 * k : 1 + 3 * k], sums[1 + 3 * k :].reshape(k, k)
+    weights, settled = stacking_weights(evaluate, k)
+    order = sorted(range(k), key=lambda m: (-elpd[m], models[m]))
+    best = order[0]
+    # The deviation of a sum over n rows, from the mean and the mean square of its terms.
+    deviation = lambda total, squares: float(np.sqrt(max(squares - total**2 / n, 0.0)))
+    return [
+        {
+            "site_name": site, "year": year, "model": models[m], "rank": rank, "n": int(n), "elpd_loo": float(elpd[m]),
+            "p_loo": float(lppd[m] - elpd[m]), "elpd_diff": float(elpd[best] - elpd[m]), "se": deviation(elpd[m], products[m, m]),
+            "dse": deviation(elpd[best] - elpd[m], products[best, best] - 2 * products[best, m] + products[m, m]) if rank else 0.0,
+            "weight": float(weights[m]), "settled": settled, "max_pareto_k": float(largest_k[m]), "coverage_90": float(covered[m] / n),
+        }
+        for rank, m in enumerate(order)
+    ]
+
+
+def scores_of(batch: pa.RecordBatch, number: int) -> tuple[list[str], dict[str, np.ndarray]]:
+    """The models of one group and their scores: ``w`` per row, others rows x models."""
+    scored = batch.column("scored")[number].as_py()
+    found = {name: np.array([one[name] for one in scored], dtype=float).T for name in SCORES}
+    return [one["model"] for one in scored], {**found, "w": np.array(scored[0]["w"], dtype=float)}
+
+
+def compare_models(scores: DataFrame, per_site: bool = True) -> DataFrame:
+    """Rank models that were scored on the same rows (see ``predict.loo_scores``).
+
+    Each site, or site and year, is a comparison of its own; ``per_site=False`` makes
+    one comparison over all of them. Repeated rows count as often as they occur, and a
+    site without a name is a site like any other. ``dse`` is the standard error of the
+    difference to the best model, and ``settled`` says whether the stacking weights are optimal.
     """
-    pw = pointwise.withColumn("_g", _group_key())
-    stats = pw.groupBy("_g", "site_name", "year", "model").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("elpd_loo").alias("elpd_loo"),
-        F.sum(F.col("lppd") - F.col("elpd_loo")).alias("p_loo"),
-        F.sqrt(F.count(F.lit(1)) * F.var_pop("elpd_loo")).alias("se"),
-        F.max("pareto_k").alias("max_pareto_k"),
-    )
-    ranked = stats.withColumn("rank", F.row_number().over(Window.partitionBy("_g").orderBy(F.desc("elpd_loo"), "model")) - 1)
-    best = ranked.filter(F.col("rank") == 0).select("_g", F.col("model").alias("_best"))
-    best_rows = pw.join(best, "_g").filter(F.col("model") == F.col("_best")).select(
-        "_g", "unit", "key", F.col("elpd_loo").alias("_best_elpd")
-    )
-    paired = pw.join(best_rows, ["_g", "unit", "key"]).groupBy("_g", "model").agg(
-        F.sqrt(F.count(F.lit(1)) * F.var_pop(F.col("_best_elpd") - F.col("elpd_loo"))).alias("dse")
-    )
-    top = ranked.filter(F.col("rank") == 0).select("_g", F.col("elpd_loo").alias("_top"))
-    weights = stacking_weights_per_group(pointwise) if per_site else stacking_weights(pointwise)
-    return (
-        ranked.join(top, "_g").join(paired, ["_g", "model"], "left").join(weights, ["_g", "model"], "left")
-        .select(
-            "site_name", "year", "model", F.col("rank").cast("int").alias("rank"), "n", "elpd_loo", "p_loo",
-            (F.col("_top") - F.col("elpd_loo")).alias("elpd_diff"), "se", "dse", "weight", "max_pareto_k",
-        )
-    )
+    ship_code()
+    together = F.array_sort(F.collect_list(F.struct("model", "w", *SCORES))).alias("scored")
+    groups = scores.groupBy("site_name", "year").agg(together)
+    schema = [field.split(" ")[0] for field in COMPARISON.split(", ")]
+
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for number in range(batch.num_rows):
+                models, s = scores_of(batch, number)
+                rows += comparison(
+                    batch.column("site_name")[number].as_py(), batch.column("year")[number].as_py(), models,
+                    row_sums(s["elpd_loo"], s["lppd"], s["covered"], s["w"]), s["pareto_k"].max(axis=0),
+                    lambda weights: log_density(s["elpd_loo"], s["w"], weights),
+                )
+            table = pa.Table.from_pylist(rows).select(schema)
+            for name, kind in (("site_name", pa.string()), ("year", pa.int32()), ("rank", pa.int32())):
+                table = table.set_column(schema.index(name), name, table[name].cast(kind))
+            yield from table.to_batches()
+
+    if per_site:
+        return groups.mapInArrow(each, COMPARISON)
+
+    ensure_checkpoint_dir(scores.sparkSession)
+    groups = groups.checkpoint()
+    named = groups.select(F.transform("scored", lambda one: one["model"]).alias("models")).first()
+    if named is None:
+        return scores.sparkSession.createDataFrame([], COMPARISON)
+    models = named["models"]
+
+    def over_all(of_group: Callable[[dict], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Sums and maxima of what ``of_group`` returns, over all groups."""
+        def partial(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                parts = np.array([of_group(scores_of(batch, number)[1]) for number in range(batch.num_rows)])
+                at = pa.array(range(parts.shape[1]), pa.int32())
+                yield pa.RecordBatch.from_arrays([at, pa.array(parts.sum(axis=0)), pa.array(parts.max(axis=0))], names=["at", "total", "most"])
+
+        summed = groups.select("scored").mapInArrow(partial, "at int, total double, most double").groupBy("at").agg(F.sum("total"), F.max("most"))
+        found = np.array(sorted(tuple(r) for r in summed.collect()))
+        return found[:, 1], found[:, 2]
+
+    def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        def derivatives(s: dict) -> np.ndarray:
+            value, g, H = log_density(s["elpd_loo"], s["w"], weights)
+            return np.concatenate([[value], g, H.ravel()])
+
+        total, k = over_all(derivatives)[0], len(models)
+        return float(total[0]), total[1 : 1 + k], total[1 + k :].reshape(k, k)
+
+    sums, _ = over_all(lambda s: row_sums(s["elpd_loo"], s["lppd"], s["covered"], s["w"]))
+    _, largest_k = over_all(lambda s: s["pareto_k"].max(axis=0))
+    rows = comparison(None, None, models, sums, largest_k, evaluate)
+    return scores.sparkSession.createDataFrame([[row[name] for name in schema] for row in rows], COMPARISON)
 
 
 def parameter_summary(fits: DataFrame) -> DataFrame:

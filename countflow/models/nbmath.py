@@ -116,6 +116,7 @@ class Fit:
     logpost: float
     converged: bool
     iterations: int
+    hessian: np.ndarray  # of the log likelihood and the prior of alpha alone, over (theta..., alpha)
     scales: dict = field(default_factory=dict)
 
 
@@ -151,23 +152,19 @@ def map_fit(
     converged = False
     it = 0
     for it in range(1, max_iter + 1):
-        neg = -H
-        ridge = 0.0
-        while True:
-            try:
-                np.linalg.cholesky(neg + ridge * np.eye(p + 1))
-                break
-            except np.linalg.LinAlgError:
-                ridge = max(1e-6, ridge * 10.0)
-        step = np.linalg.solve(neg + ridge * np.eye(p + 1), g)
-        step = np.clip(step, -5.0, 5.0)
+        # Where the objective is not concave, the absolute curvatures still lead upwards.
+        curves, axes = np.linalg.eigh(-H)
+        curves = np.maximum(np.abs(curves), 1e-10 * np.abs(curves).max())
+        step = axes @ ((axes.T @ g) / curves)
+        step *= min(1.0, 5.0 / max(float(np.max(np.abs(step))), 1e-300))
         scale = 1.0
         accepted = False
         for _ in range(40):
             cand_t = theta + scale * step[:p]
             cand_a = log_a + scale * step[p]
             cand = evaluate(cand_t, cand_a)
-            if np.isfinite(cand[0]) and cand[0] >= obj - 1e-10:
+            # Sums over many rows differ in their last digits from one order to the next.
+            if np.isfinite(cand[0]) and cand[0] >= obj - 1e-10 - 1e-11 * abs(obj):
                 accepted = True
                 break
             scale *= 0.5
@@ -191,21 +188,65 @@ def map_fit(
         cov = np.linalg.inv(-Ha)
     except np.linalg.LinAlgError:
         cov = np.full((p + 1, p + 1), np.nan)
-    return Fit(theta=theta, alpha=alpha, cov=cov, logpost=obj, converged=converged, iterations=it)
+    data_part = Ha.copy()
+    data_part[:p, :p] -= ph
+    return Fit(theta=theta, alpha=alpha, cov=cov, logpost=obj, converged=converged, iterations=it, hessian=data_part)
 
 
 def pooled_scale_update(effects: np.ndarray, variances: np.ndarray, hn_scale: float) -> float:
     """EM update of a pooling scale sigma with a HalfNormal(hn_scale) prior.
 
-    Maximises -k ln sigma - S / (2 sigma^2) - sigma^2 / (2 h^2) with
-    S = sum(u^2 + Var u), giving sigma^2 = h^2 (sqrt(k^2 + 4 S / h^2) - k) / 2.
+    The scale is estimated on the log scale: the update maximises
+    (1 - k) ln sigma - S / (2 sigma^2) - sigma^2 / (2 h^2) with S = sum(u^2 + Var u), giving
+    sigma^2 = h^2 (sqrt((k - 1)^2 + 4 S / h^2) - (k - 1)) / 2. Sites with little data then
+    keep the prior's scale, where the mode of sigma itself would drop to zero.
     """
-    k = effects.size
+    k = effects.size - 1
     S = float(np.sum(effects**2 + np.maximum(variances, 0.0)))
     h2 = hn_scale**2
     return math.sqrt(max(h2 * (math.sqrt(k * k + 4.0 * S / h2) - k) / 2.0, 1e-12))
 
 
+def settled_scales(fit: Fit, prior_mean: np.ndarray, base_precision: np.ndarray, blocks: list, scales: dict) -> dict:
+    """The pooling scales that EM reaches if the log likelihood is taken as quadratic around a fit.
+
+    Neither the effects nor their variances need the data again: both follow from
+    the fit's curvature under any scales.
+    """
+    p = len(prior_mean)
+    point = np.append(fit.theta, fit.alpha)
+    pull = np.append(precision_of(base_precision, blocks, scales) @ (fit.theta - prior_mean), 0.0)
+    mean = np.append(prior_mean, fit.alpha)
+
+    def updated(logs: np.ndarray) -> np.ndarray:
+        precision = np.zeros((p + 1, p + 1))
+        precision[:p, :p] = precision_of(base_precision, blocks, dict(zip(scales, np.exp(logs))))
+        cov = np.linalg.inv(precision - fit.hessian)
+        # The gradient of the likelihood equals the pull of the prior that the fit was made with.
+        theta = point + cov @ (pull - precision @ (point - mean))
+        return np.log([pooled_scale_update(theta[idx], np.diag(cov)[idx], h) for _, idx, h in blocks])
+
+    logs = np.log(list(scales.values()))
+    for _ in range(500):
+        once = updated(logs)
+        twice = updated(once)
+        step, bend = once - logs, twice - 2 * once + logs
+        if np.abs(twice - once).max() < 1e-9:
+            return dict(zip(scales, np.exp(twice).tolist()))
+        # EM slows down near small scales, so the search goes on along its last two steps (Varadhan and Roland, 2008).
+        far = min(max(np.linalg.norm(step) / max(np.linalg.norm(bend), 1e-300), 1.0), 64.0)
+        logs = updated(np.clip(logs + 2 * far * step + far**2 * bend, -10.0, 3.0))
+    return dict(zip(scales, np.exp(logs).tolist()))
+
+
+def precision_of(base: np.ndarray, blocks: list, scales: dict) -> np.ndarray:
+    """The prior precision with each block's effects at its scale."""
+    precision = base.copy()
+    for name, idx, _ in blocks:
+        precision[idx, idx] = 1.0 / scales[name] ** 2
+    return precision
+
+
 def fit_pooled(
     terms,
     prior_mean: np.ndarray,
@@ -214,38 +255,31 @@ def fit_pooled(
     theta0: np.ndarray,
     alpha0: float,
     alpha_rate: float,
-    outer: int = 50,
-    scale_tol: float = 1e-4,
-    inner_iter: int = 100,
+    rounds: int = 100,
+    scale_tol: float = 1e-5,
 ) -> Fit:
     """Posterior mode with partially pooled effect blocks.
 
     Each block ``(name, indices, h)`` has effects ~ Normal(0, sigma) with
-    sigma ~ HalfNormal(h); the scales are updated by EM between fits, since a
-    joint maximum would drive them to zero. ``inner_iter`` caps the Newton
-    steps between scale updates (a generalised EM), which saves evaluations
-    when each one is a distributed pass.
+    sigma ~ HalfNormal(h). A joint maximum would drive the scales to zero, so they
+    are set by EM, which is carried to its end on a quadratic likelihood between
+    fits. The returned coefficients are the joint mode at the returned scales;
+    ``converged`` says that both the last fit and the scales have settled.
     """
-    base_prec = np.diag(1.0 / np.asarray(prior_sd, dtype=float) ** 2)
+    prior_mean = np.asarray(prior_mean, dtype=float)
+    base = np.diag(1.0 / np.asarray(prior_sd, dtype=float) ** 2)
     scales = {name: h for name, _, h in blocks}
-    theta, alpha = np.array(theta0, dtype=float), alpha0
-    fit = None
-    for _ in range(outer):
-        prec = base_prec.copy()
-        for name, idx, _h in blocks:
-            prec[idx, idx] = 1.0 / scales[name] ** 2
-        fit = map_fit(terms, gaussian_prior(np.asarray(prior_mean, dtype=float), prec), theta, alpha, alpha_rate,
-                      max_iter=inner_iter)
-        theta, alpha = fit.theta, fit.alpha
-        changed = 0.0
-        for name, idx, h in blocks:
-            var = np.diag(fit.cov)[idx] if np.all(np.isfinite(fit.cov)) else np.zeros(len(idx))
-            new = pooled_scale_update(fit.theta[idx], var, h)
-            changed = max(changed, abs(new - scales[name]) / scales[name])
-            scales[name] = new
-        if not blocks or changed < scale_tol:
+    theta, alpha, settled, steps = np.array(theta0, dtype=float), alpha0, not blocks, 0
+    for _ in range(rounds):
+        fit = map_fit(terms, gaussian_prior(prior_mean, precision_of(base, blocks, scales)), theta, alpha, alpha_rate)
+        theta, alpha, steps = fit.theta, fit.alpha, steps + fit.iterations
+        fit.scales, fit.iterations = dict(scales), steps
+        if settled or not np.all(np.isfinite(fit.cov)):
             break
-    fit.scales = dict(scales)
+        new = settled_scales(fit, prior_mean, base, blocks, scales)
+        settled = max(abs(new[name] / scales[name] - 1) for name in new) < scale_tol
+        scales = new
+    fit.converged = fit.converged and settled
     return fit
 
 

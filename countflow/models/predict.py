@@ -1,56 +1,54 @@
 """Predictions from fitted models: expected counts, predictive draws and
-pointwise leave-one-out scores.
+leave-one-out scores.
 
-Expected counts are Column expressions over the fitted estimate array, so they
-stay in generated code. Draws need random numbers and run in ``mapInPandas``:
-parameter draws are shared by all rows of a group (seeded by model and group)
-and each row's count noise is seeded by its own key, so results do not depend
-on how rows are partitioned.
+Expected counts are Column expressions over the fitted estimates. For draws and
+scores, the rows of a group are packed into one row, which its fit joins once;
+NumPy then handles the group as whole arrays. Parameter draws are shared by
+all rows of a fit, and what is random about a single row depends on its id.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from countflow.functions.stats import hdi_of_sorted
+from countflow.models import draws as D
 from countflow.models import nbmath as M
+from countflow.models.fit import arrays_of, complete_rows, packed
 from countflow.session import ship_code
 
-GROUP_COLS = ["site_name", "year"]
+#: Rows whose scores are smoothed at once; bounds the memory of a task.
+ROWS_AT_ONCE = 256
 
 
-def stable_seed(*parts) -> int:
-    return zlib.crc32("|".join("" if p is None else str(p) for p in parts).encode("utf-8"))
-
-
-def _join_fits(inp: DataFrame, fits: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Attach each row's fitted parameters; groups are matched null-safely.
-
-    One row per fitted group, so the fitted side is small next to the rows.
-    """
-    renamed = fits.select(*[F.col(c).alias(f"_fit_{c}") for c in group_cols],
-                          "model", "estimate", "cov", "alpha", "alpha_sd")
-    cond = None
-    for c in group_cols:
-        e = inp[c].eqNullSafe(renamed[f"_fit_{c}"])
-        cond = e if cond is None else cond & e
-    return inp.join(renamed, cond).drop(*[f"_fit_{c}" for c in group_cols])
+def with_fits(rows: DataFrame, fits: DataFrame, group_cols: list[str], columns: list[str]) -> DataFrame:
+    """Attach columns of each row's fit. Groups without a name are matched like any other."""
+    named = fits.select(*[F.col(c).alias(f"_fit_{c}") for c in group_cols], *columns)
+    same = [rows[c].eqNullSafe(named[f"_fit_{c}"]) for c in group_cols]
+    return rows.join(named, same).drop(*[f"_fit_{c}" for c in group_cols])
 
 
 def expected_counts(inp: DataFrame, fits: DataFrame, spec, group_cols: list[str] | None = None) -> DataFrame:
-    """Add ``mu``, the expected count of each row under its group's fit."""
-    group_cols = group_cols or ["site_name"]
-    joined = _join_fits(inp, fits, group_cols)
+    """Add ``mu``, the expected count of each row under its group's fit, and the fit's ``estimate``, ``alpha`` and ``scales``."""
+    joined = with_fits(inp, fits, group_cols or ["site_name"], ["estimate", "alpha", "scales"])
     return joined.withColumn("mu", F.exp(spec.predictor(F.col("estimate"))))
 
 
+def with_row_ids(rows: DataFrame) -> DataFrame:
+    """Add ``row_id``, which follows from a row's values and tells repeated rows apart."""
+    values = [F.col(c) for c in rows.columns]
+    nth = F.row_number().over(Window.partitionBy(*values).orderBy(F.lit(1)))
+    # Nulls leave a hash as it is, so each value also says whether it is there.
+    return rows.withColumn("nth", nth).withColumn("row_id", F.xxhash64(*values, *[v.isNull() for v in values], "nth")).drop("nth")
+
+
 def parameter_draws(theta: np.ndarray, alpha: float, cov, n_draws: int, rng: np.random.Generator):
     """Draws of (theta, alpha) from the Laplace approximation; alpha on the log scale."""
     p = theta.size
@@ -71,140 +69,203 @@ def parameter_draws(theta: np.ndarray, alpha: float, cov, n_draws: int, rng: np.
     return thetas, alphas
 
 
-def psis_loo(ll: np.ndarray) -> tuple[float, float, float]:
-    """Pareto-smoothed importance-sampling leave-one-out score of one row.
-
-    ``ll`` holds the row's log likelihood under each parameter draw. Returns
-    (elpd_loo, lppd, pareto_k) following Vehtari, Gelman and Gabry (2017).
-    """
-    S = ll.size
-    lw = -ll - np.max(-ll)
-    tail = int(math.ceil(min(0.2 * S, 3.0 * math.sqrt(S))))
-    k = float("inf")
-    if tail >= 5 and S > tail + 1:
-        order = np.argsort(lw)
-        cutoff = lw[order[S - tail - 1]]
-        idx = order[S - tail:]
-        x = np.exp(lw[idx]) - math.exp(cutoff)
-        if np.all(np.isfinite(x)) and x[-1] > 0:
-            k, sigma = _gpd_fit(np.maximum(x, 1e-300))
-            if np.isfinite(k) and sigma > 0:
-                probs = (np.arange(1, tail + 1) - 0.5) / tail
-                if abs(k) < 1e-12:
-                    q = -np.log1p(-probs)
-                else:
-                    q = np.expm1(-k * np.log1p(-probs)) / k
-                lw[idx] = np.minimum(np.log(sigma * q + math.exp(cutoff)), 0.0)
-    lw = lw - _logsumexp(lw)
-    elpd = _logsumexp(lw + ll)
-    lppd = _logsumexp(ll) - math.log(S)
-    return float(elpd), float(lppd), float(k)
-
-
-def _logsumexp(v: np.ndarray) -> float:
-    m = float(np.max(v))
-    return m + math.log(float(np.sum(np.exp(v - m))))
-
-
-def _gpd_fit(x: np.ndarray) -> tuple[float, float]:
-    """Generalised Pareto shape and scale by the empirical Bayes method of
-    Zhang and Stephens (2009), with the weak prior on the shape used for PSIS."""
-    n = x.size
+def drawn_means(batch: pa.RecordBatch, number: int, spec, n_draws: int, seed: int) -> tuple[dict, np.ndarray, np.ndarray]:
+    """The packed rows of one group, their expected counts under each parameter draw (rows x draws), and the drawn dispersions."""
+    one = {name: batch.column(name)[number].as_py() for name in ("model", "site_name", "year", "estimate", "alpha", "cov")}
+    rows = arrays_of(batch.column("rows"), number)
+    name = "|".join("" if one[k] is None else str(one[k]) for k in ("model", "site_name", "year"))
+    rng = np.random.default_rng([seed, zlib.crc32(name.encode())])
+    thetas, alphas = parameter_draws(np.array(one["estimate"], dtype=float), one["alpha"], one["cov"], n_draws, rng)
+    return rows, np.exp(np.clip(spec.design(rows) @ thetas.T, -50.0, 50.0)), alphas
+
+
+def smoothed_tails(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log importance weights (rows x draws) with the largest ones replaced by quantiles of a fitted Pareto tail, and its shape."""
+    rows, draws = weights.shape
+    tail = int(math.ceil(min(0.2 * draws, 3.0 * math.sqrt(draws))))
+    if tail < 5 or draws <= tail + 1:
+        return weights, np.full(rows, np.inf)
+    order = np.argsort(weights, axis=1)
+    last = order[:, -tail:]
+    cutoff = np.take_along_axis(weights, order[:, -tail - 1 : -tail], axis=1)
+    excess = np.exp(np.take_along_axis(weights, last, axis=1)) - np.exp(cutoff)
+    shape, scale = pareto_fit(np.maximum(excess, 1e-300))
+    usable = np.isfinite(shape) & np.isfinite(scale) & (scale > 0) & (excess[:, -1] > 0)
+    k = np.where(np.abs(shape) < 1e-12, 1e-12, shape)[:, None]
+    quantiles = np.expm1(-k * np.log1p(-(np.arange(1, tail + 1) - 0.5) / tail)) / k
+    with np.errstate(invalid="ignore", divide="ignore"):
+        smooth = np.minimum(np.log(scale[:, None] * quantiles + np.exp(cutoff)), 0.0)
+    result = weights.copy()
+    np.put_along_axis(result, last, np.where(usable[:, None], smooth, np.take_along_axis(weights, last, axis=1)), axis=1)
+    return result, np.where(usable, shape, np.inf)
+
+
+def pareto_fit(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Generalised Pareto shape and scale of each row of ascending values, by the empirical Bayes method of
+    Zhang and Stephens (2009), with the weak prior on the shape used for importance weights."""
+    n = x.shape[1]
     m = 30 + int(math.sqrt(n))
-    quartile = x[max(int(n / 4 + 0.5) - 1, 0)]
-    b = 1.0 - np.sqrt(m / (np.arange(1, m + 1) - 0.5))
-    b = b / (3.0 * quartile) + 1.0 / x[-1]
-    ks = np.mean(np.log1p(-b[:, None] * x[None, :]), axis=1)
-    profile = n * (np.log(-b / ks) - ks - 1.0)
-    weights = 1.0 / np.sum(np.exp(profile[None, :] - profile[:, None]), axis=1)
-    keep = weights >= 10 * np.finfo(float).eps
-    weights, b = weights[keep], b[keep]
-    weights = weights / weights.sum()
-    b_hat = float(np.sum(b * weights))
-    k_hat = float(np.mean(np.log1p(-b_hat * x)))
-    sigma = -k_hat / b_hat
-    k_hat = (n * k_hat + 10 * 0.5) / (n + 10)
-    return -k_hat, sigma
+    quartile = x[:, [max(int(n / 4 + 0.5) - 1, 0)]]
+    with np.errstate(all="ignore"):
+        b = (1.0 - np.sqrt(m / (np.arange(1, m + 1) - 0.5))) / (3.0 * quartile) + 1.0 / x[:, [-1]]
+        ks = np.log1p(-b[:, :, None] * x[:, None, :]).mean(axis=2)
+        profile = n * (np.log(-b / ks) - ks - 1.0)
+        weights = np.exp(profile - np.nanmax(profile, axis=1, keepdims=True))
+        weights = np.where(weights >= 10 * np.finfo(float).eps, weights, 0.0)
+        b_hat = (b * weights).sum(axis=1) / weights.sum(axis=1)
+        k_hat = np.log1p(-b_hat[:, None] * x).mean(axis=1)
+        return -(n * k_hat + 5.0) / (n + 10), -k_hat / b_hat
 
 
-DRAWS_FIELDS = [
-    T.StructField("model", T.StringType()),
-    T.StructField("site_name", T.StringType()),
-    T.StructField("year", T.IntegerType()),
-    # The row's own site; differs from site_name when one fit covers all sites.
-    T.StructField("unit", T.StringType()),
-    T.StructField("key", T.TimestampNTZType()),
-    T.StructField("y", T.LongType()),
-]
+def log_sum_exp(v: np.ndarray) -> np.ndarray:
+    top = v.max(axis=-1, keepdims=True)
+    return (top + np.log(np.exp(v - top).sum(axis=-1, keepdims=True)))[..., 0]
 
 
-def _simulate(inp: DataFrame, fits: DataFrame, spec, group_cols: list[str], n_draws: int, seed: int, mode: str):
-    ship_code()
-    extra = [c for c in ["year"] if c not in inp.columns]
-    base = inp.withColumns({c: F.lit(None).cast("int") for c in extra})
-    if "unit" not in base.columns:
-        base = base.withColumn("unit", F.col("site_name"))
-    joined = _join_fits(base, fits, group_cols)
-    joined = joined.withColumn("_gid", F.concat_ws("|", F.col("model"), *[F.coalesce(F.col(c).cast("string"), F.lit("<null>")) for c in GROUP_COLS]))
-
-    if mode == "draws":
-        schema = T.StructType(DRAWS_FIELDS + [T.StructField("draws", T.ArrayType(T.LongType()))])
-    else:
-        schema = T.StructType(DRAWS_FIELDS + [
-            T.StructField("elpd_loo", T.DoubleType()),
-            T.StructField("lppd", T.DoubleType()),
-            T.StructField("pareto_k", T.DoubleType()),
-        ])
-    names = [f.name for f in schema.fields]
-
-    def run(batches):
-        cache: dict = {}
-        for pdf in batches:
-            out = []
-            for gid, g in pdf.groupby("_gid", sort=False):
-                if gid not in cache:
-                    first = g.iloc[0]
-                    cov = first["cov"]
-                    cov = None if cov is None else [list(r) for r in cov]
-                    rng = np.random.default_rng(stable_seed(seed, gid))
-                    cache[gid] = parameter_draws(np.array(first["estimate"], dtype=float), float(first["alpha"]), cov, n_draws, rng)
-                thetas, alphas = cache[gid]
-                eta = np.clip(spec.design(g) @ thetas.T, -50.0, 50.0)
-                mu = np.exp(eta)
-                ys = g["y"].to_numpy(dtype=float)
-                part = g[["model", "site_name", "year", "unit", "key", "y"]].copy()
-                if mode == "draws":
-                    draws = []
-                    for i, (unit, key) in enumerate(zip(part["unit"].tolist(), part["key"].tolist())):
-                        # Each row's noise depends only on its own key.
-                        rng = np.random.default_rng(stable_seed(seed, gid, unit, key))
-                        draws.append(rng.poisson(rng.gamma(alphas, mu[i] / alphas)).astype(np.int64).tolist())
-                    part["draws"] = draws
-                else:
-                    scores = [psis_loo(M.nb_loglik(np.full(n_draws, ys[i]), mu[i], alphas)) for i in range(len(ys))]
-                    part["elpd_loo"] = [v[0] for v in scores]
-                    part["lppd"] = [v[1] for v in scores]
-                    part["pareto_k"] = [v[2] for v in scores]
-                out.append(part)
-            if out:
-                frame = pd.concat(out, ignore_index=True)[names]
-                frame["year"] = frame["year"].astype("Int32")
-                yield frame
-
-    return joined.mapInPandas(run, schema)
+def psis_loo(ll: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pareto-smoothed importance-sampling leave-one-out scores.
+
+    ``ll`` holds each row's log likelihood under each parameter draw. Returns
+    elpd_loo, lppd and pareto_k per row, following Vehtari, Gelman and Gabry (2017).
+    """
+    if ll.ndim == 1:
+        return tuple(v[0] for v in psis_loo(ll[None, :]))
+    weights = -ll - (-ll).max(axis=1, keepdims=True)
+    weights, k = smoothed_tails(weights)
+    weights = weights - log_sum_exp(weights)[:, None]
+    return log_sum_exp(weights + ll), log_sum_exp(ll) - math.log(ll.shape[1]), k
+
+
+DRAWS_SCHEMA = "model string, site_name string, year int, key timestamp_ntz, y bigint, draws array<bigint>"
 
 
 def predictive_draws(inp: DataFrame, fits: DataFrame, spec, group_cols: list[str] | None = None,
                      n_draws: int = 200, seed: int = 0) -> DataFrame:
-    """``n_draws`` posterior predictive counts for every row."""
-    return _simulate(inp, fits, spec, group_cols or ["site_name"], n_draws, seed, "draws")
+    """``n_draws`` posterior predictive counts for every row with all its covariates.
+
+    Rows travel in packs of one group and calendar year, each with one copy of its
+    fit. Repeated rows get draws of their own.
+    """
+    ship_code()
+    group_cols = group_cols or ["site_name"]
+    cols = spec.required_columns()
+    rows = with_row_ids(complete_rows(inp.select(*group_cols, "key", "y", *cols), cols)).withColumn("pack", F.year("key"))
+    packs = packed(rows, [*group_cols, "pack"], ["row_id", "key", "y", *cols])
+    joined = with_fits(packs, fits, group_cols, ["model", "estimate", "cov", "alpha"])
+    if "year" not in group_cols:
+        joined = joined.withColumn("year", F.lit(None).cast("int"))
+
+    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                rows, means, alphas = drawn_means(batch, k, spec, n_draws, seed)
+                counts = D.negative_binomial(means, alphas, D.cell_keys(rows["row_id"], n_draws, seed))
+                content, n = batch.column("rows")[k].values, len(counts)
+                same = lambda name, kind: pa.array([batch.column(name)[k].as_py()] * n, kind)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        same("model", pa.string()), same("site_name", pa.string()), same("year", pa.int32()), content.field("key"),
+                        content.field("y"), pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * n_draws, counts.ravel()),
+                    ],
+                    names=["model", "site_name", "year", "key", "y", "draws"],
+                )
+
+    return joined.mapInArrow(draw, DRAWS_SCHEMA)
+
+
+SCORES = ["elpd_loo", "lppd", "pareto_k", "covered"]
+
+
+def loo_scores(packs: DataFrame, fits: DataFrame, spec, group_cols: list[str] | None = None,
+               n_draws: int = 400, seed: int = 0, prob: float = 0.9) -> DataFrame:
+    """Score every distinct row of packed groups (see ``fit.patterns``) under their fits.
+
+    Returns the group, ``model``, ``w`` (how often each distinct row occurs) and one array each, in the
+    same order: ``elpd_loo``, ``lppd``, ``pareto_k`` and ``covered``, which says whether the count lies in the narrowest
+    interval with ``prob`` of its predictive draws.
+    """
+    ship_code()
+    group_cols = group_cols or ["site_name"]
+    joined = with_fits(packs, fits, group_cols, ["model", "estimate", "cov", "alpha"])
+    if "year" not in group_cols:
+        joined = joined.withColumn("year", F.lit(None).cast("int"))
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for k in range(batch.num_rows):
+                rows, means, alphas = drawn_means(batch, k, spec, n_draws, seed)
+                y, parts = rows["y"].astype(float), []
+                for at in range(0, len(y), ROWS_AT_ONCE):
+                    mean, count = means[at : at + ROWS_AT_ONCE], y[at : at + ROWS_AT_ONCE, None]
+                    ids = np.arange(at, at + len(mean))
+                    low, high = narrowest(np.sort(D.negative_binomial(mean, alphas, D.cell_keys(ids, n_draws, seed)), axis=1), prob)
+                    parts.append([*psis_loo(M.nb_loglik(count, mean, alphas)), ((low <= count[:, 0]) & (count[:, 0] <= high)).astype(float)])
+                found.append([rows["w"].astype(float), *[np.concatenate(part) for part in zip(*parts)]])
+            columns = [pa.array([one[c] for one in found], pa.list_(pa.float64())) for c in range(1 + len(SCORES))]
+            kept = [batch.column(name) for name in ("site_name", "year", "model")]
+            yield pa.RecordBatch.from_arrays([*kept, *columns], names=["site_name", "year", "model", "w", *SCORES])
+
+    arrays = ", ".join(f"{name} array<double>" for name in ["w", *SCORES])
+    return joined.mapInArrow(score, f"site_name string, year int, model string, {arrays}")
+
+
+#: Counts less likely than this are left out of a predicted distribution.
+LEAST_SHARE = 1e-4
+#: Points at which the uncertainty of a fitted level is weighed.
+LEVELS = 21
+
+
+def count_shares(level: float, sd: float, alpha: float) -> tuple[np.ndarray, np.ndarray, float, float]:
+    """The predictive distribution of counts whose log mean is normal around ``level``.
+
+    Returns the counts that have at least ``LEAST_SHARE``, their shares, and the mean and
+    deviation of the whole distribution.
+    """
+    points, weights = np.polynomial.hermite_e.hermegauss(LEVELS)
+    weights = weights / weights.sum()
+    means = np.exp(np.clip(level + sd * points, -50.0, 50.0))
+    mean = float(weights @ means)
+    spread = math.sqrt(float(weights @ (means + means**2 * (1 + 1 / alpha))) - mean**2)
+    counts = np.arange(int(mean + 12 * spread) + 10)
+    shares = weights @ np.exp(M.nb_loglik(counts[None, :], means[:, None], alpha))
+    return counts[shares >= LEAST_SHARE], shares[shares >= LEAST_SHARE], mean, spread
+
+
+def predicted_counts(fits: DataFrame) -> DataFrame:
+    """The predictive distribution of each level of fits whose terms are log means, such as the hours of a periodic profile.
+
+    Returns ``site_name``, ``year``, ``level`` (the number of the term), ``value``, ``share``, ``mean`` and ``sd``. A
+    distribution follows from its fit alone, so no observed row is needed.
+    """
+    ship_code()
+
+    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for site, year, estimate, sd, alpha in zip(*[column.to_pylist() for column in batch.columns]):
+                for level, (center, width) in enumerate(zip(estimate, sd)):
+                    values, shares, mean, deviation = count_shares(center, width or 0.0, alpha)
+                    same = lambda value, kind: pa.array([value] * len(values), kind)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            same(site, pa.string()), same(year, pa.int32()), same(level, pa.int32()), pa.array(values, pa.int64()),
+                            pa.array(shares), same(mean, pa.float64()), same(deviation, pa.float64()),
+                        ],
+                        names=["site_name", "year", "level", "value", "share", "mean", "sd"],
+                    )
+
+    return fits.select("site_name", "year", "estimate", "sd", "alpha").mapInArrow(
+        spread, "site_name string, year int, level int, value long, share double, mean double, sd double"
+    )
 
 
-def pointwise_loo(inp: DataFrame, fits: DataFrame, spec, group_cols: list[str] | None = None,
-                  n_draws: int = 400, seed: int = 0) -> DataFrame:
-    """Per row: PSIS leave-one-out expected log predictive density, lppd and
-    the Pareto shape of the importance weights."""
-    return _simulate(inp, fits, spec, group_cols or ["site_name"], n_draws, seed, "loo")
+def narrowest(ascending: np.ndarray, prob: float) -> tuple[np.ndarray, np.ndarray]:
+    """The first narrowest interval with ``prob`` of each row's values."""
+    n = ascending.shape[1]
+    k = int(prob * n)
+    widths = ascending[:, k:] - ascending[:, : n - k]
+    at = widths.argmin(axis=1)[:, None]
+    return np.take_along_axis(ascending, at, axis=1)[:, 0], np.take_along_axis(ascending, at + k, axis=1)[:, 0]
 
 
 def predictive_summary(draws: DataFrame, prob: float = 0.9) -> DataFrame:
@@ -213,7 +274,7 @@ def predictive_summary(draws: DataFrame, prob: float = 0.9) -> DataFrame:
     hdi = hdi_of_sorted(sorted_draws, prob)
     mean = F.aggregate(F.col("draws"), F.lit(0).cast("bigint"), lambda acc, x: acc + x) / F.size(F.col("draws"))
     return draws.select(
-        "model", "site_name", "year", "unit", "key", "y",
+        "model", "site_name", "year", "key", "y",
         mean.cast("double").alias("mean"),
         hdi.getField("low").alias("hdi_low"),
         hdi.getField("high").alias("hdi_high"),

@@ -8,9 +8,10 @@ Every model reads a standard model input with columns ``site_name``, ``key``
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,20 +31,25 @@ class ModelSpec:
     # Replace the intercept prior mean by the log of the group's mean count.
     centre_intercept: bool = False
     uses: list[str] = field(default_factory=list)
+    # The last parameter is the level of the row's own site, in a model of all sites.
+    site_level: bool = False
 
     @property
     def size(self) -> int:
         return len(self.terms)
 
-    def design(self, pdf: pd.DataFrame) -> np.ndarray:
-        n = len(pdf)
-        cols = [np.ones(n), pdf["t"].to_numpy(dtype=float)]
+    def design(self, rows: Mapping[str, np.ndarray]) -> np.ndarray:
+        """The design matrix of rows given as one array per column."""
+        t = np.asarray(rows["t"], dtype=float)
+        cols = [np.ones(len(t)), t]
         if "weekday" in self.uses:
-            cols += list(np.eye(WEEKDAYS)[pdf["weekday"].to_numpy(dtype=int)].T)
+            cols += list(np.eye(WEEKDAYS)[np.asarray(rows["weekday"], dtype=int)].T)
         if "month" in self.uses:
-            cols += list(np.eye(MONTHS)[pdf["month"].to_numpy(dtype=int)].T)
+            cols += list(np.eye(MONTHS)[np.asarray(rows["month"], dtype=int)].T)
         if "weather" in self.uses:
-            cols += [pdf[c].to_numpy(dtype=float) for c in WEATHER]
+            cols += [np.asarray(rows[c], dtype=float) for c in WEATHER]
+        if self.site_level:
+            cols.append(np.ones(len(t)))
         return np.column_stack(cols)
 
     def predictor(self, theta: Column) -> Column:
@@ -59,7 +65,14 @@ class ModelSpec:
         if "weather" in self.uses:
             for i, c in enumerate(WEATHER):
                 eta = eta + F.get(theta, offset + i) * F.col(c)
-        return eta
+            offset += len(WEATHER)
+        return eta + F.get(theta, offset) if self.site_level else eta
+
+    def weather_part(self, theta: Column) -> Column:
+        """The share of the linear predictor that comes from the weather."""
+        offset = self.size - len(WEATHER)
+        first, *others = [F.get(theta, offset + i) * F.col(c) for i, c in enumerate(WEATHER)]
+        return sum(others, first)
 
     def required_columns(self) -> list[str]:
         cols = ["t"]
@@ -127,64 +140,21 @@ def nested_suite(centre: bool = False) -> list[ModelSpec]:
     return [trend(centre), weekday_pooled(centre), month_pooled(centre), weather(centre)]
 
 
-@dataclass
-class MultiSiteSpec:
-    """One model over all sites: trend, log rain, raw wind and temperature, a
-    random month intercept and a fixed effect per site (first site baseline).
+def all_sites(effects: bool = True) -> ModelSpec:
+    """One model over all sites: trend, and with ``effects`` a random month intercept, log rain, raw wind and temperature.
 
-    Explicit wide priors: intercept ~ N(0, 10), slopes ~ N(0, 1), site effects
-    ~ N(0, 5), month effects ~ N(0, sigma_m) with sigma_m ~ HN(1).
-    ``with_effects=False`` keeps the trend only.
+    Explicit wide priors: intercept ~ N(0, 10), slopes ~ N(0, 1), month effects
+    ~ N(0, sigma_m) with sigma_m ~ HN(1). With ``effects``, each site but the first
+    also has a level of its own, ~ N(0, ``SITE_SD``); see ``fit.fit_all_sites``.
     """
+    if not effects:
+        return ModelSpec("multi_site_trend", ["gamma", "beta"], [0.0, 0.0], [10.0, 1.0])
+    return ModelSpec(
+        "multi_site", ["gamma", "beta", *_month_terms(), "beta_rain", "beta_wind", "beta_temp"],
+        [0.0] * (5 + MONTHS), [10.0, 1.0] + [1.0] * (3 + MONTHS),
+        blocks=[("sigma_month", list(range(2, 2 + MONTHS)), 1.0)], uses=["month", "weather"], site_level=True,
+    )
 
-    sites: list[str]
-    with_effects: bool = True
-    alpha_rate: float = 1.0
-    name: str = "multi_site"
-
-    @property
-    def terms(self) -> list[str]:
-        if not self.with_effects:
-            return ["gamma", "beta"]
-        return (["gamma", "beta", "beta_rain", "beta_wind", "beta_temp"] + _month_terms()
-                + [f"site[{s}]" for s in self.sites[1:]])
-
-    @property
-    def size(self) -> int:
-        return len(self.terms)
-
-    @property
-    def prior_mean(self) -> list[float]:
-        return [0.0] * self.size
-
-    @property
-    def prior_sd(self) -> list[float]:
-        if not self.with_effects:
-            return [10.0, 1.0]
-        return [10.0, 1.0, 1.0, 1.0, 1.0] + [1.0] * MONTHS + [5.0] * (len(self.sites) - 1)
 
-    @property
-    def blocks(self) -> list[tuple[str, list[int], float]]:
-        if not self.with_effects:
-            return []
-        return [("sigma_month", list(range(5, 5 + MONTHS)), 1.0)]
-
-    def design(self, pdf: pd.DataFrame) -> np.ndarray:
-        n = len(pdf)
-        cols = [np.ones(n), pdf["t"].to_numpy(dtype=float)]
-        if self.with_effects:
-            cols += [pdf[c].to_numpy(dtype=float) for c in WEATHER]
-            cols += list(np.eye(MONTHS)[pdf["month"].to_numpy(dtype=int)].T)
-            site = pdf["site_index"].to_numpy(dtype=int)
-            cols += [(site == i).astype(float) for i in range(1, len(self.sites))]
-        return np.column_stack(cols)
-
-    def predictor(self, theta: Column) -> Column:
-        eta = F.get(theta, 0) + F.get(theta, 1) * F.col("t")
-        if self.with_effects:
-            for i, c in enumerate(WEATHER):
-                eta = eta + F.get(theta, 2 + i) * F.col(c)
-            eta = eta + F.get(theta, F.lit(5) + F.col("month"))
-            site_term = F.when(F.col("site_index") > 0, F.get(theta, F.lit(5 + MONTHS - 1) + F.col("site_index")))
-            eta = eta + F.coalesce(site_term, F.lit(0.0))
-        return eta
+#: Prior deviation of a site's level from that of the first site, on the log scale.
+SITE_SD = 5.0

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countflow.functions.time import parse_report_time, period_start
+from countflow.session import ensure_checkpoint_dir
 
 SECTIONS = ["wind", "rain", "temp"]
 
@@ -141,16 +142,16 @@ def _field(names: Column, values: Column, header: str) -> Column:
 
 
 def report_rows(lines: DataFrame) -> DataFrame:
-    """Every data line of the three sections with its section's header.
+    """Every header and data line of the three sections with its section's header.
 
-    Returns ``(source_file, section, block, line_no, stamp, blocks, is_first,
+    Returns ``(source_file, section, block, line_no, role, stamp, blocks, is_first,
     names, values)``: ``stamp`` is the parsed end-of-period time, ``names``
     the header's column names and ``values`` the line's fields; ``is_first``
     marks the one row per file and section with the earliest stamp (the
     previous year's last hour), the lowest line on ties. Typed columns are
     read per series, after the rows are narrowed to that series' section.
     """
-    data = sectioned_lines(lines).filter(F.col("role") == "data")
+    data = sectioned_lines(lines).filter(F.col("role") != "title")
     with_stamp = data.withColumn("stamp", parse_report_time(_field(F.col("names"), F.col("values"), STAMP_COLUMN)))
     whole_file = Window.partitionBy("source_file")
     point = F.struct("stamp", "line_no")
@@ -162,7 +163,7 @@ def report_rows(lines: DataFrame) -> DataFrame:
     for i, first in firsts.items():
         is_first = F.when(F.col("block") == i, F.coalesce(point == first, F.lit(False))).otherwise(is_first)
     return with_stamp.withColumn("is_first", is_first).select(
-        "source_file", "section", "block", "line_no", "stamp", "blocks", "is_first", "names", "values",
+        "source_file", "section", "block", "line_no", "role", "stamp", "blocks", "is_first", "names", "values",
     )
 
 
@@ -191,7 +192,7 @@ def weather_series(rows: DataFrame, section: str, check: bool = True) -> DataFra
         F.trim(_field(F.col("names"), F.col("values"), f.header)).try_cast(f.dtype).alias(f.name)
         for f in SERIES_FIELDS[section]
     ]
-    return sec.filter(~F.col("is_first")).select(period_start(F.col("stamp")).alias("record_time"), *fields)
+    return sec.filter((F.col("role") == "data") & ~F.col("is_first")).select(period_start(F.col("stamp")).alias("record_time"), *fields)
 
 
 def structure_report(lines: DataFrame) -> DataFrame:
@@ -236,14 +237,15 @@ def structure_report(lines: DataFrame) -> DataFrame:
 LISTED = 20
 
 
-def validate_sections(lines: DataFrame, sections: list[str] = SECTIONS) -> None:
+def validate_sections(lines: DataFrame, rows: DataFrame, sections: list[str] = SECTIONS) -> None:
     """Fail before anything is written when a report lacks one of
     ``sections`` or a column a series needs.
 
-    Only one small row per file and section reaches the driver.
+    ``rows`` are the parsed ``lines`` (see ``report_rows``), best stored before. Only
+    one small row per file and section reaches the driver.
     """
     present = (
-        sectioned_lines(lines)
+        rows.filter(F.col("role") == "header")
         .groupBy("source_file", "section")
         .agg(F.max("names").alias("names"))
     )
@@ -259,3 +261,16 @@ def validate_sections(lines: DataFrame, sections: list[str] = SECTIONS) -> None:
         listing = ", ".join(f"{r.source_file}:{r.section}" for r in bad[:LISTED])
         listing += " and more" if len(bad) > LISTED else ""
         raise ReportStructureError(f"weather reports lack a section or a required column: {listing}")
+
+
+def checked_series(lines: DataFrame) -> dict[str, DataFrame]:
+    """The three series of report lines, by section.
+
+    The job fails if a report lacks any of its sections or a column they need. The
+    parsed reports are checkpointed once (they do not grow with the counts), so
+    this check, the series and any join built on them read stored rows.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    rows = report_rows(lines).checkpoint()
+    validate_sections(lines, rows)
+    return {section: weather_series(rows, section) for section in SECTIONS}

@@ -230,3 +230,31 @@ def rain_lag_effect(hourly: DataFrame, rain_hours: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("rows"), F.avg("count_incoming").alias("mean_incoming"), F.avg("count_outgoing").alias("mean_outgoing")
         )
     )
+
+
+def rain_travel_timing(counts: DataFrame, rain_hours: DataFrame) -> DataFrame:
+    """Whether people travel earlier or later when it rains, per site, day type and half of the day.
+
+    Each half of a date is wet if any of its hours has rain, dry if it has readings but
+    none above 0. The mean hour of travel is weighted by the trips of both directions.
+    """
+    half = lambda hour: F.when(hour < 12, F.lit("am")).otherwise(F.lit("pm"))
+    weather = rain_hours.filter("rainfall IS NOT NULL").groupBy(
+        F.to_date("record_time").alias("date"), half(F.hour("record_time")).alias("half_day")
+    ).agg((F.max("rainfall") > 0).alias("wet"))
+    trips = F.coalesce("count_incoming", F.lit(0)) + F.coalesce("count_outgoing", F.lit(0))
+    # One row per site and half of a date before the weather is looked up.
+    halves = counts.filter("record_time IS NOT NULL").groupBy(
+        "site_name", F.to_date("record_time").alias("date"), half(F.col("hour")).alias("half_day")
+    ).agg(F.sum(trips).alias("trips"), F.sum(trips * F.col("hour")).alias("trip_hours"))
+    sums = halves.join(weather, ["date", "half_day"], "left").groupBy(
+        "site_name", (F.weekday("date") >= 5).cast("int").alias("day_type"), "half_day"
+    ).agg(*[
+        F.coalesce(F.sum(F.when(when, F.col(c))), F.lit(0)).cast("long").alias(f"{name}_{c}")
+        for name, when in (("dry", ~F.col("wet")), ("wet", F.col("wet"))) for c in ("trips", "trip_hours")
+    ])
+    mean = lambda name: F.when(F.col(f"{name}_trips") != 0, F.col(f"{name}_trip_hours") / F.col(f"{name}_trips"))
+    return sums.select(
+        "site_name", "day_type", "half_day", "dry_trips", "wet_trips", mean("dry").alias("dry_mean_hour"), mean("wet").alias("wet_mean_hour"),
+        (60 * (mean("wet") - mean("dry"))).alias("shift_minutes"),
+    )

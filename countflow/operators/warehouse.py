@@ -1,86 +1,48 @@
 """Warehouse tables: consecutive surrogate ids and load-time constraint checks.
 
 Consecutive ids from 1 in a global order are assigned without a global window.
-Rows are split into ordered buckets (for example site name, then day); one
-small aggregation counts each bucket, offsets are running sums over those
-counts - over the coarse buckets, and within each coarse bucket over its fine
-buckets - and each row adds its ``row_number`` inside its fine bucket. Only
-bucket counts are ever ordered as a whole, and a fine bucket is small (one site
-for one day), whatever the size of the table.
+Rows are dealt out by ranges and stored in order. A row's id is its place within its
+part plus the rows in the parts before, and only one count per part reaches the
+driver. A busy site or day simply spreads over several parts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from itertools import accumulate
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-def _key_text(c: Column) -> Column:
-    """A NULL-free join key that keeps NULL distinct from every value."""
-    return F.concat(F.when(c.isNull(), F.lit("N")).otherwise(F.lit("V")), F.coalesce(c.cast("string"), F.lit("")))
+from countflow.session import ensure_checkpoint_dir
 
 
-def consecutive_ids(
-    df: DataFrame,
-    name: str,
-    order: list[Column],
-    coarse: list[Column],
-    fine: list[Column],
-) -> DataFrame:
-    """Add ``name``: 1 to n without gaps, following ``order`` (ascending, NULLs first).
+def consecutive_ids(df: DataFrame, name: str, order: list[str]) -> DataFrame:
+    """Add ``name``: 1 to n without gaps, following the columns of ``order`` (ascending, NULLs first).
 
-    ``coarse`` and ``fine`` are bucket expressions whose ascending order (NULLs
-    first) agrees with ``order``: every row of an earlier bucket precedes every
-    row of a later one. Ties in ``order`` are broken by all columns, so a rerun
-    numbers the rows the same way.
+    Ties are broken by all other columns, so a rerun numbers the rows the same way.
     """
-    nc, nf = len(coarse), len(fine)
-    typed = [f"_b{i}" for i in range(nc + nf)]
-    keys = [f"_k{i}" for i in range(nc + nf)]
-    buckets = df.select(
-        "*",
-        *[e.alias(t) for e, t in zip(coarse + fine, typed)],
-    ).withColumns({k: _key_text(F.col(t)) for k, t in zip(keys, typed)})
-    counts = buckets.groupBy(*keys, *typed).agg(F.count(F.lit(1)).alias("_n"))
-    coarse_totals = counts.groupBy(*keys[:nc], *typed[:nc]).agg(F.sum("_n").alias("_nc"))
-    coarse_order = [F.col(t).asc_nulls_first() for t in typed[:nc]]
-    before = Window.orderBy(*coarse_order).rowsBetween(Window.unboundedPreceding, -1)
-    coarse_offsets = coarse_totals.withColumn("_oc", F.coalesce(F.sum("_nc").over(before), F.lit(0))).select(
-        *keys[:nc], "_oc"
-    )
-    fine_order = [F.col(t).asc_nulls_first() for t in typed[nc:]]
-    within = Window.partitionBy(*keys[:nc]).orderBy(*fine_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        counts.withColumn("_of", F.coalesce(F.sum("_n").over(within), F.lit(0)))
-        .join(coarse_offsets, keys[:nc])
-        .select(*keys, (F.col("_oc") + F.col("_of")).alias("_offset"))
-    )
-    tie_break = [F.col(c).asc_nulls_first() for c in df.columns]
-    in_bucket = Window.partitionBy(*keys).orderBy(*[o for o in order], *tie_break)
-    numbered = buckets.join(offsets, keys).withColumn(
-        name, (F.col("_offset") + F.row_number().over(in_bucket)).cast("bigint")
-    )
-    return numbered.select(name, *df.columns)
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = [F.col(c).asc_nulls_first() for c in [*order, *[c for c in df.columns if c not in order]]]
+    # The generated number holds the part in its upper bits and the place within it in the lower 33.
+    placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn(name, F.monotonically_increasing_id()).checkpoint()
+    counts = dict(placed.groupBy(F.shiftright(name, 33).alias("part")).count().collect())
+    parts = sorted(counts)
+    before = dict(zip(parts, accumulate([0, *[counts[p] for p in parts]])))
+    shift = F.lit(1).cast("long")
+    if parts:
+        starts = F.array(*[F.lit(before.get(p, 0)).cast("long") for p in range(parts[-1] + 1)])
+        shift = F.get(starts, F.shiftright(name, 33).cast("int")) + 1
+    return placed.select((F.col(name).bitwiseAND((1 << 33) - 1) + shift).alias(name), *df.columns)
 
 
 def by_site_and_time(df: DataFrame, name: str) -> DataFrame:
-    """Ids in ascending site name, then time (NULLs first), bucketed by site and day."""
-    return consecutive_ids(
-        df, name,
-        order=[F.col("site_name").asc_nulls_first(), F.col("record_time").asc_nulls_first()],
-        coarse=[F.col("site_name")],
-        fine=[F.to_date("record_time")],
-    )
+    """Ids in ascending site name, then time (NULLs first)."""
+    return consecutive_ids(df, name, ["site_name", "record_time"])
 
 
 def by_time(df: DataFrame, name: str) -> DataFrame:
-    """Ids in ascending time (NULLs first), bucketed by year and day."""
-    return consecutive_ids(
-        df, name,
-        order=[F.col("record_time").asc_nulls_first()],
-        coarse=[F.year("record_time")],
-        fine=[F.to_date("record_time")],
-    )
+    """Ids in ascending time (NULLs first)."""
+    return consecutive_ids(df, name, ["record_time"])
 
 
 def site_table(counts: DataFrame) -> DataFrame:

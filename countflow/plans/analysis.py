@@ -55,6 +55,10 @@ def rain_lag_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.rain_lag_effect(hourly_frame(spark, source_dir), rain_lookaround(spark, source_dir))
 
 
+def rain_travel_timing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.rain_travel_timing(counter_data_frame(spark, source_dir), rain_lookaround(spark, source_dir))
+
+
 # Expected-result SQL (DuckDB dialect) over the raw tables registered as views.
 
 _DAILY = f"WITH daily AS ({DAILY_COUNTS_SQL})"
@@ -180,3 +184,23 @@ SELECT site_name, lag_hours, CAST(ceil(round(mm, 3)) AS INTEGER) AS rain_mm, cou
        avg(count_incoming) AS mean_incoming, avg(count_outgoing) AS mean_outgoing
 FROM amounts GROUP BY ALL
 """
+
+RAIN_TIMING_SQL = f"""
+{_TIMED}, rain AS ({RAIN_LOOKAROUND_SQL}), halves AS (
+  SELECT CAST(record_time AS DATE) AS date, hour(record_time) >= 12 AS pm, max(rainfall) > 0 AS wet
+  FROM rain WHERE rainfall IS NOT NULL GROUP BY ALL
+), trips AS (
+  SELECT c.site_name, CAST(c.weekday >= 5 AS INTEGER) AS day_type, c.hour >= 12 AS pm, c.hour, h.wet,
+         coalesce(c.count_incoming, 0) + coalesce(c.count_outgoing, 0) AS n
+  FROM timed c LEFT JOIN halves h ON CAST(c.record_time AS DATE) = h.date AND (c.hour >= 12) = h.pm
+), sums AS (
+  SELECT site_name, day_type, pm, coalesce(sum(CASE WHEN NOT wet THEN n END), 0) AS dry, coalesce(sum(CASE WHEN wet THEN n END), 0) AS rainy,
+         sum(CASE WHEN NOT wet THEN n * hour END) AS dry_hours, sum(CASE WHEN wet THEN n * hour END) AS wet_hours
+  FROM trips GROUP BY site_name, day_type, pm
+), means AS (
+  SELECT *, CASE WHEN dry <> 0 THEN dry_hours / dry END AS dry_mean, CASE WHEN rainy <> 0 THEN wet_hours / rainy END AS wet_mean FROM sums
+)
+SELECT site_name, day_type, CASE WHEN pm THEN 'pm' ELSE 'am' END AS half_day, CAST(dry AS BIGINT) AS dry_trips, CAST(rainy AS BIGINT) AS wet_trips,
+       dry_mean AS dry_mean_hour, wet_mean AS wet_mean_hour, 60 * (wet_mean - dry_mean) AS shift_minutes
+FROM means
+"""

@@ -25,7 +25,6 @@ FORECAST_MONTHS = 3
 DRAWS = 200
 LOO_DRAWS = 400
 RATES_HOUR = 8
-CHECK_DRAWS = DRAWS
 
 
 # Inputs -----------------------------------------------------------------------------
@@ -95,8 +94,10 @@ def fit_weather(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fit_multi_site(spark: SparkSession, source_dir: str) -> DataFrame:
-    fits, _, _ = fit.fit_all_sites(multi_site_model_input(spark, source_dir), lambda names: specs.MultiSiteSpec(names))
-    return _fit_report(fits)
+    """The common parameters of the all-sites model, and the level of every site."""
+    common, sites = fit.fit_all_sites(multi_site_model_input(spark, source_dir), specs.all_sites())
+    levels = compare.parameter_summary(sites).filter("term = 'site'")
+    return _fit_report(common).unionByName(levels)
 
 
 def _rates_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,6 +169,26 @@ def trend_forecast_three_months(spark: SparkSession, source_dir: str) -> DataFra
     return _with_trend(days, fits).select("site_name", "date", "time_in_years", "mu")
 
 
+def trend_forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well three-month forecasts would have worked, from every start of a month on."""
+    frame = features.daily_model_frame(daily_frame(spark, source_dir), FIRST_YEAR, LAST_YEAR)
+    rows = frame.select("site_name", "date", F.col("count_outgoing").alias("y"), F.col("time_in_years").alias("t"))
+    return fit.backtest_trend(rows, specs.trend(), FORECAST_MONTHS)
+
+
+def expected_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected daily counts under the weather model, and the factor by which that day's weather changed them."""
+    inp = _suite_input(daily_model_input(spark, source_dir))
+    spec = specs.weather()
+    scored = predict.expected_counts(inp, _stored(fit.fit_per_group(inp, spec)), spec)
+    return scored.select(
+        "site_name", F.to_date("key").alias("date"), F.col("y").alias("count_outgoing"), "mu",
+        F.exp(spec.weather_part(F.col("estimate"))).alias("weather_factor"), "alpha",
+        F.col("scales")["sigma_workday"].alias("sigma_weekday"), F.col("scales")["sigma_weekend"].alias("sigma_weekend"),
+        F.col("scales")["sigma_month"].alias("sigma_month"),
+    )
+
+
 # Draws, intervals, comparison -------------------------------------------------------------
 
 
@@ -183,47 +204,31 @@ def predictive_interval(spark: SparkSession, source_dir: str) -> DataFrame:
     return predict.predictive_summary(predictive_draws(spark, source_dir), 0.9)
 
 
-def _suite(inp: DataFrame, model_specs: list, group_cols: list[str] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    fits = None
-    pointwise = None
-    draws = None
-    for spec in model_specs:
-        f = _stored(fit.fit_per_group(inp, spec, group_cols))
-        pw = predict.pointwise_loo(inp, f, spec, group_cols, n_draws=LOO_DRAWS)
-        dr = predict.predictive_summary(predict.predictive_draws(inp, f, spec, group_cols, n_draws=DRAWS), 0.9)
-        fits = f if fits is None else fits.unionByName(f)
-        pointwise = pw if pointwise is None else pointwise.unionByName(pw)
-        draws = dr if draws is None else draws.unionByName(dr)
-    return fits, _stored(pointwise), draws
-
-
-def _model_group_key() -> F.Column:
-    return F.concat_ws(
-        "|", F.col("model"), F.coalesce(F.col("site_name"), F.lit("<null>")),
-        F.coalesce(F.col("year").cast("string"), F.lit("")),
-    )
+def _suite_report(packs: DataFrame, fitted: list[tuple[specs.ModelSpec, DataFrame]], per_site: bool = True) -> DataFrame:
+    """Compare fitted models on the same packed rows, with each fit's dispersion and whether it converged."""
+    scores, diagnostics = None, None
+    for spec, fits in fitted:
+        one = predict.loo_scores(packs, fits, spec, n_draws=LOO_DRAWS)
+        scores = one if scores is None else scores.unionByName(one)
+        said = fits.select(F.col("model").alias("_model"), F.col("site_name").alias("_site"), "alpha", "converged")
+        diagnostics = said if diagnostics is None else diagnostics.unionByName(said)
+    ranking = compare.compare_models(_stored(scores), per_site=per_site)
+    if not per_site:  # every site has the same dispersion
+        diagnostics = diagnostics.withColumn("_site", F.lit(None).cast("string")).distinct()
+    same = (ranking["model"] == diagnostics["_model"]) & ranking["site_name"].eqNullSafe(diagnostics["_site"])
+    return ranking.join(diagnostics, same, "left").drop("_model", "_site")
 
 
-def _suite_report(fits: DataFrame, pointwise: DataFrame, intervals: DataFrame, per_site: bool = True) -> DataFrame:
-    """Comparison per group and model with the 90% interval coverage of the
-    observed counts and the fitted dispersion."""
-    ranking = compare.compare_models(pointwise, per_site=per_site).withColumn("_gk", _model_group_key())
-    coverage = intervals.groupBy(_model_group_key().alias("_gk")).agg(
-        F.avg(((F.col("y") >= F.col("hdi_low")) & (F.col("y") <= F.col("hdi_high"))).cast("double")).alias("coverage_90")
-    )
-    dispersion = fits.select(_model_group_key().alias("_gk"), "alpha", "converged")
-    return ranking.join(coverage, "_gk", "left").join(dispersion, "_gk", "left").drop("_gk")
+def _compared_per_site(inp: DataFrame, model_specs: list[specs.ModelSpec]) -> DataFrame:
+    """Fit, score and compare models per site. The last one must use all columns of the others."""
+    inp = _suite_input(inp)
+    packs = _stored(fit.patterns(inp, model_specs[-1], ["site_name"]))
+    return _suite_report(packs, [(spec, _stored(fit.fit_per_group(inp, spec))) for spec in model_specs])
 
 
 def model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank the four nested daily models per site by PSIS-LOO."""
-    inp = _suite_input(daily_model_input(spark, source_dir))
-    pointwise = None
-    for spec in specs.nested_suite():
-        f = _stored(fit.fit_per_group(inp, spec))
-        pw = predict.pointwise_loo(inp, f, spec, n_draws=LOO_DRAWS)
-        pointwise = pw if pointwise is None else pointwise.unionByName(pw)
-    return compare.compare_models(_stored(pointwise))
+    return _compared_per_site(daily_model_input(spark, source_dir), specs.nested_suite()).drop("alpha", "converged", "coverage_90")
 
 
 def parameter_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -238,35 +243,21 @@ def parameter_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_model_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit, score and compare the four nested daily models per site."""
-    inp = _suite_input(daily_model_input(spark, source_dir))
-    fits, pointwise, intervals = _suite(inp, specs.nested_suite())
-    return _suite_report(fits, pointwise, intervals)
+    return _compared_per_site(daily_model_input(spark, source_dir), specs.nested_suite())
 
 
 def hourly_model_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four nested models on the 09:00 frame; intercept priors are centred
     on each site's hourly mean rather than on a daily total."""
-    inp = _suite_input(hourly_model_input(spark, source_dir))
-    fits, pointwise, intervals = _suite(inp, specs.nested_suite(centre=True))
-    return _suite_report(fits, pointwise, intervals)
+    return _compared_per_site(hourly_model_input(spark, source_dir), specs.nested_suite(centre=True))
 
 
 def multi_site_model_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trend-only and full all-sites models, fitted, scored and compared."""
     inp = _suite_input(multi_site_model_input(spark, source_dir))
-    fits = None
-    pointwise = None
-    draws = None
-    for effects, name in [(False, "multi_site_trend"), (True, "multi_site")]:
-        f, spec, indexed = fit.fit_all_sites(inp, lambda names, e=effects, n=name: specs.MultiSiteSpec(names, e, name=n))
-        f = f.withColumn("site_name", F.lit(None).cast("string"))
-        all_sites = indexed.withColumn("unit", F.col("site_name")).withColumn("site_name", F.lit(None).cast("string"))
-        pw = predict.pointwise_loo(all_sites, f, spec, n_draws=LOO_DRAWS)
-        dr = predict.predictive_summary(predict.predictive_draws(all_sites, f, spec, n_draws=DRAWS), 0.9)
-        fits = f if fits is None else fits.unionByName(f)
-        pointwise = pw if pointwise is None else pointwise.unionByName(pw)
-        draws = dr if draws is None else draws.unionByName(dr)
-    return _suite_report(fits, _stored(pointwise), draws, per_site=False)
+    models = [specs.all_sites(effects=False), specs.all_sites()]
+    packs = _stored(fit.patterns(inp, models[-1], ["site_name"]))
+    return _suite_report(packs, [(spec, fit.fit_all_sites(inp, spec)[1]) for spec in models], per_site=False)
 
 
 # Predictive checks -------------------------------------------------------------------------------
@@ -285,27 +276,26 @@ def weekday_predictive_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hourly_predictive_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Observed weekday hourly counts against the periodic profile's predictive
-    draws: per site, year, hour and series, the mean, 1 and 2 sd bands clipped
-    at zero, and the share of each count value."""
-    rows = _stored(_profile_rows(spark, source_dir))
-    fits = _stored(fit.fit_periodic_profile(_histogram(rows, "hour")))
-    draws = predict.predictive_draws(rows, fits, fit.PeriodicProfileSpec(), ["site_name", "year"], n_draws=CHECK_DRAWS)
-    predicted = draws.select("site_name", "year", F.hour("key").alias("hour"), F.explode("draws").alias("value")).withColumn(
-        "series", F.lit("predicted")
+    """Observed weekday hourly counts against the predictive distribution of the
+    periodic profile: per site, year, hour and series, the mean, 1 and 2 sd bands
+    clipped at zero, and the share of each count value."""
+    hist = _stored(_histogram(_profile_rows(spark, source_dir), "hour"))
+    predicted = predict.predicted_counts(fit.fit_periodic_profile(hist)).withColumnRenamed("level", "hour")
+    keys = ["site_name", "year", "hour"]
+    y = F.col("y").cast("double")
+    sums = hist.groupBy(*keys).agg(F.sum("w").alias("n"), F.sum(y * F.col("w")).alias("total"), F.sum(y * y * F.col("w")).alias("squares"))
+    mean = F.col("total") / F.col("n")
+    moments = sums.select(
+        *[F.col(k).alias(f"_{k}") for k in keys], "n", mean.alias("mean"),
+        F.sqrt(F.greatest(F.col("squares") / F.col("n") - mean * mean, F.lit(0.0))).alias("sd"),
     )
-    observed = rows.select("site_name", "year", "hour", F.col("y").alias("value")).withColumn("series", F.lit("observed"))
-    both = predicted.unionByName(observed)
-    hist = both.groupBy("site_name", "year", "hour", "series", "value").agg(F.count(F.lit(1)).alias("rows"))
-    stats = both.groupBy("site_name", "year", "hour", "series").agg(
-        F.avg("value").alias("mean"), F.stddev_pop("value").alias("sd"), F.count(F.lit(1)).alias("n")
+    observed = hist.join(moments, [hist[k].eqNullSafe(moments[f"_{k}"]) for k in keys]).select(
+        *keys, F.col("y").alias("value"), (F.col("w") / F.col("n")).alias("share"), "mean", "sd"
     )
-    keys = ["site_name", "year", "hour", "series"]
-    cond = [hist[k].eqNullSafe(stats[k]) for k in keys]
-    joined = hist.join(stats, cond).select(hist["*"], stats["mean"], stats["sd"], stats["n"])
+    both = observed.withColumn("series", F.lit("observed")).unionByName(predicted.withColumn("series", F.lit("predicted")))
     m, s = F.col("mean"), F.col("sd")
-    return joined.select(
-        *keys, "value", (F.col("rows") / F.col("n")).alias("share"), "mean", "sd",
+    return both.select(
+        *keys, "series", "value", "share", "mean", "sd",
         F.greatest(F.lit(0.0), m - s).alias("lower_1"), (m + s).alias("upper_1"),
         F.greatest(F.lit(0.0), m - 2 * s).alias("lower_2"), (m + 2 * s).alias("upper_2"),
     )

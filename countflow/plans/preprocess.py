@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from countflow.operators.datasets import FIRST_YEAR, LAST_YEAR, holidays_for_years
 from countflow.operators.reconcile import reconcile_directions
-from countflow.operators.reports import report_rows, validate_sections, weather_series
-from countflow.session import ensure_checkpoint_dir
+from countflow.operators.reports import checked_series
 from countflow.sources import tables
 
 COUNTER_DATA = "counter_data"
@@ -30,26 +29,13 @@ def counter_data_frame(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weather_frame(spark: SparkSession, source_dir: str, section: str) -> DataFrame:
-    """One typed weather series ('wind', 'rain' or 'temp') of every report.
-
-    The job fails if a report lacks any of its sections or a column they need.
-    """
-    lines = tables.weather_report_lines(spark, source_dir)
-    validate_sections(lines)
-    return weather_series(report_rows(lines), section)
+    """One typed weather series ('wind', 'rain' or 'temp') of every report."""
+    return weather_frames(spark, source_dir)[section]
 
 
 def weather_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """All three series from one shared parse of the reports.
-
-    The parsed reports are checkpointed once (they do not grow with the
-    counts), so the three series and any join built on them read stored rows.
-    """
-    ensure_checkpoint_dir(spark)
-    lines = tables.weather_report_lines(spark, source_dir)
-    validate_sections(lines)
-    rows = report_rows(lines).checkpoint()
-    return {section: weather_series(rows, section) for section in ("wind", "rain", "temp")}
+    """All three series from one shared parse of the reports."""
+    return checked_series(tables.weather_report_lines(spark, source_dir))
 
 
 def holidays_frame(
@@ -65,16 +51,21 @@ def clean_counter_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def publish_series(series: DataFrame, name: str) -> DataFrame:
+    """Publish a weather series in order of time."""
+    return tables.publish(series, name, sort_by=["record_time"])
+
+
 def clean_weather_wind(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tables.publish(weather_frame(spark, source_dir, "wind"), WEATHER_WIND)
+    return publish_series(weather_frame(spark, source_dir, "wind"), WEATHER_WIND)
 
 
 def clean_weather_rain(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tables.publish(weather_frame(spark, source_dir, "rain"), WEATHER_RAIN)
+    return publish_series(weather_frame(spark, source_dir, "rain"), WEATHER_RAIN)
 
 
 def clean_weather_temperature(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tables.publish(weather_frame(spark, source_dir, "temp"), WEATHER_TEMP)
+    return publish_series(weather_frame(spark, source_dir, "temp"), WEATHER_TEMP)
 
 
 def publish_holiday_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,12 +79,12 @@ def preprocess_data(spark: SparkSession, source_dir: str) -> DataFrame:
     Every table is replaced from the raw input, so a rerun after a stop
     rebuilds all five.
     """
-    validate_sections(tables.weather_report_lines(spark, source_dir))
+    series = weather_frames(spark, source_dir)
     written = {
         COUNTER_DATA: clean_counter_exports(spark, source_dir),
-        WEATHER_WIND: clean_weather_wind(spark, source_dir),
-        WEATHER_RAIN: clean_weather_rain(spark, source_dir),
-        WEATHER_TEMP: clean_weather_temperature(spark, source_dir),
+        WEATHER_WIND: publish_series(series["wind"], WEATHER_WIND),
+        WEATHER_RAIN: publish_series(series["rain"], WEATHER_RAIN),
+        WEATHER_TEMP: publish_series(series["temp"], WEATHER_TEMP),
         HOLIDAYS: publish_holiday_calendar(spark, source_dir),
     }
     return row_counts(spark, written)

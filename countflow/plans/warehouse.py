@@ -8,6 +8,8 @@ Ids follow a total order, so a rerun writes identical tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,8 @@ TABLE_ORDER = ["site", "count", "wind", "rain", "temperature"]
 
 def offered_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The rows offered for loading into each warehouse table."""
-    counts = counter_data_frame(spark, source_dir)
+    ensure_checkpoint_dir(spark)
+    counts = counter_data_frame(spark, source_dir).checkpoint()
     series = weather_frames(spark, source_dir)
     return {
         "site": W.site_table(counts),
@@ -44,14 +47,37 @@ def offered_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
 
 
 def _load(spark: SparkSession, frames: dict[str, DataFrame], database: str) -> None:
-    """Drop, recreate and load the five tables at fixed locations in the warehouse."""
+    """Replace the five tables together.
+
+    All rows are written to new folders first. Only then are the tables dropped and
+    created anew over those folders, which takes no data. If that fails midway, the
+    tables that were there before come back.
+    """
+    version = f"version-{uuid.uuid4().hex}"
+    staged = {table: f"{tables.table_location(spark, table, database)}/{version}" for table in TABLE_ORDER}
+    for table, path in staged.items():
+        frames[table].write.parquet(path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for table in TABLE_ORDER:
-        qualified = f"{database}.`{table}`"
-        location = tables.table_location(spark, table, database)
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.sql(f"CREATE TABLE {qualified} ({W.DDL[table]}) USING parquet LOCATION '{location}'")
-        frames[table].write.insertInto(qualified, overwrite=True)
+    before = {
+        table: spark.sql(f"DESCRIBE FORMATTED {database}.`{table}`").filter("col_name = 'Location'").first()["data_type"]
+        for table in TABLE_ORDER if spark.catalog.tableExists(f"{database}.{table}")
+    }
+    try:
+        for table, path in staged.items():
+            _create(spark, database, table, path)
+    except Exception:
+        for table in TABLE_ORDER:
+            if table in before:
+                _create(spark, database, table, before[table])
+            else:
+                spark.sql(f"DROP TABLE IF EXISTS {database}.`{table}`")
+        raise
+
+
+def _create(spark: SparkSession, database: str, table: str, path: str) -> None:
+    """Drop a table and create it over the files in ``path``."""
+    spark.sql(f"DROP TABLE IF EXISTS {database}.`{table}`")
+    spark.sql(f"CREATE TABLE {database}.`{table}` ({W.DDL[table]}) USING parquet LOCATION '{path}'")
 
 
 def _validated_load(spark: SparkSession, source_dir: str, database: str) -> tuple[DataFrame, dict[str, DataFrame]]:

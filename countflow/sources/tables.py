@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from countflow.session import ensure_checkpoint_dir
 from countflow.sources import schemas
 
 COUNTER_READINGS = "counter_readings"
@@ -73,6 +74,9 @@ def publish(
     spark = df.sparkSession
     order = [*(partition_by or []), *(sort_by or [])]
     if sort_by:
+        # Dealing rows out by ranges reads them twice, so their joins and sums come first.
+        ensure_checkpoint_dir(spark)
+        df = df.checkpoint()
         # The writer needs the partition columns first, else it sorts again.
         df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     path = f"{table_location(spark, name)}/version-{uuid.uuid4().hex}"

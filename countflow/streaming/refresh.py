@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from countflow.operators.datasets import combine_weather, daily_dataset, hourly_dataset
 from countflow.operators.reconcile import reconcile_directions
-from countflow.operators.reports import report_rows, weather_series
+from countflow.operators.reports import checked_series
 from countflow.session import ensure_checkpoint_dir
 from countflow.sources import schemas
 from countflow.streaming.common import file_stream, read_batches, run_available, write_batch
@@ -101,10 +101,9 @@ def refresh_on_arrival(spark: SparkSession, layout: RefreshLayout, holidays: Dat
         _refresh_months(spark, layout, holidays, _month_keys(reconciled))
 
     def weather_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = report_rows(batch)
         months = set()
-        for section in ("wind", "rain", "temp"):
-            series = weather_series(rows, section).checkpoint()
+        for section, series in checked_series(batch).items():
+            series = series.checkpoint()
             write_batch(series, layout.path(f"weather_{section}"), batch_id)
             months |= set(
                 (r.year, r.month)

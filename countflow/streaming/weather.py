@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countflow.operators.reports import SERIES_FIELDS, report_rows, weather_series
+from countflow.operators.reports import SERIES_FIELDS, checked_series
 from countflow.sources import schemas
 from countflow.streaming.common import file_stream, read_batches, run_available, write_batch
 
@@ -24,9 +24,9 @@ def ingest_weather_reports(
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = report_rows(batch)
+        series = checked_series(batch)
         for section, path in output_dirs.items():
-            write_batch(weather_series(rows, section), path, batch_id)
+            write_batch(series[section], path, batch_id)
 
     stream = file_stream(spark, landing_dir, schemas.WEATHER_REPORT_LINES, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir))

@@ -7,11 +7,12 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from countflow.functions.stats import lgamma as lgamma_col
 from countflow.functions.stats import nb_loglik as nb_loglik_col
-from countflow.models import compare, fit, nbmath, predict, specs
+from countflow.models import compare, draws, fit, nbmath, predict, specs
 
 
 def test_numpy_special_functions_match_math():
@@ -126,14 +127,18 @@ def test_psis_loo_is_close_to_exact_for_well_behaved_draws():
     assert k < 0.7
 
 
+def scored(panel, models):
+    """Scores of models fitted per site, on the distinct rows of the last one."""
+    packs, scores = fit.patterns(panel, models[-1], ["site_name"]), None
+    for spec in models:
+        one = predict.loo_scores(packs, fit.fit_per_group(panel, spec), spec, n_draws=200)
+        scores = one if scores is None else scores.unionByName(one)
+    return scores
+
+
 def test_comparison_ranks_the_generating_model_first(spark):
     panel = _simulated_panel(spark, sites=2, days=600, seed=13)
-    pointwise = None
-    for spec in [specs.trend(), specs.weather()]:
-        f = fit.fit_per_group(panel, spec)
-        pw = predict.pointwise_loo(panel, f, spec, n_draws=200)
-        pointwise = pw if pointwise is None else pointwise.unionByName(pw)
-    table = compare.compare_models(pointwise).collect()
+    table = compare.compare_models(scored(panel, [specs.trend(), specs.weather()])).collect()
     for site in ("site0", "site1"):
         ranks = {r.model: r for r in table if r.site_name == site}
         assert ranks["weather"].rank == 0
@@ -156,3 +161,125 @@ def test_periodic_kernel_is_periodic_and_positive_definite():
     assert np.allclose(K, K.T)
     assert np.allclose(K[0, 1], K[0, 23])
     assert np.all(np.linalg.eigvalsh(K) > 0)
+
+
+def test_repeated_rows_and_nameless_sites_are_compared(spark):
+    """Twice the same rows: the best model is as much better again, and its standard error grows by the root of two."""
+    panel = _simulated_panel(spark, sites=1, days=300, seed=19).withColumn("site_name", F.lit(None).cast("string"))
+    packs = fit.patterns(panel, specs.weather(), ["site_name"])
+    doubled = fit.patterns(panel.unionAll(panel), specs.weather(), ["site_name"])
+    fits = [(spec, fit.fit_per_group(panel, spec)) for spec in (specs.trend(), specs.weather())]
+    tables = []
+    for rows in (packs, doubled):
+        first, second = [predict.loo_scores(rows, fitted, spec, n_draws=100) for spec, fitted in fits]
+        tables.append({r.model: r for r in compare.compare_models(first.unionByName(second)).collect()})
+    once, twice = (table["trend"] for table in tables)
+    assert once.site_name is None and once.rank == 1 and once.dse > 0 and once.settled
+    assert (twice.n, twice.elpd_diff) == (2 * once.n, pytest.approx(2 * once.elpd_diff))
+    assert twice.dse == pytest.approx(once.dse * math.sqrt(2))
+    assert 0.8 < once.coverage_90 <= 1
+
+
+def test_stacking_weights_are_optimal():
+    rng = np.random.default_rng(3)
+    for k in (1, 2, 4):
+        elpd, w = rng.normal(-3, 1, (300, k)), rng.integers(1, 4, 300).astype(float)
+        best, settled = compare.stacking_weights(lambda v: compare.log_density(elpd, w, v), k)
+        value = compare.log_density(elpd, w, best)[0]
+        assert settled and best.min() >= 0 and best.sum() == pytest.approx(1)
+        assert all(compare.log_density(elpd, w, v)[0] <= value + 1e-6 for v in rng.dirichlet(np.ones(k), 200))
+
+
+def test_drawn_counts_have_the_right_distribution():
+    keys = draws.cell_keys(np.arange(200), 1000, 0)
+    for mean, alpha in [(0.4, 0.5), (6.0, 2.0), (250.0, 12.0)]:
+        counts = draws.negative_binomial(np.full(keys.shape, mean), np.float64(alpha), keys)
+        values, shares = np.unique(counts, return_counts=True)
+        expected = np.exp(nbmath.nb_loglik(values, mean, alpha))
+        assert abs(shares / counts.size - expected).max() < 0.005
+        assert counts.mean() == pytest.approx(mean, rel=0.02)
+        assert counts.var() == pytest.approx(mean + mean**2 / alpha, rel=0.04)
+
+
+def test_draws_do_not_depend_on_partitions(spark):
+    """Repeated rows get draws of their own, and every row keeps its draws however the rows are dealt out."""
+    panel = _simulated_panel(spark, sites=2, days=40, seed=23)
+    panel = panel.unionAll(panel.filter("t < 2.01"))
+    fits = fit.fit_per_group(panel, specs.trend())
+    once, again = [
+        sorted((r.site_name, r.key, tuple(r.draws)) for r in predict.predictive_draws(rows, fits, specs.trend(), n_draws=20).collect())
+        for rows in (panel, panel.repartition(7))
+    ]
+    assert once == again and len(set(once)) == panel.count()
+
+
+def test_all_sites_model_agrees_with_a_dense_fit(spark):
+    panel = _simulated_panel(spark, sites=5, days=150, seed=29).withColumn("y", (F.col("y") * (1 + F.crc32("site_name") % 3)).cast("long"))
+    panel = panel.withColumn("site_name", F.when(F.col("site_name") != "site3", F.col("site_name")))
+    spec = specs.all_sites()
+    common, sites = fit.fit_all_sites(panel, spec)
+    common, levels = common.first(), {r.site_name: r for r in sites.collect()}
+
+    rows = panel.toPandas()
+    names = sorted(set(rows["site_name"].dropna()))
+    own = np.column_stack([(rows["site_name"] == name).to_numpy(float) for name in names])
+    X = np.column_stack([spec.design(rows)[:, :-1], own])
+    dense = nbmath.fit_pooled(
+        nbmath.local_terms(X, rows["y"].to_numpy(float), np.ones(len(rows))), np.zeros(X.shape[1]),
+        np.array(spec.prior_sd + [specs.SITE_SD] * len(names)), spec.blocks,
+        np.append(math.log(rows["y"].mean()), np.zeros(X.shape[1] - 1)), 5.0, spec.alpha_rate,
+    )
+    assert common.converged and common.alpha == pytest.approx(dense.alpha, rel=1e-4)
+    assert np.allclose(common.estimate, dense.theta[: spec.size], atol=1e-4)
+    assert np.allclose(common.sd, np.sqrt(np.diag(dense.cov))[: spec.size], rtol=1e-3)
+    for k, name in enumerate(names):
+        assert levels[name].estimate[-1] == pytest.approx(dense.theta[spec.size + k], abs=1e-4)
+        assert levels[name].sd[-1] == pytest.approx(math.sqrt(dense.cov[spec.size + k, spec.size + k]), rel=1e-3)
+    assert levels[None].estimate[-1] == 0.0
+
+
+def test_pooling_scales_settle(spark):
+    r = fit.fit_per_group(_simulated_panel(spark, sites=1, days=900, seed=31), specs.month_pooled()).first()
+    assert r.converged
+    cov, est = np.array(r.cov), np.array(r.estimate)
+    for name, idx, h in specs.month_pooled().blocks:
+        assert nbmath.pooled_scale_update(est[idx], np.diag(cov)[idx], h) == pytest.approx(r.scales[name], rel=1e-3)
+
+
+def test_gamma_prior_of_noisy_rates_is_recovered():
+    """Rates from a known prior, seen through known noise on the log scale."""
+    rng = np.random.default_rng(37)
+    rates = rng.gamma(1.8, 1 / 0.02, 20_000)
+    variance = np.full(len(rates), 0.04)
+    seen = np.log(rates) + rng.normal(0, 0.2, len(rates))
+    # The best guess of a noisy log rate leans to the mean of all.
+    spread = seen.var() - 0.04
+    guess, left = seen.mean() + (seen - seen.mean()) * spread / seen.var(), variance * spread / seen.var()
+    a, b = fit.gamma_prior_update(guess, left, 1.0, 1.0, 2.5)
+    for _ in range(50):
+        a, b = fit.gamma_prior_update(guess, left, a, 1.0, 2.5)
+    assert a == pytest.approx(1.8, rel=0.1) and b == pytest.approx(0.02, rel=0.12)
+
+
+def test_predicted_counts_agree_with_draws():
+    values, shares, mean, sd = predict.count_shares(3.0, 0.1, 4.0)
+    rng = np.random.default_rng(41)
+    mu = np.exp(rng.normal(3.0, 0.1, 400_000))
+    drawn = rng.poisson(rng.gamma(4.0, mu / 4.0))
+    assert shares.sum() > 0.99 and drawn.mean() == pytest.approx(mean, rel=0.01) and drawn.std() == pytest.approx(sd, rel=0.01)
+    assert np.abs(np.bincount(drawn, minlength=values[-1] + 1)[values] / len(drawn) - shares).max() < 0.001
+
+
+def test_backtest_refits_at_every_month(spark):
+    panel = _simulated_panel(spark, sites=2, days=200, seed=43).select("site_name", F.to_date("key").alias("date"), "y", "t")
+    panel = panel.filter("NOT (site_name = 'site1' AND date BETWEEN '2020-02-10' AND '2020-05-31')")
+    found = {(r.site_name, str(r.origin)): r for r in fit.backtest_trend(panel, specs.trend()).collect()}
+    assert [o for s, o in sorted(found) if s == "site0"] == [f"2020-0{m}-01" for m in range(2, 8)]
+    assert ("site1", "2020-03-01") not in found and ("site1", "2020-04-01") in found
+    r = found["site0", "2020-04-01"]
+    known = panel.filter("site_name = 'site0' AND date < '2020-04-01'")
+    one = fit.fit_per_group(known, specs.trend()).first()
+    later = panel.filter("site_name = 'site0' AND date >= '2020-04-01' AND date < '2020-07-01'").toPandas()
+    mu = np.exp(one.estimate[0] + one.estimate[1] * later["t"])
+    assert (r.train_rows, r.test_rows, r.actual) == (91, 91, later["y"].sum())
+    assert r.forecast == pytest.approx(mu.sum(), rel=1e-6) and r.mean_abs_error == pytest.approx((mu - later["y"]).abs().mean(), rel=1e-6)

@@ -36,6 +36,8 @@ CASES = [
     ("rain_lookaround", A.rain_lookaround, A.RAIN_LOOKAROUND_SQL),
     ("holiday_effect", A.holiday_effect, A.HOLIDAY_EFFECT_SQL),
     ("weekly_site_ranking", A.weekly_site_ranking, A.WEEKLY_RANKING_SQL),
+    ("double_counted_days", Q.double_counted_days, Q.DOUBLE_COUNTED_SQL),
+    ("rain_travel_timing", A.rain_travel_timing, A.RAIN_TIMING_SQL),
     ("rain_lag_effect", A.rain_lag_effect, A.RAIN_LAG_SQL),
     ("daily_model_frame", FE.daily_model_frame, FE.DAILY_MODEL_FRAME_SQL),
     ("hourly_model_frame", FE.hourly_model_frame, FE.HOURLY_MODEL_FRAME_SQL),
@@ -92,3 +94,8 @@ def test_active_site_hours_within_five_percent(spark, sf_small):
         row = got[(year, month)]
         assert row.rows == rows
         assert abs(row.site_hours - distinct) <= 0.05 * distinct
+
+
+@pytest.mark.parametrize("build,sql", [(Q.double_counted_days, Q.DOUBLE_COUNTED_SQL), (A.rain_travel_timing, A.RAIN_TIMING_SQL)])
+def test_matches_expected_sql_on_odd_rows(spark, sf_odd, build, sql):
+    assert_same_rows(build(spark, sf_odd), sql, sf_odd)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from countflow.operators.reconcile import reconcile_directions
 from countflow.operators.reports import ReportStructureError, report_rows, structure_report, weather_series
 from countflow.plans.preprocess import clean_counter_exports, weather_frame
-from countflow.sources import tables
-from countflow.sources.files import read_counter_exports, read_report_lines
+from countflow.sources import schemas, tables
+from countflow.sources.files import CSV_FORMAT, read_counter_exports, read_report_lines
 
 # A made-up export file for the test, with the dirt the reconciliation handles.
 EXPORT = """Site ID,Site name,Date/time,Incoming count,Outgoing count
@@ -114,3 +114,11 @@ def test_a_malformed_stamp_does_not_stop_the_structure_report(spark, sf_small):
     lines = tables.weather_report_lines(spark, sf_small)
     broken = lines.withColumn("line", F.when(F.col("line_no") == 20, F.regexp_replace("line", "[0-9]{8}:", "2022xx01:")).otherwise(F.col("line")))
     assert structure_report(broken).count() == structure_report(lines).count()
+
+
+def test_exports_keep_every_sign_of_a_name(spark, tmp_path):
+    """Names with quotes, commas, line breaks and blanks, made up for the test."""
+    names = ['say "no"', "a,b", "two\nlines", "cr\r\nlf", " blanks ", "", None, "\\", 'end\\"', "Māori ō", "'", '"', "\t"]
+    rows = spark.createDataFrame([(k, name, "2022-01-01T00:00:00", None, k) for k, name in enumerate(names)], schemas.COUNTER_CSV)
+    rows.coalesce(1).write.options(**CSV_FORMAT).csv(str(tmp_path / "exports"))
+    assert {r.site_id: r.site_name for r in read_counter_exports(spark, str(tmp_path)).collect()} == dict(enumerate(names))

@@ -35,12 +35,7 @@ def test_build_report_matches_expected_sql(spark, sf_small):
 def test_ids_are_consecutive_under_repartitioning(spark):
     rows = [(f"s{i % 3}" if i % 7 else None, i % 5, float(i)) for i in range(200)]
     df = spark.createDataFrame(rows, "site_name string, k int, v double").repartition(7)
-    numbered = W.consecutive_ids(
-        df, "id",
-        order=[F.col("site_name").asc_nulls_first(), F.col("k").asc_nulls_first()],
-        coarse=[F.col("site_name")], fine=[F.col("k")],
-    )
-    got = numbered.orderBy("id").collect()
+    got = W.consecutive_ids(df, "id", ["site_name", "k"]).orderBy("id").collect()
     assert [r.id for r in got] == list(range(1, 201))
     keys = [((r.site_name is not None, r.site_name or ""), r.k, r.v) for r in got]
     assert keys == sorted(keys)
@@ -69,3 +64,23 @@ def test_clean_tables_load_and_rerun_identically(spark, sf_small, monkeypatch):
     snapshot = spark.table("wh_ok.`count`").orderBy("count_id").collect()
     WH.load_warehouse(spark, sf_small, database="wh_ok")
     assert spark.table("wh_ok.`count`").orderBy("count_id").collect() == snapshot
+
+
+@pytest.mark.parametrize("stage", ["write", "switch"])
+def test_a_stopped_load_leaves_the_old_tables(spark, monkeypatch, stage):
+    """The third table is deliberately made to fail, once while it is written and once while tables are switched."""
+    time = "CAST('2022-01-01' AS TIMESTAMP_NTZ)"
+    values = {"BIGINT": "{n}L", "STRING": "'{n}'", "TIMESTAMP_NTZ": time, "INT": "{n}", "DOUBLE": "{n}D"}
+    row = lambda table, n: spark.sql("SELECT " + ", ".join(
+        f"{values[part.split()[1]].format(n=n)} AS {part.split()[0]}" for part in W.DDL[table].split(", ")))
+    database = f"wh_{stage}"
+    WH._load(spark, {table: row(table, 1) for table in WH.TABLE_ORDER}, database)
+    new = {table: row(table, 2) for table in WH.TABLE_ORDER}
+    if stage == "write":
+        new["wind"] = new["wind"].withColumn("speed_ms", F.raise_error(F.lit("stopped")).cast("double"))
+    else:
+        create, calls = WH._create, []
+        monkeypatch.setattr(WH, "_create", lambda *a: (calls.append(a), 1 / (len(calls) != 3), create(*a)))
+    with pytest.raises(Exception):
+        WH._load(spark, new, database)
+    assert all(spark.table(f"{database}.{table}").first()[0] in (1, "1") for table in WH.TABLE_ORDER)
