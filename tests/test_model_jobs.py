@@ -34,10 +34,10 @@ def test_trend_predictions_follow_the_fits(spark, sf_small, frame, trends):
 
 
 def test_forecast_covers_three_months(spark, sf_small, frame, trends):
-    rows = modelling.trend_forecast_three_months(spark, sf_small).toPandas()
-    last = frame.groupby("site_name")["date"].max()
+    rows = modelling.trend_forecast_three_months(spark, sf_small).fillna("", ["site_name"]).toPandas()
+    last = frame.fillna({"site_name": ""}).groupby("site_name")["date"].max()
     spans = rows.groupby("site_name")["date"].agg(["min", "max", "count"])
-    assert set(spans.index) == set(trends)
+    assert set(spans.index) == {site or "" for site in trends}
     for site, span in spans.iterrows():
         assert (span["min"] - last[site]).days == 1 and 89 <= (span["max"] - last[site]).days == span["count"] <= 92
 
