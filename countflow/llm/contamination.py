@@ -51,7 +51,7 @@ def marked_words(text: Column) -> Column:
     steps = [
         (f"[{MARKS}{SIGN}]", " "),
         (r"[0-9]+(?:[.,:/][0-9]+)*+", f" {NUMBER}$0 "),
-        (rf"(?<=[0-9] ) ?([-+*/=×÷]) ?(?= {NUMBER})", f"{SIGN}$1"),
+        (rf"[-+*/=×÷](?= {{1,2}}{NUMBER})(?<=[0-9] {{1,2}}.)", f"{SIGN}$0"),
         (rf"(?i)({NUMBER}[^ ]+ +)({UNITS})(?![\p{{L}}])", f"$1{UNIT}$2"),
         (r"(?<=[\p{Ll}0-9,] )(?=\p{Lu})", NAME),
     ]
