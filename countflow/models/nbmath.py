@@ -47,6 +47,37 @@ def trigamma(x):
     return series + sum(1.0 / (x + k) ** 2 for k in range(_SHIFT))
 
 
+def beta_share(a: np.ndarray, b: np.ndarray, x: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """The regularised incomplete beta function I_x(a, b), with ``rest`` = 1 - x.
+
+    Its continued fraction is evaluated from the front, on the side of the mean where it
+    converges fast; small results keep their relative precision there.
+    """
+    swap = x > (a + 1) / (a + b + 2)
+    a, b, x, rest = np.where(swap, b, a), np.where(swap, a, b), np.where(swap, rest, x), np.where(swap, x, rest)
+    tiny = 1e-300
+    nonzero = lambda v: np.where(np.abs(v) < tiny, tiny, v)
+    upper, lower = np.ones_like(x), 1 / nonzero(1 - (a + b) * x / (a + 1))
+    value = lower.copy()
+    for m in range(1, 100_000):
+        even = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        for term in (even, odd):
+            lower, upper = 1 / nonzero(1 + term * lower), nonzero(1 + term / upper)
+            value = value * lower * upper
+        if np.all(np.abs(lower * upper - 1) < 1e-14):
+            break
+    front = np.exp(a * np.log(x) + b * np.log(rest) + lgamma(a + b) - lgamma(a) - lgamma(b)) / a
+    return np.where(swap, 1 - front * value, front * value)
+
+
+def nb_tails(y: np.ndarray, mu: np.ndarray, alpha: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """P(Y <= y) and P(Y >= y) of a negative binomial with mean ``mu`` and variance mu + mu^2 / alpha."""
+    none, more = alpha / (alpha + mu), mu / (alpha + mu)
+    at_least = beta_share(np.maximum(y, 1.0), alpha, more, none)
+    return beta_share(alpha, y + 1.0, none, more), np.where(y > 0, at_least, 1.0)
+
+
 def nb_loglik(y, mu, alpha):
     """Log probability of counts ``y`` with mean ``mu`` and dispersion ``alpha``."""
     y = np.asarray(y, dtype=float)

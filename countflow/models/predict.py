@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +42,18 @@ def expected_counts(inp: DataFrame, fits: DataFrame, spec, group_cols: list[str]
     return joined.withColumn("mu", F.exp(spec.predictor(F.col("estimate"))))
 
 
+def with_tails(scored: DataFrame) -> DataFrame:
+    """Add ``p_at_most`` and ``p_at_least``: how likely a count as low, or as high, as ``y`` is under ``mu`` and ``alpha``."""
+    ship_code()
+
+    @F.pandas_udf("p_at_most double, p_at_least double")
+    def tails(y: pd.Series, mu: pd.Series, alpha: pd.Series) -> pd.DataFrame:
+        low, high = M.nb_tails(*(c.to_numpy(float) for c in (y, mu, alpha)))
+        return pd.DataFrame({"p_at_most": low, "p_at_least": high})
+
+    return scored.withColumn("_tails", tails("y", "mu", "alpha")).select("*", "_tails.*").drop("_tails")
+
+
 def with_row_ids(rows: DataFrame) -> DataFrame:
     """Add ``row_id``, which follows from a row's values and tells repeated rows apart."""
     values = [F.col(c) for c in rows.columns]

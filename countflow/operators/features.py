@@ -96,16 +96,20 @@ def log_rainfall(col: str) -> Column:
     return F.log1p(F.col(col))
 
 
-def daily_model_frame(daily: DataFrame, first_year: int = 2020, last_year: int = 2023) -> DataFrame:
-    """Daily model input: cohort without holidays, log rainfall, per-site
-    z-scores of wind and temperature, computed before dropping zero counts."""
+def daily_cohort(daily: DataFrame, first_year: int = 2020, last_year: int = 2023) -> DataFrame:
+    """Days without holidays, with log rainfall and per-site z-scores of wind and temperature; zero counts are kept."""
     cohort = stored(filter_day_types(filter_cohort(daily, first_year, last_year)))
     scored = zscores(cohort, "site_name", {"wind_speed_z": "median_wind_speed", "temperature_z": "average_temperature"})
-    return filter_positive(scored.withColumn("log_total_rainfall", log_rainfall("total_rainfall"))).select(
+    return scored.withColumn("log_total_rainfall", log_rainfall("total_rainfall")).select(
         *daily.columns, "log_total_rainfall", "wind_speed_z", "temperature_z"
     )
 
 
+def daily_model_frame(daily: DataFrame, first_year: int = 2020, last_year: int = 2023) -> DataFrame:
+    """Daily model input: the cohort's days with a count above zero."""
+    return filter_positive(daily_cohort(daily, first_year, last_year))
+
+
 def hourly_model_frame(hourly: DataFrame, hour: int = 9, first_year: int = 2020, last_year: int = 2023) -> DataFrame:
     """Hourly model input at one hour of day, with complete weather.
 

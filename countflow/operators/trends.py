@@ -258,3 +258,34 @@ def rain_travel_timing(counts: DataFrame, rain_hours: DataFrame) -> DataFrame:
         "site_name", "day_type", "half_day", "dry_trips", "wet_trips", mean("dry").alias("dry_mean_hour"), mean("wet").alias("wet_mean_hour"),
         (60 * (mean("wet") - mean("dry"))).alias("shift_minutes"),
     )
+
+
+def wind_effect(hourly: DataFrame) -> DataFrame:
+    """Traffic by wind direction and speed, as a ratio to what is usual, per site and direction of travel.
+
+    Usual is the mean count of the same site, year, month, hour and day type, holidays
+    left out. Hours without wind data count for it, but are in no group of their own.
+    """
+    sector = F.pmod(F.round(F.col("wind_direction") / 45), F.lit(8)).cast("int")
+    names = F.array(*[F.lit(n) for n in ("N", "NE", "E", "SE", "S", "SW", "W", "NW")])
+    alike = ["site_name", "year", "month", "hour", "weekend"]
+    counts = ["incoming", "outgoing"]
+    # Hours alike in wind are added up before the usual count is looked up.
+    sums = (
+        hourly.filter("record_time IS NOT NULL AND is_holiday = 0")
+        .withColumn("weekend", F.col("weekday") >= 5)
+        .withColumn("windy", F.col("wind_speed").isNotNull() & F.col("wind_direction").isNotNull())
+        .groupBy(
+            *alike, F.when(F.col("windy"), F.get(names, sector)).alias("wind_from"),
+            F.when(F.col("windy"), F.ceil("wind_speed").cast("int")).alias("wind_band"),
+        )
+        .agg(F.count(F.lit(1)).alias("rows"), *[f(f"count_{c}").alias(f"{c}_{n}") for c in counts for f, n in ((F.sum, "sum"), (F.count, "n"))])
+    )
+    group = Window.partitionBy(*alike)
+    usual = lambda c: F.col(f"{c}_n") * F.try_divide(F.sum(f"{c}_sum").over(group), F.sum(f"{c}_n").over(group))
+    return (
+        sums.withColumns({f"{c}_usual": usual(c) for c in counts})
+        .filter("wind_from IS NOT NULL")
+        .groupBy("site_name", "wind_from", "wind_band")
+        .agg(F.sum("rows").alias("rows"), *[F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_usual")).alias(f"{c}_ratio") for c in counts])
+    )

@@ -59,6 +59,11 @@ def rain_travel_timing(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.rain_travel_timing(counter_data_frame(spark, source_dir), rain_lookaround(spark, source_dir))
 
 
+def wind_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How wind speed and direction change hourly traffic each way."""
+    return trends.wind_effect(hourly_frame(spark, source_dir))
+
+
 # Expected-result SQL (DuckDB dialect) over the raw tables registered as views.
 
 _DAILY = f"WITH daily AS ({DAILY_COUNTS_SQL})"
@@ -204,3 +209,16 @@ SELECT site_name, day_type, CASE WHEN pm THEN 'pm' ELSE 'am' END AS half_day, CA
        dry_mean AS dry_mean_hour, wet_mean AS wet_mean_hour, 60 * (wet_mean - dry_mean) AS shift_minutes
 FROM means
 """
+
+WIND_EFFECT_SQL = f"""
+WITH hourly AS ({HOURLY_COUNTS_SQL}), usual AS (
+  SELECT *, avg(count_incoming) OVER alike AS usual_in, avg(count_outgoing) OVER alike AS usual_out
+  FROM hourly WHERE record_time IS NOT NULL AND is_holiday = 0
+  WINDOW alike AS (PARTITION BY site_name, year, month, hour, weekday >= 5)
+)
+SELECT site_name, ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW'][CAST(round(wind_direction / 45) AS INTEGER) % 8 + 1] AS wind_from,
+       CAST(ceil(wind_speed) AS INTEGER) AS wind_band, count(*) AS rows,
+       sum(count_incoming) / nullif(sum(usual_in) FILTER (WHERE count_incoming IS NOT NULL), 0) AS incoming_ratio,
+       sum(count_outgoing) / nullif(sum(usual_out) FILTER (WHERE count_outgoing IS NOT NULL), 0) AS outgoing_ratio
+FROM usual WHERE wind_speed IS NOT NULL AND wind_direction IS NOT NULL GROUP BY ALL
+"""

@@ -189,6 +189,23 @@ def expected_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def unusual_day_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How unusual each site's daily count is for its date and weather.
+
+    The weather model is fitted to days above zero, and all days are held against it, so
+    closed routes and dead counters show. Low ``p_at_most`` marks quiet days, low ``p_at_least`` busy ones.
+    """
+    days = fit.daily_input(features.daily_cohort(daily_frame(spark, source_dir), FIRST_YEAR, LAST_YEAR))
+    inp, spec = _suite_input(days), specs.weather()
+    fits = _stored(fit.fit_per_group(inp.filter("y > 0"), spec))
+    scored = predict.with_tails(predict.expected_counts(inp, fits, spec))
+    return scored.select(
+        "site_name", F.to_date("key").alias("date"), F.col("y").alias("count_outgoing"), "mu", "alpha",
+        F.col("scales")["sigma_workday"].alias("sigma_weekday"), F.col("scales")["sigma_weekend"].alias("sigma_weekend"),
+        F.col("scales")["sigma_month"].alias("sigma_month"), "p_at_most", "p_at_least",
+    )
+
+
 # Draws, intervals, comparison -------------------------------------------------------------
 
 
