@@ -39,7 +39,8 @@ def test_wind_effect_matches_expected_sql(spark, request, folder):
     expected = {row[:3]: row[3:] for row in duck(source_dir).sql(analysis.WIND_EFFECT_SQL).fetchall()}
     got = {tuple(row[:3]): tuple(row[3:]) for row in analysis.wind_effect(spark, source_dir).collect()}
     assert got and got.keys() == expected.keys()
-    assert all(got[key] == pytest.approx(expected[key], rel=1e-9) for key in got)
+    same = lambda a, b: a == b if a is None or b is None else math.isclose(a, b, rel_tol=1e-9)
+    assert all(same(a, b) for key in got for a, b in zip(got[key], expected[key]))
 
 
 def hours_of(spark, weekly: dict[int, list[float | None]]):
