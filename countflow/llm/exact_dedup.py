@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countflow.llm.tables import numbered, read_table, stored
+from countflow.llm.tables import numbered, read_table, rows_listed, stored
 
 #: Bytes in the first digit. Each later digit is GROWTH times as wide, so that
 #: the number of passes grows with the logarithm of the longest repeated text.
@@ -77,7 +77,7 @@ def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     doc = F.col("doc")
     copies = equal_texts(rows.select("row", doc[id_column].alias("id"), one_space(doc[text_column]).alias("text")))
     dropped = copies.filter("row <> keep_row").select("row")
-    return rows.join(dropped, "row", "left_anti").select("doc.*")
+    return rows_listed(rows, dropped, stay=False).select("doc.*")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countflow.llm.components import connected_components
-from countflow.llm.tables import copied_if_small, numbered, read_table, stored
+from countflow.llm.tables import copied_if_small, numbered, read_table, rows_listed, stored
 from countflow.llm.words import TextSlice, lower_ascii, mix, numbers, text_slices, word_hashes, word_spans
 from countflow.session import ship_code
 
@@ -287,7 +287,8 @@ def grouped_texts(texts: DataFrame, sets: DataFrame, words: int, percent: int) -
     groups = stored(connected_components(candidate_links(texts, words, percent)), "shingle-groups")
     one_text = sets.join(copied_if_small(groups), "node").groupBy("node", "component").agg(F.min("row").alias("row"))
     chosen = stored(one_text, "shingle-members")
-    whole = stored(texts.join(copied_if_small(chosen), "row").select("node", "component", "text"), "shingle-candidates")
+    # Texts that resemble no other are left out before any text is moved.
+    whole = stored(rows_listed(texts, chosen).join(copied_if_small(chosen), "row").select("node", "component", "text"), "shingle-candidates")
     large = groups.groupBy("component").count().filter(F.col("count") > BLOCK_DOCS).select("component")
     if large.isEmpty():
         return groups, whole.select("node", "text")
@@ -379,7 +380,7 @@ def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     rows = numbered(docs, "near-copies")
     texts = rows.select("row", F.col("doc")[id_column].cast("long").alias("id"), F.col("doc")[text_column].alias("text"))
     dropped = shingle_groups(texts, words, percent).filter("row <> group_row").select("row")
-    return rows.join(dropped, "row", "left_anti").select("doc.*")
+    return rows_listed(rows, dropped, stay=False).select("doc.*")
 
 
 def shingle_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from countflow.llm import exact_dedup, shingle_join, substring_dedup
 from countflow.llm.components import connected_components
 from countflow.llm.suffix_array import suffix_array
+from countflow.llm.tables import rows_listed
 from tests.llm.conftest import prose
 
 
@@ -156,3 +157,22 @@ def test_stages_keep_columns_and_accept_no_rows(odd_docs, no_docs, drop):
     kept = drop(odd_docs)
     assert kept.columns == odd_docs.columns and 0 < kept.count() < odd_docs.count()
     assert drop(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("drop", [exact_dedup.drop_copies, shingle_join.drop_near_copies])
+def test_dropping_copies_leaves_the_others_where_they_are(spark, odd_docs, drop):
+    # As with more copies than Spark sends to every task by itself.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = drop(odd_docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_listed_rows_stay_or_go(spark):
+    table, listed = spark.range(300).withColumnRenamed("id", "row"), {0, 1, 63, 64, 127, 200, 255}
+    marks = spark.createDataFrame([(k,) for k in listed], "row long")
+    assert {r.row for r in rows_listed(table, marks).collect()} == listed
+    assert {r.row for r in rows_listed(table, marks, stay=False).collect()} == set(range(300)) - listed
