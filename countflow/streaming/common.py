@@ -7,22 +7,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files that land in ``landing_dir``, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(landing_dir)
-    )
+def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files that land in ``landing_dir``, oldest first.
+
+    Without a limit, a batch takes all files that have landed since the last one, so
+    that a backlog costs one pass and not one per file.
+    """
+    stream = spark.readStream.schema(schema).option("latestFirst", "false")
+    if max_files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream.parquet(landing_dir)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch as its own partitions; a replay overwrites them.
 
     ``partition_by`` adds leading partition columns (such as year and month)
-    so readers can prune to the partitions they need.
+    so readers can prune to the partitions they need. Rows are dealt out by them
+    first, so that each partition gets few files.
     """
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")

@@ -5,9 +5,10 @@ Each arrival is appended to its clean table by a file stream; the batch then
 names the (year, month) partitions it touches, and only those partitions of
 ``dataset_hourly_counts`` are recomputed from the clean tables - so counts that
 arrived before their weather gain it when the report lands - and the same
-months of ``dataset_daily_counts`` are re-aggregated. Partitions are replaced
-with dynamic partition overwrite from a checkpointed result, so replays are
-harmless and nothing else is rewritten.
+months of ``dataset_daily_counts`` are re-aggregated from them. All files that
+landed together are one batch, so a month is rewritten once for all of them.
+Partitions are replaced with dynamic partition overwrite and never read by the
+step that replaces them, so replays are harmless and nothing else is rewritten.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countflow.functions.time import parse_counter_time
 from countflow.operators.datasets import combine_weather, daily_dataset, hourly_dataset
 from countflow.operators.reconcile import reconcile_directions
 from countflow.operators.reports import checked_series
@@ -47,10 +49,6 @@ class RefreshLayout:
         return self.path("landing_weather_files/*/*.parquet")
 
 
-def _month_keys(df: DataFrame) -> list[tuple]:
-    return [(r.year, r.month) for r in df.select("year", "month").distinct().collect()]
-
-
 def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
         return read_batches(spark, path, schema)
@@ -77,15 +75,17 @@ def _refresh_months(spark: SparkSession, layout: RefreshLayout, holidays: DataFr
     if any(m[0] is None for m in months):
         wanted = wanted | F.col("year").isNull()
     weather = combine_weather(series["wind"], series["rain"], series["temp"])
-    hourly = hourly_dataset(counts.filter(wanted), weather, holidays).checkpoint()
-    (
-        hourly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month").parquet(layout.path("dataset_hourly_counts"))
-    )
-    daily = daily_dataset(hourly).checkpoint()
+    hourly = hourly_dataset(counts.filter(wanted), weather, holidays)
+    _replace_months(hourly, layout.path("dataset_hourly_counts"))
+    written = spark.read.schema(hourly.schema).parquet(layout.path("dataset_hourly_counts"))
+    _replace_months(daily_dataset(written.filter(wanted)), layout.path("dataset_daily_counts"))
+
+
+def _replace_months(df: DataFrame, path: str) -> None:
+    """Replace the months that ``df`` holds, each in few files."""
     (
-        daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month").parquet(layout.path("dataset_daily_counts"))
+        df.hint("rebalance", F.col("year"), F.col("month")).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(path)
     )
 
 
@@ -95,10 +95,11 @@ def refresh_on_arrival(spark: SparkSession, layout: RefreshLayout, holidays: Dat
     ensure_checkpoint_dir(spark)
 
     def counter_batch(batch: DataFrame, batch_id: int) -> None:
-        reconciled = reconcile_directions(batch).checkpoint()
         # Stored by month, so a refresh reads only the months it recomputes.
-        write_batch(reconciled, layout.path("counter_data"), batch_id, partition_by=["year", "month"])
-        _refresh_months(spark, layout, holidays, _month_keys(reconciled))
+        write_batch(reconcile_directions(batch), layout.path("counter_data"), batch_id, partition_by=["year", "month"])
+        times = batch.select(parse_counter_time(F.col("record_time")).alias("t"))
+        months = times.select(F.year("t").alias("year"), (F.month("t") - 1).alias("month")).distinct().collect()
+        _refresh_months(spark, layout, holidays, [(r.year, r.month) for r in months])
 
     def weather_batch(batch: DataFrame, batch_id: int) -> None:
         months = set()

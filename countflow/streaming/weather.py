@@ -14,7 +14,7 @@ SERIES_SCHEMAS = {"wind": schemas.WEATHER_WIND, "rain": schemas.WEATHER_RAIN, "t
 
 def ingest_weather_reports(
     spark: SparkSession, landing_dir: str, output_dirs: dict[str, str], checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> dict[str, DataFrame]:
     """Parse every landed report and append its rows to the wind, rain and
     temperature series (``output_dirs`` maps 'wind', 'rain', 'temp' to folders).
