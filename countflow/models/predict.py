@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from countflow.functions.stats import hdi_of_sorted
 from countflow.models import draws as D
 from countflow.models import nbmath as M
 from countflow.models.fit import arrays_of, complete_rows, packed
@@ -282,13 +281,19 @@ def narrowest(ascending: np.ndarray, prob: float) -> tuple[np.ndarray, np.ndarra
 
 
 def predictive_summary(draws: DataFrame, prob: float = 0.9) -> DataFrame:
-    """Mean and highest-density interval of each row's draws (Column expressions)."""
-    sorted_draws = F.array_sort(F.col("draws"))
-    hdi = hdi_of_sorted(sorted_draws, prob)
-    mean = F.aggregate(F.col("draws"), F.lit(0).cast("bigint"), lambda acc, x: acc + x) / F.size(F.col("draws"))
-    return draws.select(
-        "model", "site_name", "year", "key", "y",
-        mean.cast("double").alias("mean"),
-        hdi.getField("low").alias("hdi_low"),
-        hdi.getField("high").alias("hdi_high"),
-    )
+    """Mean and highest-density interval of each row's draws, many rows at a time. Rows without draws have neither."""
+    ship_code()
+
+    @F.pandas_udf("mean double, hdi_low long, hdi_high long")
+    def summary(drawn: pd.Series) -> pd.DataFrame:
+        sizes = drawn.map(len).to_numpy()
+        found = pd.DataFrame({"mean": np.full(len(drawn), np.nan), "hdi_low": pd.NA, "hdi_high": pd.NA})
+        found = found.astype({"hdi_low": "Int64", "hdi_high": "Int64"})
+        for size in np.unique(sizes[sizes > 0]):
+            at = np.flatnonzero(sizes == size)
+            values = np.sort(np.stack(drawn.to_numpy()[at]), axis=1)
+            low, high = narrowest(values, prob)
+            found.loc[at, "mean"], found.loc[at, "hdi_low"], found.loc[at, "hdi_high"] = values.sum(axis=1) / size, low, high
+        return found
+
+    return draws.withColumn("_summary", summary("draws")).select("model", "site_name", "year", "key", "y", "_summary.*")

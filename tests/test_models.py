@@ -283,3 +283,10 @@ def test_backtest_refits_at_every_month(spark):
     mu = np.exp(one.estimate[0] + one.estimate[1] * later["t"])
     assert (r.train_rows, r.test_rows, r.actual) == (91, 91, later["y"].sum())
     assert r.forecast == pytest.approx(mu.sum(), rel=1e-6) and r.mean_abs_error == pytest.approx((mu - later["y"]).abs().mean(), rel=1e-6)
+
+
+def test_summary_of_draws(spark):
+    draws = [[3, 1, 2, 9, 1, 1, 2, 1, 1, 1], [5], []]
+    rows = [("m", "s", None, None, k, d) for k, d in enumerate(draws)]
+    found = predict.predictive_summary(spark.createDataFrame(rows, predict.DRAWS_SCHEMA), 0.8).orderBy("y").collect()
+    assert [(r["mean"], r.hdi_low, r.hdi_high) for r in found] == [(2.2, 1, 3), (5.0, 5, 5), (None, None, None)]
