@@ -53,37 +53,37 @@ def _winners(rows: DataFrame) -> DataFrame:
 
 def upsert_latest_exports(
     spark: SparkSession, landing_dir: str, table_dir: str, quarantine_dir: str, checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Merge each landed export file into a site-hour table where the latest
     export wins; rows with a NULL or invalid time are set aside.
 
     The table is partitioned by month and a batch rewrites only the months it
-    touches: old rows of those months and the batch's rows are merged, the
-    merge is checkpointed to the shared folder (so the overwrite never reads
-    the files it replaces), then written with dynamic partition overwrite.
-    A replayed file merges to the same rows, so it leaves the table unchanged.
+    touches, once for all files of the batch. Where the table has rows of those
+    months, the merge is checkpointed to the shared folder, so the overwrite never
+    reads the files it replaces. A replayed file merges to the same rows, so it
+    leaves the table unchanged.
     """
     ensure_checkpoint_dir(spark)
+    month = F.trunc(F.to_date("record_time"), "month").alias("month_start")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.withColumn("_t", parse_counter_time(F.col("record_time")))
-        write_batch(parsed.filter(F.col("_t").isNull()).drop("_t"), quarantine_dir, batch_id)
-        valid = parsed.filter(F.col("_t").isNotNull()).drop("_t")
-        fresh = reconcile_directions(valid, keep_source=True, extra_keys=["exported_at"]).select(*LATEST_COLUMNS)
-        fresh = fresh.withColumn("month_start", F.trunc(F.to_date("record_time"), "month")).checkpoint()
-        months = [r.month_start for r in fresh.select("month_start").distinct().collect()]
+        time = parse_counter_time(F.col("record_time"))
+        write_batch(batch.filter(time.isNull()), quarantine_dir, batch_id)
+        valid = batch.filter(time.isNotNull())
+        months = [r.month_start for r in valid.select(time.alias("record_time")).select(month).distinct().collect()]
         if not months:
             return
+        fresh = reconcile_directions(valid, keep_source=True, extra_keys=["exported_at"]).select(*LATEST_COLUMNS, month)
         try:
-            old = spark.read.parquet(table_dir).filter(F.col("month_start").isin(months))
-            merged = _winners(old.select(*LATEST_COLUMNS, "month_start").unionByName(fresh))
+            old = spark.read.parquet(table_dir).filter(F.col("month_start").isin(months)).select(*LATEST_COLUMNS, "month_start")
+            merged = _winners(fresh) if old.isEmpty() else _winners(old.unionByName(fresh)).checkpoint()
         except Exception as missing:  # the first batch finds no table yet
             if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
                 raise
             merged = _winners(fresh)
         (
-            merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            merged.hint("rebalance", F.col("month_start")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("month_start").parquet(table_dir)
         )
 
