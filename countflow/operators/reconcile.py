@@ -7,13 +7,16 @@ one direction only when the other direction is exactly 0, so ``(3, 4)`` and
 direction collapse to their maximum.
 
 Both directions come out of **one** aggregation keyed on the export file, the
-site and the raw time string (NULL keys form their own group), which Spark
-combines map-side before the shuffle, so a busy site with many channel rows per
-hour sends one partial row per hour and partition across the network.
+site and the raw time string (NULL keys form their own group). A group has about
+two readings, so the readings are dealt out by group first, into parts of a
+bounded size: a task then holds the groups of one part, whatever the size of the
+table. The hours of a busy site are groups of their own and spread over all parts.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,15 @@ from countflow.functions.time import calendar_parts, parse_counter_time
 
 GROUP_KEYS = ["source_file", "site_id", "site_name", "record_time"]
 
+#: Readings that one task reconciles. The memory of a task follows from it.
+READINGS_PER_TASK = 500_000
+
+
+def dealt_by_group(raw: DataFrame) -> DataFrame:
+    """Deal raw readings out by their group, into parts of about ``READINGS_PER_TASK``."""
+    parts = max(raw.sparkSession.sparkContext.defaultParallelism, math.ceil(raw.count() / READINGS_PER_TASK))
+    return raw.repartition(parts, *GROUP_KEYS)
+
 
 def incoming_reading(incoming: Column, outgoing: Column) -> Column:
     """The incoming count of a row that counts for the incoming direction."""
@@ -41,7 +53,7 @@ def reconcile_directions(raw: DataFrame, keep_source: bool = False, extra_keys:
     """
     keys = GROUP_KEYS + list(extra_keys or [])
     inc, out = F.col("count_incoming"), F.col("count_outgoing")
-    grouped = raw.groupBy(*keys).agg(
+    grouped = dealt_by_group(raw).groupBy(*keys).agg(
         F.max(incoming_reading(inc, out)).alias("count_incoming"),
         F.max(outgoing_reading(inc, out)).alias("count_outgoing"),
     )
@@ -59,7 +71,7 @@ def direction_losses(raw: DataFrame) -> DataFrame:
     """Per export file and site: hours, and hours where reconciliation leaves a
     direction empty although the group has a reading for it."""
     inc, out = F.col("count_incoming"), F.col("count_outgoing")
-    per_hour = raw.groupBy(*GROUP_KEYS).agg(
+    per_hour = dealt_by_group(raw).groupBy(*GROUP_KEYS).agg(
         F.max(incoming_reading(inc, out)).alias("kept_in"),
         F.max(outgoing_reading(inc, out)).alias("kept_out"),
         F.max(inc.isNotNull().cast("int")).alias("seen_in"),
