@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from countflow.functions.time import parse_counter_time
-from countflow.operators.reconcile import incoming_reading, outgoing_reading, reconcile_directions
+from countflow.operators.reconcile import reconcile_directions
 from countflow.session import ensure_checkpoint_dir
 from countflow.sources import schemas
 from countflow.streaming.common import file_stream, read_batches, run_available, write_batch
 
 
 def ingest_counter_exports(
-    spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Reconcile every landed export file on its own and append its rows.
 
@@ -103,34 +103,38 @@ BATCH_DATES = T.StructType([T.StructField("date", T.DateType()), T.StructField("
 
 def daily_totals_windowed(
     spark: SparkSession, landing_dir: str, totals_dir: str, checkpoint_dir: str,
-    lateness_days: int = 7, max_files_per_trigger: int = 1,
+    lateness_days: int = 7, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Daily totals per site from exports as they land, on time and late apart.
 
-    A day is open until readings more than ``lateness_days`` newer have arrived in
-    an earlier batch. What an export adds to a day that is still open counts as
-    on time; the rest is kept too, marked ``late``. Both together are the totals
-    of all readings. An export arrives in one piece, so its hours are reconciled
-    within the batch. Each batch writes its own part of the totals; a replay
-    after a failure overwrites that part.
+    A day is open until an earlier export has readings more than ``lateness_days``
+    newer. What an export adds to a day that is still open counts as on time; the
+    rest is kept too, marked ``late``. Both together are the totals of all readings.
+    Exports of earlier batches are earlier, and those of one batch follow each other
+    by export time, so it does not matter how many files a batch has. An export
+    arrives in one piece, so its hours are reconciled within the batch. Each batch
+    writes its own part of the totals; a replay after a failure overwrites that part.
 
     Returns ``site_name``, ``date``, ``late``, ``count_incoming``, ``count_outgoing`` and ``hours``.
     """
     stream = file_stream(spark, landing_dir, schemas.COUNTER_READINGS, max_files_per_trigger)
-    inc, out = F.col("count_incoming"), F.col("count_outgoing")
+    date = F.to_date("record_time")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         earlier = spark.read.schema(BATCH_DATES).parquet(totals_dir) if batch_id else None
         newest = earlier.filter(F.col("batch_id") < batch_id).agg(F.max("date")).first()[0] if earlier is not None else None
-        hourly = (
-            batch.withColumn("record_time", parse_counter_time(F.col("record_time"))).filter("record_time IS NOT NULL")
-            .groupBy("source_file", "site_id", "site_name", "record_time")
-            .agg(F.max(incoming_reading(inc, out)).alias("count_incoming"), F.max(outgoing_reading(inc, out)).alias("count_outgoing"))
+        # One row per export, with the newest date of all exports before it.
+        before = Window.orderBy("exported_at", "source_file").rowsBetween(Window.unboundedPreceding, -1)
+        exports = batch.groupBy("source_file").agg(
+            F.min("exported_at").alias("exported_at"), F.max(F.to_date(parse_counter_time(F.col("record_time")))).alias("last")
+        ).select(
+            F.col("source_file").alias("export"), F.greatest(F.max("last").over(before), F.lit(newest).cast("date")).alias("newest")
         )
-        date = F.to_date("record_time")
-        late = F.lit(False) if newest is None else date < F.date_sub(F.lit(newest), lateness_days)
+        hourly = reconcile_directions(batch, keep_source=True).filter("record_time IS NOT NULL")
+        dated = hourly.join(F.broadcast(exports), F.col("source_file").eqNullSafe(F.col("export")))
+        late = F.coalesce(date < F.date_sub("newest", lateness_days), F.lit(False))
         total = lambda name: F.coalesce(F.sum(name), F.lit(0).cast("bigint")).alias(name)
-        daily = hourly.groupBy("site_name", date.alias("date"), late.alias("late")).agg(
+        daily = dated.groupBy("site_name", date.alias("date"), late.alias("late")).agg(
             total("count_incoming"), total("count_outgoing"), F.count(F.lit(1)).alias("hours")
         )
         write_batch(daily, totals_dir, batch_id)
