@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countflow.operators.parts import in_order
 from countflow.session import ensure_checkpoint_dir
 
 
@@ -24,7 +25,7 @@ def consecutive_ids(df: DataFrame, name: str, order: list[str]) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     keys = [F.col(c).asc_nulls_first() for c in [*order, *[c for c in df.columns if c not in order]]]
     # The generated number holds the part in its upper bits and the place within it in the lower 33.
-    placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn(name, F.monotonically_increasing_id()).checkpoint()
+    placed = in_order(df, *keys).withColumn(name, F.monotonically_increasing_id()).checkpoint()
     counts = dict(placed.groupBy(F.shiftright(name, 33).alias("part")).count().collect())
     parts = sorted(counts)
     before = dict(zip(parts, accumulate([0, *[counts[p] for p in parts]])))
