@@ -7,31 +7,31 @@ one direction only when the other direction is exactly 0, so ``(3, 4)`` and
 direction collapse to their maximum.
 
 Both directions come out of **one** aggregation keyed on the export file, the
-site and the raw time string (NULL keys form their own group). A group has about
-two readings, so the readings are dealt out by group first, into parts of a
-bounded size: a task then holds the groups of one part, whatever the size of the
-table. The hours of a busy site are groups of their own and spread over all parts.
+site and the raw time string (NULL keys form their own group). The readings are
+dealt out by site and day first, into parts of a bounded size: a task then holds
+the groups of one part, whatever the size of the table. The days of a busy site
+spread over all parts, and sums per day are nearly done where the readings are.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countflow.functions.time import calendar_parts, parse_counter_time
+from countflow.operators.parts import ROWS_PER_TASK, dealt
 
 GROUP_KEYS = ["source_file", "site_id", "site_name", "record_time"]
 
-#: Readings that one task reconciles. The memory of a task follows from it.
-READINGS_PER_TASK = 500_000
+#: Readings that one task reconciles.
+READINGS_PER_TASK = ROWS_PER_TASK
+#: The date as the export writes it. All readings of a site with the same one are in one part.
+DAY_KEY = "recorded_on"
 
 
 def dealt_by_group(raw: DataFrame) -> DataFrame:
-    """Deal raw readings out by their group, into parts of about ``READINGS_PER_TASK``."""
-    parts = max(raw.sparkSession.sparkContext.defaultParallelism, math.ceil(raw.count() / READINGS_PER_TASK))
-    return raw.repartition(parts, *GROUP_KEYS)
+    """Deal raw readings out by site and day, into parts of about ``READINGS_PER_TASK``, and add the day as ``DAY_KEY``."""
+    return dealt(raw.withColumn(DAY_KEY, F.substring("record_time", 1, 10)), raw.count(), "site_id", DAY_KEY, size=READINGS_PER_TASK)
 
 
 def incoming_reading(incoming: Column, outgoing: Column) -> Column:
@@ -49,9 +49,10 @@ def reconcile_directions(raw: DataFrame, keep_source: bool = False, extra_keys:
 
     Returns the published ``counter_data`` columns; with ``keep_source`` the
     export file (and any ``extra_keys`` that are constant within a file, such as
-    its export time) are kept as well.
+    its export time) are kept as well. ``DAY_KEY`` can be one of them: grouping by
+    ``site_id``, ``DAY_KEY`` and more then needs no further shuffle.
     """
-    keys = GROUP_KEYS + list(extra_keys or [])
+    keys = list(dict.fromkeys([*GROUP_KEYS, DAY_KEY, *(extra_keys or [])]))
     inc, out = F.col("count_incoming"), F.col("count_outgoing")
     grouped = dealt_by_group(raw).groupBy(*keys).agg(
         F.max(incoming_reading(inc, out)).alias("count_incoming"),
@@ -71,7 +72,7 @@ def direction_losses(raw: DataFrame) -> DataFrame:
     """Per export file and site: hours, and hours where reconciliation leaves a
     direction empty although the group has a reading for it."""
     inc, out = F.col("count_incoming"), F.col("count_outgoing")
-    per_hour = dealt_by_group(raw).groupBy(*GROUP_KEYS).agg(
+    per_hour = dealt_by_group(raw).groupBy(*GROUP_KEYS, DAY_KEY).agg(
         F.max(incoming_reading(inc, out)).alias("kept_in"),
         F.max(outgoing_reading(inc, out)).alias("kept_out"),
         F.max(inc.isNotNull().cast("int")).alias("seen_in"),
