@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countflow.operators.joins import broadcast_if_small
-from countflow.operators.reconcile import reconcile_directions
+from countflow.operators.parts import dealt
+from countflow.operators.reconcile import DAY_KEY, reconcile_directions
 from countflow.session import ensure_checkpoint_dir, ship_code
 
 HOURS_A_WEEK = 168
@@ -45,12 +46,13 @@ def completed_hours(raw: DataFrame) -> DataFrame:
     valid time are left out.
     """
     files = broadcast_if_small(raw.groupBy(F.col("source_file").alias("_file")).agg(F.max("exported_at").alias("exported_at")))
-    rows = reconcile_directions(raw, keep_source=True).filter("record_time IS NOT NULL")
+    rows = reconcile_directions(raw, keep_source=True, extra_keys=[DAY_KEY]).filter("record_time IS NOT NULL")
     rows = rows.join(files, rows["source_file"].eqNullSafe(files["_file"]))
     newest = lambda name: F.max(F.when(F.col(name).isNotNull(), F.struct("exported_at", "source_file", name)))[name].cast("double")
-    recorded = rows.groupBy("site_id", (_days(F.col("record_time")).cast("long") * 24 + F.hour("record_time")).alias("found")).agg(
+    recorded = rows.groupBy("site_id", DAY_KEY, (_days(F.col("record_time")).cast("long") * 24 + F.hour("record_time")).alias("found")).agg(
         *[newest(name).alias(name) for name in DIRECTIONS]
     )
+    recorded = dealt(recorded, raw.count(), "site_id")
     # Each hour is followed by the empty ones up to the next.
     until = F.coalesce(F.lead("found").over(Window.partitionBy("site_id").orderBy("found")) - 1, F.col("found"))
     hours = recorded.withColumn("until", until).withColumn("at", F.explode(F.sequence("found", "until"))).select(
