@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from countflow.operators.datasets import combine_weather, daily_dataset, hourly_dataset
+from countflow.operators.parts import dealt
 from countflow.plans.preprocess import (
     COUNTER_DATA_SQL,
     HOLIDAYS_SQL,
@@ -66,7 +67,8 @@ def build_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write both datasets; the daily one aggregates the stored hourly table
     instead of recomputing the joins."""
     hourly = tables.publish(hourly_frame(spark, source_dir), DATASET_HOURLY, partition_by=["year"])
-    daily = tables.publish(daily_dataset(hourly), DATASET_DAILY)
+    days = dealt(hourly, hourly.count(), "site_name", "year", "month", "day")
+    daily = tables.publish(daily_dataset(days), DATASET_DAILY)
     return row_counts(spark, {DATASET_HOURLY: hourly, DATASET_DAILY: daily})
 
 
