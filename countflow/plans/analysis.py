@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from countflow.operators import trends
+from countflow.operators.parts import dealt
 from countflow.plans.datasets import DAILY_COUNTS_SQL, HOURLY_COUNTS_SQL, daily_frame, hourly_frame
 from countflow.plans.preprocess import COUNTER_DATA_SQL, WEATHER_RAIN_SQL, counter_data_frame, weather_frame
+from countflow.sources import tables
 
 # The route change studied by the difference-in-differences job.
 TREATED_SITE = "Harbour Promenade"
@@ -61,7 +63,8 @@ def rain_travel_timing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def wind_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     """How wind speed and direction change hourly traffic each way."""
-    return trends.wind_effect(hourly_frame(spark, source_dir))
+    readings = tables.counter_readings(spark, source_dir).count()
+    return trends.wind_effect(dealt(hourly_frame(spark, source_dir), readings, "site_name", "year", "month"))
 
 
 # Expected-result SQL (DuckDB dialect) over the raw tables registered as views.
