@@ -26,10 +26,18 @@ MISSING = "\uE000"
 
 
 def read_counter_exports(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
-    """Counter export CSV files as ``counter_readings`` rows."""
+    """Counter export CSV files as ``counter_readings`` rows.
+
+    A row can only go on over lines if a line opens a quote and does not close it.
+    Where no line does, a large file is read by several tasks, else by one.
+    """
+    found = {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
+    lines = spark.read.options(**found).text(path)
+    broken = lines.filter(F.length(F.regexp_replace("value", '[^"]', "")) % 2 == 1)
+    style = CSV_FORMAT | {"multiLine": str(not broken.isEmpty()).lower()}
     raw = (
         spark.read.schema(schemas.COUNTER_CSV)
-        .options(**CSV_FORMAT, enforceSchema="false", pathGlobFilter=pattern, recursiveFileLookup="true", nullValue=MISSING)
+        .options(**style, **found, enforceSchema="false", nullValue=MISSING)
         .csv(path)
     )
     renamed = raw.select(
