@@ -30,7 +30,7 @@ ADDED = 0.1
 #: Steps of the quantised probabilities in one power of ten.
 STEPS = 25
 #: Bytes of text scored at once.
-SLICE = 8 << 20
+SLICE = 2 << 20
 
 _U = np.uint64
 #: Stands for the end of a text, and before its first word.
