@@ -5,11 +5,12 @@ A report is one station's yearly text file, stored one row per line as
 then the wind, rain and temperature sections (each a title line, a CSV header
 line and data lines), then a footer that is ignored.
 
-Plan shape: the lines are shuffled once on ``source_file``; every later window
-is partitioned by ``source_file`` plus more keys, so it reuses that one
-exchange. A report covers one station-year (about 26,000 short lines), so a
-task holds at most a few whole reports. The three series share the parse, and
-Spark reuses its exchange when they are combined in one plan.
+Plan shape: the lines are dealt out once by ``source_file``, into parts of a
+bounded size; every later window is partitioned by ``source_file`` plus more
+keys, so it reuses that one exchange. A report covers one station-year (about
+26,000 short lines), so a task holds at most some whole reports, however many
+there are. The three series share the parse, and Spark reuses its exchange when
+they are combined in one plan.
 
 Columns are located by their header name, so files whose headers order the
 columns differently, or repeat a name that is not used (the temperature
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countflow.functions.time import parse_report_time, period_start
+from countflow.operators.parts import dealt
 from countflow.session import ensure_checkpoint_dir
 
 SECTIONS = ["wind", "rain", "temp"]
@@ -110,7 +112,7 @@ def sectioned_lines(lines: DataFrame) -> DataFrame:
     whole_file = Window.partitionBy("source_file")
     # Split every line once, before the windows, so later steps read the
     # fields from a column instead of re-splitting the line per field.
-    split_lines = lines.select(
+    split_lines = dealt(lines, lines.count(), "source_file").select(
         "source_file", "line_no", text.alias("line"), blank.alias("blank"), F.split(text, ",", -1).alias("values"),
     )
     labelled = split_lines.select(

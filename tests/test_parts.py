@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from countflow.operators import parts, warehouse
+from countflow.operators import parts, reports, warehouse
 from countflow.sources import tables
 from countflow.sources.files import CSV_FORMAT, read_counter_exports
 
@@ -36,3 +36,15 @@ def test_a_large_export_is_read_by_several_tasks(spark, tmp_path, name, tasks):
         assert found.filter(F.col("site_name") == name).agg(F.count_distinct("site_id")).first()[0] == 40_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_task_parses_a_bounded_part_of_the_reports(spark, monkeypatch):
+    """Reports made up for the test: 80 of them with 25 lines each."""
+    monkeypatch.setattr(parts, "ROWS_PER_TASK", 100)
+    sections = [["", title, "Station,Date(NZST)", *[f"Quay,20220101:0{hour}00" for hour in range(1, 6)]] for title in ("Wind", "Rain", "Temperature")]
+    text = ["Preamble", *[line for section in sections for line in section]]
+    lines = spark.createDataFrame(
+        [(f"report {k}", n, line) for k in range(80) for n, line in enumerate(text, 1)], "source_file string, line_no int, line string"
+    )
+    sizes = [r["count"] for r in reports.sectioned_lines(lines).groupBy(F.spark_partition_id().alias("part")).count().collect()]
+    assert sum(sizes) == 80 * 21 and max(sizes) <= 300
